@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from claimloom.functions.literals import look_up
+
 # Street types and their postal abbreviations.
 STREET_TYPES = {
     "STREET": "ST",
@@ -17,5 +19,4 @@ STREET_TYPES = {
 def standard_address(line: Column) -> Column:
     """The line in upper case, without periods and commas, single-spaced, with street types shortened."""
     words = F.array_remove(F.split(F.translate(F.upper(line), ".,", ""), " "), "")
-    short = F.create_map(*[F.lit(text) for pair in STREET_TYPES.items() for text in pair])
-    return F.array_join(F.transform(words, lambda word: F.coalesce(F.try_element_at(short, word), word)), " ")
+    return F.array_join(F.transform(words, lambda word: F.coalesce(look_up(STREET_TYPES, word), word)), " ")

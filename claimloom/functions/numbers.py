@@ -3,29 +3,37 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from claimloom.functions.names import quoted
+
 # Six decimals and less than 1e22, which leaves a sum ten more digits to grow into.
 NUMBER_TYPE = "decimal(28,6)"
 
 _MANTISSA = r"[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)"
-_PLAIN_NUMBER = rf"\A *{_MANTISSA} *\z"
-_SCIENTIFIC_NUMBER = rf"\A *{_MANTISSA}[eE][+-]?[0-9]++ *\z"
 _WHOLE_PART = r"\A *([+-]?[0-9]++)(?:\.[0-9]*+)? *\z"
 
 
-def to_number(text: Column) -> Column:
-    """Decimal text as an exact decimal; ``1,234``, ``NaN`` and ``Infinity`` give null.
+def number_sql(text: str) -> str:
+    """Spark SQL that reads the expression ``text`` as :func:`to_number` does."""
+    exact = f"try_cast({text} AS {NUMBER_TYPE})"
+    # An extreme exponent is settled as a double: rescaling it as a decimal takes unbounded time.
+    size = f"abs(try_cast({text} AS double))"
+    return rf"""
+        CASE WHEN {text} RLIKE r'\A *{_MANTISSA} *\z' THEN {exact}
+             WHEN {text} RLIKE r'\A *{_MANTISSA}[eE][+-]?[0-9]++ *\z'
+             THEN CASE WHEN {size} < 1e-7 THEN 0 WHEN {size} <= 1e22 THEN {exact} END END
+    """
+
+
+def to_number(name: str) -> Column:
+    """The decimal text in the named column as an exact decimal; ``1,234``, ``NaN`` and ``Infinity`` give null.
 
     Decimals add up to the same total in any order. Doubles do not, and a total that is off in its last
     bit is rounded up to one service too many.
     """
-    exact = text.try_cast(NUMBER_TYPE)
-    # An extreme exponent is settled as a double: rescaling it as a decimal takes unbounded time.
-    size = F.abs(text.try_cast("double"))
-    scientific = F.when(size < 1e-7, F.lit(0).cast(NUMBER_TYPE)).when(size <= 1e22, exact)
-    return F.when(text.rlike(_PLAIN_NUMBER), exact).when(text.rlike(_SCIENTIFIC_NUMBER), scientific)
+    return F.expr(number_sql(quoted(name)))
 
 
-def to_integer(text: Column, dtype: str = "bigint") -> Column:
+def to_integer(text: Column | str, dtype: str = "bigint") -> Column:
     """The whole part of decimal text: ``00100`` is 100, ``12.7`` is 12; letters and overflow give null."""
     return F.nullif(F.regexp_extract(text, _WHOLE_PART, 1), F.lit("")).try_cast(dtype)
 

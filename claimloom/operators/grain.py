@@ -1,11 +1,11 @@
-"""Bring a table to one row per key. Nulls are equal in keys, and all three combine before they shuffle."""
+"""Change a table's grain. Nulls are equal in keys, and rows are combined before they are shuffled."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.functions.names import column, columns
+from claimloom.functions.names import column, columns, reject_clashes
 from claimloom.functions.numbers import to_number
 
 
@@ -27,7 +27,7 @@ def regrain(
     Summed columns may be dirty text. They are added exactly and become doubles afterwards.
     """
     aggregates = [F.max(column(name)).alias(name) for name in maxes]
-    aggregates += [F.sum(to_number(column(name))).cast("double").alias(name) for name in sums]
+    aggregates += [F.sum(to_number(name)).cast("double").alias(name) for name in sums]
     if not aggregates:
         return df.select(*columns(keys)).distinct()
     return df.groupBy(*columns(keys)).agg(*aggregates)
@@ -45,3 +45,15 @@ def dedupe(df: DataFrame, keys: Sequence[str], prefer: Sequence[str] = ()) -> Da
     return best.select(
         *[column(name) if name in keys else F.col("_best")[name].alias(name) for name in df.columns]
     )
+
+
+def at_levels(df: DataFrame, label: str, levels: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Repeat each row once per level, named in ``label``, with null in the keys that the level does not use.
+
+    Grouping the result by ``label`` and all keys aggregates every level in one scan and one shuffle.
+    """
+    reject_clashes(df.columns, [label])
+    keys = dict.fromkeys(key for used in levels.values() for key in used)
+    users = {key: [level for level, used in levels.items() if key in used] for key in keys}
+    repeated = df.withColumn(label, F.explode(F.lit(list(levels))))
+    return repeated.withColumns({key: F.when(column(label).isin(users[key]), column(key)) for key in keys})

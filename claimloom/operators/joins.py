@@ -1,5 +1,6 @@
 """Equi-joins that stay balanced when one key holds much of a table."""
 
+import zlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -35,7 +36,9 @@ def skew_join(
     renamed = {key: f"_right_key_{position}" for position, key in enumerate(keys)}
     ours, theirs = columns(renamed), columns(renamed.values())
     equal_keys = [a.eqNullSafe(b) if nulls_match else a == b for a, b in zip(ours, theirs)]
-    condition = [F.xxhash64(*ours) == F.xxhash64(*theirs), *equal_keys]
+    # The seed differs between successive joins on one key, so that those share no partitioning either.
+    seed = F.lit(zlib.crc32(repr((how, left.columns, right.columns)).encode()))
+    condition = [F.xxhash64(seed, *ours) == F.xxhash64(seed, *theirs), *equal_keys]
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 

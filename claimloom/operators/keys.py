@@ -12,6 +12,11 @@ from claimloom.operators.columns import literal_rows, union_by_name
 from claimloom.operators.ranking import top_k
 
 
+def row_count(df: DataFrame) -> DataFrame:
+    """One row with the table's ``n_rows``."""
+    return df.agg(F.count("*").alias("n_rows"))
+
+
 def key_counts(df: DataFrame, keys: Sequence[str], name: str = "n_rows") -> DataFrame:
     """Every key value with its number of rows."""
     reject_clashes(keys, [name])

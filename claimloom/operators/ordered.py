@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from claimloom.functions.names import column, columns, reject_clashes
 from claimloom.operators.joins import lookup
-from claimloom.sources.scratch import materialize
+from claimloom.scratch import materialize
 
 _RUN = "_run"
 _CARRY = "_carry"

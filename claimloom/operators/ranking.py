@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimloom.functions.names import columns, reject_clashes
+from claimloom.functions.names import column, columns, reject_clashes
 
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int, within: Sequence[str] = ()) -> DataFrame:
@@ -18,3 +18,10 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int, within: Sequence[str]
     contenders = df if within else df.orderBy(*order).limit(k)
     position = F.row_number().over(Window.partitionBy(*columns(within)).orderBy(*order))
     return contenders.withColumn("rank", position).where(F.col("rank") <= k)
+
+
+def most_frequent(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """The commonest non-null ``value`` of each key that has one; ties go to the smaller value."""
+    counted = df.where(column(value).isNotNull()).groupBy(*columns([*keys, value])).agg(F.count("*").alias("_rows"))
+    best = F.min(F.struct(-F.col("_rows"), column(value).alias("value")))
+    return counted.groupBy(*columns(keys)).agg(best["value"].alias(value))

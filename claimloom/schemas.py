@@ -80,6 +80,9 @@ SUMMARY_KEY = (*SUMMARY_IDS, *CLINICIAN_COLUMNS[1:], *PRACTICE_COLUMNS[1:], *SER
 INTEGER_ATTRIBUTES = {"graduation_year": "int", "number_of_group_practice_members": "int"}
 INTEGER_IDS = dict.fromkeys((*SUMMARY_IDS, *HOSPITAL_NUMBERS), "bigint")
 
+# Of two changes to one key, the one that is greater in these columns wins.
+CHANGE_VERSION = ("changed_at", "update_id")
+
 # Files that arrive as streams.
 SERVICE_FEED_SCHEMA = """
     event_id bigint, service_at timestamp, submitted_at timestamp, beneficiary_id bigint,

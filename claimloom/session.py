@@ -1,6 +1,7 @@
-"""The Spark session that the command line jobs run in."""
+"""The Spark session that the jobs run in."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -8,8 +9,12 @@ SETTINGS = {
     # Joins rely on adaptive execution to split hot keys and to broadcast sides that turn out small.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Beyond 2,000 partitions Spark averages shuffle block sizes, which would hide a hot key.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Iterative operators checkpoint every pass; Spark drops the files once nothing uses them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Spark hides passwords in plans and logs by itself, but not the database user.
+    "spark.sql.redaction.options.regex": "(?i)url|user",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
@@ -18,3 +23,24 @@ SETTINGS = {
 def get_session(app_name: str = "claimloom", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. The master, memory and partition counts are left to ``spark-submit``."""
     return SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session gives a shuffle before adaptive execution merges any."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply SQL settings for the length of a block, then put the earlier values back."""
+    earlier = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in earlier.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from claimloom.functions.names import columns
+from claimloom.sources.folders import is_complete
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
@@ -20,6 +21,13 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType | None = Non
     return spark.read.schema(schema).parquet(path).select(*columns(schema.names))
 
 
+def read_finished(spark: SparkSession, path: str) -> DataFrame:
+    """Scan the output of an earlier job. Raises if that job did not run to its end."""
+    if not is_complete(spark, path):
+        raise FileNotFoundError(f"{path} is absent or only half written")
+    return read_parquet(spark, path)
+
+
 def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the folder, earlier partitions included, with Snappy Parquet. Returns the stored rows."""
     writer = df.write.option("partitionOverwriteMode", "static")

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from claimloom.functions.numbers import NUMBER_TYPE, number_sql
+
 
 def register_views(**tables: DataFrame) -> None:
     """Offer each table to SQL under its keyword for the rest of the session."""
@@ -10,6 +12,12 @@ def register_views(**tables: DataFrame) -> None:
 
 
 def run_sql(spark: SparkSession, statement: str, /, **tables: DataFrame) -> DataFrame:
-    """Register ``tables`` as views and run ``statement`` over them."""
+    """Register ``tables`` as views and run ``statement`` over them.
+
+    A plain cast fails on the sources' dirty counts, so the statement can call ``lenient_number(text)``,
+    which reads them as the cleaning does.
+    """
     register_views(**tables)
+    signature = f"lenient_number(text string) RETURNS {NUMBER_TYPE}"
+    spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {signature} RETURN {number_sql('text')}")
     return spark.sql(statement)
