@@ -10,6 +10,6 @@ def letters_only(name: Column) -> Column:
     return F.nullif(letters, F.lit(""))
 
 
-def spelling_similarity(a: Column, b: Column) -> Column:
-    """1 for equal non-empty texts, falling to 0 with the share of characters that must be edited."""
-    return 1 - F.try_divide(F.levenshtein(a, b), F.greatest(F.length(a), F.length(b)))
+def edited_share(a: Column, b: Column) -> Column:
+    """The edits that turn one non-empty text into the other, as a share of the longer one's length."""
+    return F.try_divide(F.levenshtein(a, b), F.greatest(F.length(a), F.length(b)))

@@ -7,12 +7,13 @@ from claimloom.functions.digests import checksum
 from claimloom.plans.dashboard import SCOPE_COLUMNS, dashboard_extract
 from claimloom.plans.star import rejoin, split_summary
 from claimloom.schemas import SUMMARY_KEY
+from claimloom.session import session_settings
 from claimloom.sources.parquet import read_finished, write_parquet, write_partitioned
 
 
 def refresh_dashboard(spark: SparkSession, summary_path: str, extract_path: str) -> DataFrame:
     """Replace the dashboard extract, with one folder per scope and panel. Returns the stored extract."""
-    extract = dashboard_extract(read_finished(spark, summary_path))
+    extract = dashboard_extract(read_summary(spark, summary_path))
     layout = ["scope", "panel"]
     return write_parquet(extract.sortWithinPartitions(*layout, *SCOPE_COLUMNS), extract_path, layout)
 
@@ -26,6 +27,12 @@ def store_by_state(summary: DataFrame, path: str) -> DataFrame:
     return write_partitioned(states, path, ["state"], ["zip_code", "private_practice_name"])
 
 
+def read_summary(spark: SparkSession, path: str) -> DataFrame:
+    """Scan a stored summary. If it is stored by state, states stay text even where they look like numbers."""
+    with session_settings(spark, {"spark.sql.sources.partitionColumnTypeInference.enabled": "false"}):
+        return read_finished(spark, path)
+
+
 def store_as_star(summary: DataFrame, path: str) -> dict[str, DataFrame]:
     """Store three dimension tables and ``fact`` under ``path``, and raise unless they give the summary back.
 

@@ -7,34 +7,28 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from claimloom.operators.joins import lookup, skew_join
+from claimloom.operators.joins import lookup
 from claimloom.operators.keys import key_counts
+from claimloom.operators.salting import fan_out_join
 from claimloom.plans.cleaning import billed_services, practice_members
 from claimloom.scratch import materialize
 
 PRACTICE = "group_practice_pac_id"
 
 
-def cluster_practice_mix(directory: DataFrame, utilization: DataFrame, k: int = 8, starts: int = 3) -> DataFrame:
+def cluster_practice_mix(directory: DataFrame, utilization: DataFrame, k: int = 8, starts: int = 2) -> DataFrame:
     """Every practice with volume, its ``cluster_id`` and the squared distance of its mix to the cluster's mean.
 
     k-means can waste clusters on single unusual practices, so the best of several ``starts`` is kept.
     """
     shares = materialize(practice_mixes(directory, utilization))
-    if shares.isEmpty():
-        clusters = shares.select(PRACTICE, F.lit(0).alias("cluster_id"))
-    else:
-        vectors = materialize(_mix_vectors(shares))
-        models = [KMeans(k=k, seed=seed, predictionCol="cluster_id").fit(vectors) for seed in range(starts)]
-        best = min(models, key=lambda model: (model.summary.clusterSizes.count(0), model.summary.trainingCost))
-        clusters = best.transform(vectors).select(PRACTICE, "cluster_id")
-    return _distances_to_means(shares, clusters)
+    return _distances_to_means(shares, _clusters(materialize(_mix_vectors(shares)), k, starts))
 
 
 def practice_mixes(directory: DataFrame, utilization: DataFrame) -> DataFrame:
     """Each code's ``share`` of the ``total_volume`` that a practice's members bill."""
     billed = billed_services(utilization).select("npi", "hcpcs_code", "volume").dropna()
-    staffed = skew_join(practice_members(directory), billed, ["npi"])
+    staffed = fan_out_join(practice_members(directory), billed, ["npi"], spread_by=[PRACTICE])
     volumes = staffed.groupBy(PRACTICE, "hcpcs_code").agg(F.sum("volume").alias("volume"))
     totalled = volumes.withColumn("total_volume", F.sum("volume").over(Window.partitionBy(PRACTICE)))
     return totalled.withColumn("share", F.col("volume") / F.col("total_volume")).drop("volume")
@@ -51,8 +45,19 @@ def _mix_vectors(shares: DataFrame) -> DataFrame:
 
 def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
     """Spark has no function that builds a sparse vector, but it can parse one, without leaving the JVM."""
-    fields = F.struct(F.lit(0).alias("type"), F.lit(size).alias("size"), indices.alias("indices"), values.alias("values"))
-    return F.from_json(F.to_json(F.struct(fields.alias("vector"))), StructType().add("vector", VectorUDT()))["vector"]
+    fields = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values}
+    vector = F.struct(*[value.alias(name) for name, value in fields.items()]).alias("vector")
+    return F.from_json(F.to_json(F.struct(vector)), StructType().add("vector", VectorUDT()))["vector"]
+
+
+def _clusters(vectors: DataFrame, k: int, starts: int) -> DataFrame:
+    # Spark's k-means fails when it has fewer distinct points than clusters.
+    k = min(k, vectors.select(F.xxhash64("features")).distinct().count())
+    if k < 2:
+        return vectors.select(PRACTICE, F.lit(0).alias("cluster_id"))
+    models = [KMeans(k=k, seed=seed, predictionCol="cluster_id").fit(vectors) for seed in range(starts)]
+    best = min(models, key=lambda model: (model.summary.clusterSizes.count(0), model.summary.trainingCost))
+    return best.transform(vectors).select(PRACTICE, "cluster_id")
 
 
 def _distances_to_means(shares: DataFrame, clusters: DataFrame) -> DataFrame:

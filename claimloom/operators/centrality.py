@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from claimloom.functions.names import column
 from claimloom.functions.numbers import total
 from claimloom.operators.columns import union_by_name
-from claimloom.operators.joins import lookup, skew_join, unmatched
+from claimloom.operators.joins import broadcast_if_few, lookup, skew_join, unmatched
 from claimloom.operators.keys import key_counts
 from claimloom.scratch import materialize
 
@@ -25,7 +25,8 @@ class SharedGroupGraph:
 
     members: DataFrame
     edges: DataFrame
-    large_members: DataFrame | None
+    large_members: DataFrame
+    n_large_groups: int
 
     @classmethod
     def of(cls, memberships: DataFrame, node: str, group: str, small_group: int = SMALL_GROUP) -> "SharedGroupGraph":
@@ -36,12 +37,12 @@ class SharedGroupGraph:
         links = small.join(small.toDF("group", "other"), "group").where(F.col("node") != F.col("other"))
         large = members.where(F.col("size") > small_group).select("group", "node")
         edges = materialize(key_counts(links, ["node", "other"], "weight"))
-        return cls(members, edges, None if large.isEmpty() else large)
+        return cls(members, edges, large, large.select("group").distinct().count())
 
     def degrees(self) -> DataFrame:
         """Every node with ``n_neighbors``, the number of other nodes that it shares any group with."""
         edges, counts = self.edges, [self.members.select("node")]
-        if self.large_members is not None:
+        if self.n_large_groups:
             # Nodes in the same large groups are of one kind and reach the same nodes through them.
             digest = F.struct(*[F.bit_xor(F.xxhash64(F.lit(seed), "group")) for seed in (1, 2)])
             kinds = self.large_members.groupBy("node").agg(digest.alias("kind"))
@@ -57,42 +58,45 @@ class SharedGroupGraph:
         return union_by_name(*counts).groupBy("node").agg(total("n").alias("n_neighbors"))
 
     def page_rank(self, damping: float = 0.85, tolerance: float = 1e-9, max_passes: int = 200) -> DataFrame:
-        """Every node's weighted PageRank ``score``. A node without neighbours passes its score to all equally.
+        """Every node's weighted PageRank ``score``. A node without neighbors passes its score to all equally.
 
         Scores are proportional to ``strength * y``, where ``strength`` is a node's total link weight and
-        ``strength * y - damping * (weighted sum of y over its neighbours) = 1``. That system is symmetric
+        ``strength * y - damping * (weighted sum of y over its neighbors) = 1``. That system is symmetric
         and positive definite, so conjugate gradients solve it in a fraction of the passes that power
         iteration takes. The largest residual bounds the relative error of every node's ``y``.
         """
-        strength = F.greatest(F.sum(F.col("size") - 1), F.lit(1)).alias("strength")
-        y, residual, direction, image = (F.col(name) for name in ("y", "residual", "direction", "image"))
-        start = {"y": F.lit(0.0), "residual": F.lit(1.0), "direction": 1 / F.col("strength")}
-        state = self.members.groupBy("node").agg(strength).withColumns(start)
+        strength, y, residual, direction, image = map(F.col, ("strength", "y", "residual", "direction", "image"))
+        nodes = self.members.groupBy("node").agg(F.greatest(F.sum(F.col("size") - 1), F.lit(1)).alias("strength"))
+        state = nodes.withColumns({"y": F.lit(0.0), "residual": F.lit(1.0), "direction": 1 / strength})
+        n_nodes = nodes.count()
 
         for _ in range(max_passes):
-            state = materialize(self._with_image(state, damping))
-            error, curvature, rr, ri, ii = state.agg(
-                F.max(F.abs(residual)),
-                F.sum(direction * image),
-                *[F.sum(a * b / F.col("strength")) for a, b in ((residual, residual), (residual, image), (image, image))],
+            state = materialize(self._with_image(state, n_nodes, damping))
+            sums = state.agg(
+                F.max(F.abs(residual)).alias("error"),
+                F.sum(strength * y).alias("mass"),
+                F.sum(direction * image).alias("curvature"),
+                F.sum(residual * residual / strength).alias("rr"),
+                F.sum(residual * image / strength).alias("ri"),
+                F.sum(image * image / strength).alias("ii"),
             ).first()
-            if error is None or error <= tolerance:
-                mass = F.col("strength") * y
-                return state.select("node", (mass / (state.agg(F.sum(mass)).first()[0] or 1.0)).alias("score"))
-            step = rr / curvature
-            momentum = max(0.0, rr - 2 * step * ri + step**2 * ii) / rr
+            if n_nodes == 0 or sums.error <= tolerance:
+                return state.select("node", (strength * y / sums.mass).alias("score"))
+            step = sums.rr / sums.curvature
+            momentum = max(0.0, sums.rr - 2 * step * sums.ri + step**2 * sums.ii) / sums.rr
             state = state.withColumns({"y": y + step * direction, "residual": residual - step * image})
-            state = state.withColumn("direction", residual / F.col("strength") + momentum * direction)
+            state = state.withColumn("direction", residual / strength + momentum * direction)
         raise RuntimeError(f"PageRank did not reach a tolerance of {tolerance} in {max_passes} passes")
 
-    def _with_image(self, state: DataFrame, damping: float) -> DataFrame:
+    def _with_image(self, state: DataFrame, n_nodes: int, damping: float) -> DataFrame:
         """Add ``image``, the left-hand side of the PageRank system applied to ``direction``."""
-        values = state.select("node", F.col("direction").alias("value"))
-        along_edges = skew_join(self.edges, values, ["node"])
-        inflows = [along_edges.select(F.col("other").alias("node"), (F.col("weight") * F.col("value")).alias("inflow"))]
-        if self.large_members is not None:
+        values = broadcast_if_few(state.select("node", F.col("direction").alias("value")), n_nodes)
+        along_edges = skew_join(self.edges, values, ["node"]).withColumn("inflow", F.col("weight") * F.col("value"))
+        inflows = [along_edges.select(F.col("other").alias("node"), "inflow")]
+        if self.n_large_groups:
             held = skew_join(self.large_members, values, ["node"])
-            pooled = skew_join(held, held.groupBy("group").agg(F.sum("value").alias("pool")), ["group"])
+            pools = broadcast_if_few(held.groupBy("group").agg(F.sum("value").alias("pool")), self.n_large_groups)
+            pooled = skew_join(held, pools, ["group"])
             inflows.append(pooled.select("node", (F.col("pool") - F.col("value")).alias("inflow")))
         kept = [F.max(name).alias(name) for name in ("strength", "y", "residual", "direction")]
         gathered = union_by_name(state, *inflows).groupBy("node").agg(*kept, total("inflow").alias("inflow"))

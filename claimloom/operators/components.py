@@ -1,22 +1,30 @@
 """Connected components by randomized contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.functions.names import columns, reject_clashes
-from claimloom.operators.joins import lookup, skew_join
+from claimloom.operators.joins import broadcast_if_few, lookup, skew_join
 from claimloom.scratch import materialize
 
 
+class _Merge(NamedTuple):
+    """One pass: the new ``_label`` for each ``old`` one, and a bound on their number."""
+
+    labels: DataFrame
+    most_rows: int
+
+
 def connected_components(memberships: DataFrame, node: Sequence[str], group: Sequence[str]) -> DataFrame:
     """Each distinct ``node`` with a ``component`` value that it shares with all nodes connected to it.
 
     Nodes are linked when they have rows with the same ``group``; a group with a null links nothing.
 
     A group becomes a star around one of its members, so its edges grow with its size and not with the
-    square of it. Each pass then merges nodes with their neighbours, which shrinks the graph by a
+    square of it. Each pass then merges nodes with their neighbors, which shrinks the graph by a
     constant factor: a chain of any length needs a logarithmic number of ever smaller passes.
     """
     reject_clashes([*node, *group], ["component", "_label", "_hub"])
@@ -27,8 +35,8 @@ def connected_components(memberships: DataFrame, node: Sequence[str], group: Seq
     edges = _simple_graph(skew_join(members, hubs, group).select("_label", "_hub"))
 
     merges = []
-    while not edges.isEmpty():
-        merges.append(_merge_neighbours(edges))
+    while n_edges := edges.count():
+        merges.append(_Merge(_least_neighbors(edges, reorder=len(merges) % 2 == 0), most_rows=2 * n_edges))
         edges = _simple_graph(_relabelled(edges, merges[-1]))
     return _follow(nodes, merges).select(*columns(node), "component")
 
@@ -39,26 +47,28 @@ def _simple_graph(pairs: DataFrame) -> DataFrame:
     return materialize(edges.where(F.col("a") != F.col("b")).distinct())
 
 
-def _merge_neighbours(edges: DataFrame) -> DataFrame:
-    """Give each ``old`` label the least hash among itself and its neighbours.
+def _least_neighbors(edges: DataFrame, reorder: bool) -> DataFrame:
+    """Give each ``old`` label the least among itself and its neighbors, after hashing them all if ``reorder``.
 
-    The hash is one-to-one on 64-bit integers. It shuffles the order anew in every pass, and only
-    connected nodes can end up with the same label.
+    The hash is one-to-one on 64-bit integers, so only connected nodes can end up with the same label. A
+    new order shortens chains; keeping it for a second pass lets a hub take in all its remaining spokes.
     """
-    ends = edges.select(F.explode(F.array("a", "b")).alias("old"), "a", "b")
-    return ends.groupBy("old").agg(F.min(F.least(F.xxhash64("a"), F.xxhash64("b"))).alias("_label"))
+    least = F.least(F.xxhash64("a"), F.xxhash64("b")) if reorder else F.col("a")
+    ends = edges.select(F.explode(F.array("a", "b")).alias("old"), least.alias("_label"))
+    return ends.groupBy("old").agg(F.min("_label").alias("_label"))
 
 
-def _relabelled(edges: DataFrame, merge: DataFrame) -> DataFrame:
+def _relabelled(edges: DataFrame, merge: _Merge) -> DataFrame:
     for end in ("a", "b"):
-        edges = lookup(edges, merge.toDF(end, f"new_{end}"), [end])
+        edges = lookup(edges, broadcast_if_few(merge.labels.toDF(end, f"new_{end}"), merge.most_rows), [end])
     return edges.select("new_a", "new_b")
 
 
-def _follow(rows: DataFrame, merges: Sequence[DataFrame]) -> DataFrame:
+def _follow(rows: DataFrame, merges: Sequence[_Merge]) -> DataFrame:
     """Follow ``_label`` through the merges. A component is named by its last label and the pass of that."""
     own = F.struct(F.lit(len(merges)).alias("passes_left"), F.col("_label").alias("label"))
     if not merges:
         return rows.withColumn("component", own)
-    later = _follow(merges[0], merges[1:]).select(F.col("old").alias("_label"), "component")
-    return lookup(rows, later, ["_label"]).withColumn("component", F.coalesce("component", own))
+    later = _follow(merges[0].labels, merges[1:]).select(F.col("old").alias("_label"), "component")
+    followed = lookup(rows, broadcast_if_few(later, merges[0].most_rows), ["_label"])
+    return followed.withColumn("component", F.coalesce("component", own))

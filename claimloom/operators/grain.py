@@ -27,10 +27,12 @@ def regrain(
     Summed columns may be dirty text. They are added exactly and become doubles afterwards.
     """
     aggregates = [F.max(column(name)).alias(name) for name in maxes]
-    aggregates += [F.sum(to_number(name)).cast("double").alias(name) for name in sums]
+    aggregates += [F.sum(column(name)).cast("double").alias(name) for name in sums]
     if not aggregates:
         return df.select(*columns(keys)).distinct()
-    return df.groupBy(*columns(keys)).agg(*aggregates)
+    # Parsed inside the aggregate, each text would be parsed more than once.
+    numbers = df.withColumns({name: to_number(name) for name in sums})
+    return numbers.groupBy(*columns(keys)).agg(*aggregates)
 
 
 def dedupe(df: DataFrame, keys: Sequence[str], prefer: Sequence[str] = ()) -> DataFrame:

@@ -11,6 +11,7 @@ from claimloom.functions.numbers import total
 from claimloom.operators.columns import literal_rows, union_by_name
 
 JOIN_STATUSES = ("both", "left_only", "right_only", "null_key")
+MOST_BROADCAST_ROWS = 200_000
 
 
 def skew_join(
@@ -21,7 +22,7 @@ def skew_join(
     Spark splits a skewed join only if it sits directly on two shuffles of its own. It gives that up
     without notice when one side was just grouped by the join key, or the result is grouped by it next,
     and nearly every join here is of that kind. Joining on the keys' hash as well changes no result but
-    gives the join a partitioning that no neighbouring aggregate shares. Nothing is hinted: Spark
+    gives the join a partitioning that no neighboring aggregate shares. Nothing is hinted: Spark
     broadcasts a side when its size is under the session's threshold.
 
     ``how`` is ``inner``, ``left``, ``semi`` or ``anti``. Only an inner join can split its right side,
@@ -42,6 +43,14 @@ def skew_join(
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def broadcast_if_few(df: DataFrame, n_rows: int) -> DataFrame:
+    """Mark a narrow table of at most ``n_rows`` rows for broadcast if that is few; else it is shuffled.
+
+    Spark does not know the size of a checkpoint, and would shuffle the other side before finding out.
+    """
+    return F.broadcast(df) if n_rows <= MOST_BROADCAST_ROWS else df
+
+
 def lookup(facts: DataFrame, values: DataFrame, keys: Sequence[str], nulls_match: bool = False) -> DataFrame:
     """Add the columns of ``values``, which has one row per key, to every row of ``facts``."""
     return skew_join(facts, values, keys, "left", nulls_match)

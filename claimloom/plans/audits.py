@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.functions.codes import is_valid_npi
-from claimloom.functions.numbers import to_number, total
+from claimloom.functions.numbers import to_integer, to_number, total
 from claimloom.operators.columns import stack_labelled, union_by_name
 from claimloom.operators.joins import join_audit, lookup
 from claimloom.operators.keys import check_dependencies, check_key, duplicate_keys
 from claimloom.operators.profile import cast_losses
-from claimloom.plans.cleaning import clean_providers
+from claimloom.plans.cleaning import clean_providers, numeric_scores
 from claimloom.schemas import (
     ADDRESS,
     BILLING_LINE_KEY,
@@ -116,6 +116,25 @@ def reconcile_volume(providers: DataFrame, utilization: DataFrame, summary: Data
     )
 
 
+def score_conflicts(quality_records: DataFrame) -> DataFrame:
+    """Clinicians whose quality records disagree, so that it matters which record the cleaning keeps."""
+    scores = numeric_scores(quality_records).dropna(subset=["npi", "final_mips_score"])
+    ranges = scores.groupBy("npi").agg(
+        F.count("*").alias("n_scores"),
+        F.min("final_mips_score").alias("lowest_score"),
+        F.max("final_mips_score").alias("highest_score"),
+    )
+    return ranges.where(F.col("lowest_score") < F.col("highest_score"))
+
+
+def check_practice_sizes(directory: DataFrame) -> DataFrame:
+    """Each practice's stated number of members against the clinicians that the directory lists for it."""
+    stated = to_integer("number_of_group_practice_members", "int")
+    practices = directory.where(F.col("group_practice_pac_id").isNotNull()).groupBy("group_practice_pac_id")
+    sizes = practices.agg(F.max(stated).alias("stated_members"), F.count_distinct("npi").alias("listed_members"))
+    return sizes.withColumn("unlisted_members", F.col("stated_members") - F.col("listed_members"))
+
+
 def check_summary_key(summary: DataFrame) -> DataFrame:
     """The (clinician, practice, code) values that have several summary rows, with the likely causes."""
     per_key = summary.groupBy(*SUMMARY_IDS).agg(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from claimloom.functions.csv_text import is_blank, is_well_quoted, split_fields, unquote
 from claimloom.functions.literals import look_up
-from claimloom.operators.joins import lookup, skew_join
+from claimloom.operators.salting import salted_lookup
 from claimloom.schemas import HEADER_ALIASES, REQUIRED_COLUMNS
 
 
@@ -57,7 +57,7 @@ def faulty_lines(lines: DataFrame) -> DataFrame:
         .otherwise(look_up({-1: "too_few_fields", 1: "too_many_fields"}, F.signum(surplus).cast("int")))
     )
     headers = _headers(lines).select("file_name", "header", F.size("names").alias("n_fields"))
-    judged = lookup(lines.where(F.col("line_no") > 1), headers, ["file_name"]).withColumn("reason", reason)
+    judged = _data_lines(lines, headers).withColumn("reason", reason)
     return judged.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason", "line_text")
 
 
@@ -72,8 +72,7 @@ def parse_dataset(lines: DataFrame, dataset: str) -> DataFrame:
     layouts = sound.select("file_name", "header", positions.alias("positions"))
 
     text = F.col("line_text")
-    readable = lines.where((F.col("line_no") > 1) & ~is_blank(text) & is_well_quoted(text))
-    records = skew_join(readable, layouts, ["file_name"]).where(text != F.col("header"))
+    records = _data_lines(lines, layouts).where((text != F.col("header")) & ~is_blank(text) & is_well_quoted(text))
     values = [
         F.nullif(unquote(F.try_element_at("fields", F.col("positions")[slot])), F.lit("")).alias(name)
         for slot, name in enumerate(wanted)
@@ -81,6 +80,10 @@ def parse_dataset(lines: DataFrame, dataset: str) -> DataFrame:
     return records.withColumn("fields", split_fields(text)).select("file_name", *values)
 
 
+def _data_lines(lines: DataFrame, per_file: DataFrame) -> DataFrame:
+    return salted_lookup(lines.where(F.col("line_no") > 1), per_file, ["file_name"], spread_by=["line_no"])
+
+
 def _headers(lines: DataFrame) -> DataFrame:
     """Each readable header as text, as ``raw_names`` and as normalized ``names``."""
     text = F.col("line_text")

@@ -9,6 +9,7 @@ from claimloom.functions.numbers import is_finite
 from claimloom.functions.times import gap_exceeds
 from claimloom.operators.columns import union_by_name
 from claimloom.operators.grain import dedupe
+from claimloom.operators.salting import salted_lookup
 from claimloom.operators.timeline import as_of_join
 from claimloom.plans.changes import valid_score_updates
 
@@ -38,6 +39,11 @@ def feed_to_utilization(feed: DataFrame) -> DataFrame:
     )
 
 
+def events_with_score(feed: DataFrame, quality: DataFrame) -> DataFrame:
+    """Every row of the feed with its clinician's yearly score, or null. One clinician may dominate the feed."""
+    return salted_lookup(feed, quality, ["npi"], spread_by=["event_id"])
+
+
 def events_with_score_as_of(feed: DataFrame, quality: DataFrame, quality_updates: DataFrame) -> DataFrame:
     """Each event with the score that its clinician held at the time of service.
 

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from claimloom.functions.addresses import standard_address
 from claimloom.functions.codes import is_valid_npi, zip5
 from claimloom.functions.numbers import to_integer
-from claimloom.functions.spelling import letters_only, spelling_similarity
-from claimloom.operators.joins import lookup, matching
+from claimloom.functions.spelling import edited_share, letters_only
+from claimloom.operators.joins import lookup, matching, skew_join
 from claimloom.operators.keys import key_counts
 from claimloom.scratch import materialize
 
@@ -28,20 +28,20 @@ RECORD_COLUMNS = (
     "line_1_street_address",
     "zip_code",
 )
+# One typo leaves one name whole, and the start or the end of the other.
+NAME_PARTS = (("last", "first_start"), ("last", "first_end"), ("first", "last_start"), ("first", "last_end"))
+# No field is in two of these, so one missing or wrong field spoils only one.
+BACKGROUNDS = (("year",), ("school", "specialty"), ("practice",))
 MATCH_KEYS = (
     ("digits",),
     ("last", "first"),
-    ("last", "first", "middle", "school", "year"),
-    ("last", "first", "practice"),
     ("last", "first", "address"),
-    ("first", "school", "year", "specialty"),
-    ("last", "school", "year", "specialty"),
-    ("first", "year", "practice"),
-    ("last", "year", "practice"),
-    ("first", "school", "address"),
-    ("last", "school", "address"),
-    ("sounds", "year", "specialty"),
-    ("middle", "school", "year", "specialty", "address"),
+    ("last", "first", "middle", "school", "year"),
+    *(name + background for name in NAME_PARTS for background in BACKGROUNDS),
+    # For a name that has changed or is missing.
+    ("first", "school", "year", "practice"),
+    ("last", "school", "year", "practice"),
+    ("school", "year", "specialty", "address"),
 )
 # The evidence that a field gives when it agrees and when it differs, as rough log-odds. Clinicians work
 # in several places, so another practice or address says little. A missing value gives no evidence.
@@ -56,8 +56,9 @@ EVIDENCE = {
     "practice": (3.0, -0.5),
     "address": (3.0, -0.5),
 }
-# Fields that agree in part when their spelling is more similar than this.
-SPELLED_FIELDS = {"last": 0.5, "first": 0.5, "school": 0.85, "address": 0.8}
+# Fields that can agree in part, with the share of edited characters at which they differ outright.
+# Agreement falls with the square of that share: one slip is a typo, several make another name.
+SPELLED_FIELDS = {"last": 0.5, "first": 0.5, "school": 0.15, "address": 0.2}
 
 
 def link_unidentified(directory: DataFrame, min_score: float = 16.0, min_lead: float = 3.0) -> DataFrame:
@@ -68,12 +69,9 @@ def link_unidentified(directory: DataFrame, min_score: float = 16.0, min_lead: f
     """
     identified = is_valid_npi(F.col("npi"))
     unknown = key_counts(directory.where(~identified), RECORD_COLUMNS)
-    asking = materialize(_with_match_keys(unknown, "ours"))
-    known = _with_match_keys(directory.where(identified).select(*RECORD_COLUMNS), "theirs")
-    owners = matching(known, asking, ["match_key"]).groupBy("match_key").agg(
-        F.min("npi").alias("candidate"), F.max("npi").alias("rival"), F.max("theirs").alias("theirs")
-    )
-    proposals = lookup(asking, owners.where(F.col("candidate") == F.col("rival")), ["match_key"])
+    asking = materialize(unknown.withColumn("ours", _comparable())).withColumn("match_key", _match_keys("ours"))
+    known = directory.where(identified).select(F.col("npi").alias("candidate"), _comparable().alias("theirs"))
+    proposals = lookup(asking, _sole_owners(known, asking), ["match_key"])
     scored = proposals.groupBy(*unknown.columns, "candidate").agg(F.max(_evidence()).alias("match_score"))
 
     score = F.col("match_score")
@@ -89,29 +87,49 @@ def link_unidentified(directory: DataFrame, min_score: float = 16.0, min_lead: f
     )
 
 
-def _with_match_keys(records: DataFrame, side: str) -> DataFrame:
-    """Add the comparable fields as the struct ``side``, and repeat each record for every key that it has."""
+def _sole_owners(known: DataFrame, asked: DataFrame) -> DataFrame:
+    """Each asked ``match_key`` that only one clinician has, with one of their records that has it.
+
+    Only numbers are repeated per key; the record itself is fetched afterwards.
+    """
+    records = materialize(known.distinct().withColumn("record_id", F.xxhash64("theirs")))
+    keyed = records.select(F.col("candidate").cast("bigint"), "record_id", _match_keys("theirs").alias("match_key"))
+    per_key = matching(keyed, asked, ["match_key"]).groupBy("match_key")
+    is_sole = F.min("candidate") == F.max("candidate")
+    owners = per_key.agg(F.min("record_id").alias("record_id"), is_sole.alias("is_sole")).where("is_sole")
+    return skew_join(owners, records, ["record_id"]).select("match_key", "candidate", "theirs")
+
+
+def _comparable() -> Column:
+    """A record's fields in the form in which they are matched and compared."""
     last, first = letters_only(F.col("last_name")), letters_only(F.col("first_name"))
     digits = F.regexp_replace("npi", "[^0-9]", "")
     street = F.nullif(standard_address(F.col("line_1_street_address")), F.lit(""))
     fields = {
         "digits": F.when(is_valid_npi(digits), digits),
         "last": last,
+        "last_start": F.left(last, F.lit(3)),
+        "last_end": F.right(last, F.lit(3)),
         "first": first,
+        "first_start": F.left(first, F.lit(3)),
+        "first_end": F.right(first, F.lit(3)),
         "middle": F.substring(letters_only(F.col("middle_name")), 1, 1),
-        "sounds": F.concat(F.soundex(last), F.soundex(first)),
         "school": letters_only(F.col("medical_school_name")),
         "year": to_integer("graduation_year", "int").cast("string"),
         "specialty": letters_only(F.col("primary_specialty")),
         "practice": F.nullif(F.trim("group_practice_pac_id"), F.lit("")),
         "address": F.concat(zip5(), F.lit(" "), street),
     }
+    return F.struct(*[value.alias(name) for name, value in fields.items()])
+
+
+def _match_keys(record: str) -> Column:
+    """One row per entry of ``MATCH_KEYS`` with a hash of its fields, or null if one of them is missing."""
     keys = []
     for number, names in enumerate(MATCH_KEYS):
-        parts = [F.col(side)[name] for name in names]
+        parts = [F.col(record)[name] for name in names]
         keys.append(F.when(F.concat(*parts).isNotNull(), F.xxhash64(F.lit(number), *parts)))
-    comparable = records.withColumn(side, F.struct(*[value.alias(name) for name, value in fields.items()]))
-    return comparable.withColumn("match_key", F.explode(F.array(*keys)))
+    return F.explode(F.array(*keys))
 
 
 def _evidence() -> Column:
@@ -120,8 +138,7 @@ def _evidence() -> Column:
     for name, (agrees, differs) in EVIDENCE.items():
         ours, theirs = F.col("ours")[name], F.col("theirs")[name]
         if name in SPELLED_FIELDS:
-            floor = SPELLED_FIELDS[name]
-            agreement = F.greatest((spelling_similarity(ours, theirs) - floor) / (1 - floor), F.lit(0.0))
+            agreement = F.greatest(1 - (edited_share(ours, theirs) / SPELLED_FIELDS[name]) ** 2, F.lit(0.0))
         else:
             agreement = (ours == theirs).cast("double")
         score += F.when(ours.isNotNull() & theirs.isNotNull(), differs + (agrees - differs) * agreement).otherwise(0.0)

@@ -14,8 +14,16 @@ from claimloom.functions.numbers import to_integer
 from claimloom.operators.expand import expand_rows
 from claimloom.operators.joins import lookup, skew_join
 from claimloom.operators.keys import key_counts
+from claimloom.operators.salting import fan_out_join
 from claimloom.plans.cleaning import billed_services
-from claimloom.schemas import INTEGER_ATTRIBUTES, INTEGER_IDS, PROCEDURE_COLUMNS, SERVICE_COUNTS, SUMMARY_KEY
+from claimloom.schemas import (
+    INTEGER_ATTRIBUTES,
+    INTEGER_IDS,
+    LOCATION_KEY,
+    PROCEDURE_COLUMNS,
+    SERVICE_COUNTS,
+    SUMMARY_KEY,
+)
 
 # What stands in for a service's missing code, labels and counts.
 NO_LABEL = "none"
@@ -26,7 +34,7 @@ SUMMARY_NAMES = {"organization_legal_name": "private_practice_name"}
 
 def attach_services(providers: DataFrame, utilization: DataFrame) -> DataFrame:
     """Pair each location with every code that its clinician bills, or with the defaults if there is none."""
-    return skew_join(providers, utilization, ["npi"], "left").fillna(SERVICE_DEFAULTS)
+    return fan_out_join(providers, utilization, ["npi"], spread_by=LOCATION_KEY, how="left").fillna(SERVICE_DEFAULTS)
 
 
 def service_events(providers: DataFrame, utilization: DataFrame, serial: str | None = None) -> DataFrame:
@@ -101,9 +109,13 @@ def _add_up(services: DataFrame, labels: Sequence[str]) -> DataFrame:
 def _at_locations(providers: DataFrame, services: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Join services to their clinician's locations. Locations that agree in ``columns`` join as one row."""
     directory = _typed(providers.withColumnsRenamed(SUMMARY_NAMES), INTEGER_ATTRIBUTES)
-    places = key_counts(directory, [name for name in columns if name not in PROCEDURE_COLUMNS], "n_locations")
-    volume = F.col("n_locations") * F.col("volume")
-    return skew_join(places, services, ["npi"]).select(*columns, volume.alias("number_procedures"))
+    place = [name for name in columns if name not in PROCEDURE_COLUMNS]
+    places = key_counts(directory, place, "n_locations")
+    if "hcpcs_code" in columns:
+        joined = fan_out_join(places, services, ["npi"], spread_by=place)
+    else:
+        joined = skew_join(places, services, ["npi"])
+    return joined.select(*columns, (F.col("n_locations") * F.col("volume")).alias("number_procedures"))
 
 
 def _typed(rows: DataFrame, integers: Mapping[str, str]) -> DataFrame:

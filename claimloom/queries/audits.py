@@ -7,6 +7,7 @@ from claimloom.jobs.intake import screen_billing_lines
 from claimloom.operators import keys, profile
 from claimloom.operators.columns import stack_labelled
 from claimloom.plans import audits
+from claimloom.plans.summary import attach_services
 from claimloom.queries.inputs import Inputs
 from claimloom.schemas import BILLING_LINE_KEY, DOCUMENTED_DIRECTORY_KEY, LOCATION_KEY, SERVICE_COUNTS
 from claimloom.scratch import scratch_path
@@ -79,6 +80,23 @@ def profile_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.profile(Inputs(spark, data_dir).feed, names, ["min", "max", "count_distinct", "missing_cnt"])
 
 
+def profile_joined_services(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The profile of the identifiers after locations are joined to services, to hold against the sources'."""
+    inputs = Inputs(spark, data_dir)
+    joined = attach_services(inputs.providers, inputs.utilization)
+    return profile.profile(joined, ["npi", "group_practice_pac_id", "zip_code", "hcpcs_code", "hcpcs_drug_indicator"])
+
+
+def quality_score_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clinicians who were reported with different quality scores, and the range of those."""
+    return audits.score_conflicts(Inputs(spark, data_dir).table("quality_raw"))
+
+
+def practice_size_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each practice's stated members the directory lacks, and so the dashboard cannot show."""
+    return audits.check_practice_sizes(Inputs(spark, data_dir).directory)
+
+
 def validate_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the billing lines as accepted and quarantined ones, and return the latter with their faults."""
     stored = screen_billing_lines(Inputs(spark, data_dir).billing_lines, scratch_path(spark, "billing-lines"))

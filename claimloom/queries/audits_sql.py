@@ -12,21 +12,13 @@ from claimloom.queries.cleaning_sql import (
     integer,
     number,
 )
-from claimloom.queries.summary_sql import INTEGER_SUMMARY
-from claimloom.schemas import EDUCATION, HOSPITAL_NAMES, HOSPITAL_NUMBERS, LOCATION_KEY, PERSON, SPECIALTIES
+from claimloom.queries.summary_sql import ATTACH_SERVICES, INTEGER_SUMMARY
+from claimloom.schemas import HOSPITAL_NUMBERS, LOCATION_KEY, RAW_DIRECTORY_COLUMNS
 
 _union = " UNION ALL ".join
 _DOCUMENTED = (
     "npi, group_practice_pac_id, line_1_street_address, line_2_street_address, phone_number, city, state, zip_code"
 )
-# The raw directory's columns, in their stored order.
-_DIRECTORY = (
-    *("npi", "professional_enrollment_id", *PERSON, *EDUCATION, *SPECIALTIES),
-    *("organization_legal_name", "group_practice_pac_id", "number_of_group_practice_members"),
-    *("line_1_street_address", "line_2_street_address", "marker_of_address_line_2_suppression"),
-    *("city", "state", "zip_code", "phone_number"),
-    *(name for slot in zip(HOSPITAL_NUMBERS, HOSPITAL_NAMES) for name in slot),
-)
 _STATISTICS = {
     "count": "count({0})",
     "min": "min({0})",
@@ -151,7 +143,7 @@ SELECT {", ".join(f"{_missing(name)} AS {name}" for name in _UNTIMED_FEED)} FROM
 
 _MISSING_PER_COLUMN = _union(
     f"SELECT '{name}' AS column_name, {_missing(name)} AS n_missing, count(*) AS n_rows FROM providers_raw"
-    for name in _DIRECTORY
+    for name in RAW_DIRECTORY_COLUMNS
 )
 MISSING_RANKED = f"""
 SELECT column_name, n_missing, if(n_rows = 0, 0, 100 * n_missing / n_rows) AS pct_missing,
@@ -165,7 +157,7 @@ def _profile_line(statistic: str, table: str, names: tuple[str, ...]) -> str:
     return f"SELECT '{statistic}' AS summary, {cells} FROM {table}"
 
 
-PROFILE_PROVIDERS = _union(_profile_line(statistic, "providers_raw", _DIRECTORY) for statistic in _STATISTICS)
+PROFILE_PROVIDERS = _union(_profile_line(name, "providers_raw", RAW_DIRECTORY_COLUMNS) for name in _STATISTICS)
 
 _FEED_LINES = _union(
     _profile_line(statistic, "feed", ("event_id", "service_at", "beneficiary_id", "npi", "billed_units"))
@@ -176,6 +168,23 @@ WITH feed AS (SELECT * REPLACE (make_timestamp(epoch_us(service_at)) AS service_
 SELECT * REPLACE (replace(replace(billed_units, 'nan', 'NaN'), 'inf', 'Infinity') AS billed_units) FROM ({_FEED_LINES})
 """
 
+PROFILE_JOINED_SERVICES = f"WITH joined AS MATERIALIZED ({ATTACH_SERVICES}) " + _union(
+    _profile_line(name, "joined", ("npi", "group_practice_pac_id", "zip_code", "hcpcs_code", "hcpcs_drug_indicator"))
+    for name in _STATISTICS
+)
+
+QUALITY_SCORE_CONFLICTS = f"""
+SELECT npi, count(score) AS n_scores, min(score) AS lowest_score, max(score) AS highest_score
+FROM (SELECT npi, ({number("final_mips_score")})::VARCHAR::DOUBLE AS score FROM quality_raw WHERE npi IS NOT NULL)
+GROUP BY npi HAVING count(DISTINCT score) > 1
+"""
+
+PRACTICE_SIZE_CHECK = f"""
+SELECT group_practice_pac_id, max({integer("number_of_group_practice_members", "INTEGER")}) AS stated_members,
+       count(DISTINCT npi) AS listed_members, stated_members - listed_members AS unlisted_members
+FROM providers_raw WHERE group_practice_pac_id IS NOT NULL GROUP BY group_practice_pac_id
+"""
+
 VALIDATE_UTILIZATION = f"""
 SELECT npi, place_of_service, hcpcs_code, hcpcs_drug_indicator, number_of_services,
        concat_ws(',',

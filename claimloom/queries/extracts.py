@@ -20,10 +20,23 @@ def validate_extract_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_utilization_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all sound utilization files into one table, each by its own header, and return that table."""
-    lines = Inputs(spark, data_dir).table("extract_lines")
-    return load_extracts(lines, "utilization", scratch_path(spark, "utilization"))
+    return _ingest(spark, data_dir, "utilization")
+
+
+def ingest_provider_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all sound directory files into one table, each by its own header, and return that table."""
+    return _ingest(spark, data_dir, "providers")
+
+
+def ingest_quality_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all sound quality files into one table, each by its own header, and return that table."""
+    return _ingest(spark, data_dir, "quality")
 
 
 def quarantine_extract_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the delivered lines that a lenient load would silently drop, pad or cut."""
     return quarantine_lines(Inputs(spark, data_dir).table("extract_lines"), scratch_path(spark, "quarantine"))
+
+
+def _ingest(spark: SparkSession, data_dir: str, dataset: str) -> DataFrame:
+    return load_extracts(Inputs(spark, data_dir).table("extract_lines"), dataset, scratch_path(spark, dataset))

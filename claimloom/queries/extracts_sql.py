@@ -54,6 +54,8 @@ FROM (SELECT *, status NOT IN ('unknown_dataset', 'no_header') AS comparable FRO
 """
 
 INGEST_UTILIZATION_EXTRACTS = _records("utilization")
+INGEST_PROVIDER_EXTRACTS = _records("providers")
+INGEST_QUALITY_EXTRACTS = _records("quality")
 
 QUARANTINE_EXTRACT_LINES = f"""
 {_PARSED}

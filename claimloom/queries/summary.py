@@ -7,6 +7,7 @@ from claimloom.jobs.serving import store_as_star, store_by_state
 from claimloom.jobs.summarize import DATABASE_SCHEMA, DATABASE_TABLE, publish_summary
 from claimloom.operators.expand import expand_rows
 from claimloom.plans import star, summary
+from claimloom.plans.feed import events_with_score
 from claimloom.queries.inputs import Inputs
 from claimloom.schemas import SUMMARY_KEY
 from claimloom.scratch import scratch_path
@@ -16,13 +17,15 @@ from claimloom.sources.views import run_sql
 
 DATABASE_URL_SETTING = "spark.claimloom.database.url"
 
+# Both tables are reduced before they meet, so that a clinician with very many rows does not skew the join.
 CODE_USE_BY_SETTING = """
+WITH billed AS (
+    SELECT hcpcs_code, place_of_service, npi, count(*) AS n_lines, sum(lenient_number(number_of_services)) AS services
+    FROM util
+    GROUP BY 1, 2, 3)
 SELECT hcpcs_code, place_of_service,
-       count(*) AS n_lines,
-       count(DISTINCT npi) AS n_clinicians,
-       CAST(sum(lenient_number(number_of_services)) AS double) AS number_of_services
-FROM util
-WHERE npi IN (SELECT npi FROM prov)
+       sum(n_lines) AS n_lines, count(*) AS n_clinicians, CAST(sum(services) AS double) AS number_of_services
+FROM billed JOIN (SELECT DISTINCT npi FROM prov) USING (npi)
 GROUP BY 1, 2
 """
 
@@ -42,7 +45,7 @@ def expand_services_serial(spark: SparkSession, data_dir: str) -> DataFrame:
 def enrich_events_with_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row of the event feed with its clinician's quality score."""
     inputs = Inputs(spark, data_dir)
-    return summary.attach_scores(inputs.feed.select("event_id", "npi", "state", "hcpcs_code"), inputs.quality)
+    return events_with_score(inputs.feed.select("event_id", "npi", "state", "hcpcs_code"), inputs.quality)
 
 
 def summary_weighted(spark: SparkSession, data_dir: str) -> DataFrame:

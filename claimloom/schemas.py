@@ -12,7 +12,26 @@ PERSON = ("last_name", "first_name", "middle_name", "suffix", "gender", "credent
 EDUCATION = ("medical_school_name", "graduation_year")
 ADDRESS = ("line_1_street_address", "city", "state", "zip_code")
 
-# The directory. A location is one clinician at one address of one practice.
+# The directory as it is published.
+RAW_DIRECTORY_COLUMNS = (
+    "npi",
+    "professional_enrollment_id",
+    *PERSON,
+    *EDUCATION,
+    *SPECIALTIES,
+    "organization_legal_name",
+    "group_practice_pac_id",
+    "number_of_group_practice_members",
+    "line_1_street_address",
+    "line_2_street_address",
+    "marker_of_address_line_2_suppression",
+    "city",
+    "state",
+    "zip_code",
+    "phone_number",
+    *(name for slot in zip(HOSPITAL_NUMBERS, HOSPITAL_NAMES) for name in slot),
+)
+# The cleaned directory. A location is one clinician at one address of one practice.
 LOCATION_KEY = ("npi", "group_practice_pac_id", *ADDRESS)
 LOCATION_ATTRIBUTES = (
     *PERSON,

@@ -9,7 +9,7 @@ from claimloom.functions.numbers import total
 from claimloom.functions.times import utc_date
 from claimloom.operators.columns import union_by_name
 from claimloom.operators.joins import lookup, matching
-from claimloom.operators.keys import duplicate_keys
+from claimloom.operators.keys import duplicate_keys, key_counts
 from claimloom.scratch import materialize
 from claimloom.sources.keyed_table import KeyedTable
 from claimloom.streaming.runner import start
@@ -54,10 +54,11 @@ def monitor_feed(feed: DataFrame, directory: DataFrame, path: str, interval: str
 
 
 def _count_rows(deliveries: DataFrame, listed: DataFrame) -> DataFrame:
-    return lookup(deliveries, listed, ["npi"]).groupBy(DAY).agg(
-        F.count("*").alias("total_rows"),
-        *[F.count_if(count).alias(count) for count in WATCHED],
-        F.count_if(~F.col("missing_npi") & F.col("is_listed").isNull()).alias("unlisted_rows"),
+    senders = lookup(key_counts(deliveries, [DAY, "npi", *WATCHED]), listed, ["npi"])
+    return senders.groupBy(DAY).agg(
+        total("n_rows").alias("total_rows"),
+        *[total("n_rows", where=F.col(count)).alias(count) for count in WATCHED],
+        total("n_rows", where=~F.col("missing_npi") & F.col("is_listed").isNull()).alias("unlisted_rows"),
     )
 
 
