@@ -1,18 +1,23 @@
-"""Compare results as bags of rows."""
+"""Compare results as bags of rows, and look at how they were computed."""
 
+import io
 from collections import Counter
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def bag(rows: DataFrame | Iterable) -> Counter:
-    """The rows as tuples, each with its number of occurrences."""
-    return Counter(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows))
+    """The rows as tuples, each with its number of occurrences. Instants keep their time zone."""
+    if isinstance(rows, DataFrame):
+        rows = zip(*[values.to_pylist() for values in rows.toArrow().columns])
+    return Counter(map(tuple, rows))
 
 
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -30,7 +35,7 @@ def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None
     Doubles may differ in their last digits, since the two engines add them in different orders.
     """
     actual, expected = _sorted(result.toArrow()), _sorted(duckdb_over(data_dir).sql(statement).to_arrow_table())
-    assert list(zip(actual.column_names, actual.schema.types)) == list(zip(expected.column_names, expected.schema.types))
+    assert actual.schema == expected.schema, f"{actual.schema} instead of {expected.schema}"
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
     for name, ours, theirs in zip(actual.column_names, actual.columns, expected.columns):
         if pa.types.is_floating(ours.type):
@@ -47,3 +52,16 @@ def _sorted(table: pa.Table) -> pa.Table:
     fields = [pa.field(f.name, instant if pa.types.is_timestamp(f.type) else f.type) for f in table.schema]
     order = sorted(fields, key=lambda field: pa.types.is_floating(field.type))
     return table.cast(pa.schema(fields)).sort_by([(field.name, "ascending") for field in order])
+
+
+def largest_partition_share(df: DataFrame) -> float:
+    """The share of the rows that the busiest task of the last stage produces."""
+    sizes = Counter(df.select(F.spark_partition_id(), "*").toArrow().column(0).to_pylist())
+    return max(sizes.values()) / sum(sizes.values())
+
+
+def physical_plan(df: DataFrame) -> str:
+    """The plan as text: the adaptive one if ``df`` has been collected, else the initial one."""
+    with redirect_stdout(io.StringIO()) as printed:
+        df.explain()
+    return printed.getvalue().partition("== Initial Plan ==")[0]
