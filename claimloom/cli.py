@@ -18,6 +18,7 @@ from claimloom.jobs.seed import run_seed
 from claimloom.jobs.summarize import DATABASE_SCHEMA, DATABASE_TABLE, publish_summary, run_summary, run_weighted_summary
 from claimloom.operators import keys
 from claimloom.operators import profile as profiling
+from claimloom.plans.changes import directory_history
 from claimloom.plans.cleaning import clean_providers, clean_quality, standard_names
 from claimloom.plans.dashboard import panels, within
 from claimloom.queries.catalog import named_queries
@@ -145,6 +146,20 @@ def update_billing(spark, utilization, log, table) -> DataFrame:
     return updates.apply_log(updates.billing_table(spark, table), _source(spark, utilization), read_parquet(spark, log))
 
 
+@command
+def update_summary(spark, providers, billing_table, log, table) -> DataFrame:
+    """Refresh the stored summary after update-billing has applied LOG, and report the changed totals."""
+    directory, billing = _source(spark, providers), updates.billing_table(spark, billing_table)
+    summary = updates.start_summary(table, directory, billing.read(through=0))
+    return updates.refresh_summary(summary, directory, billing.read(), read_parquet(spark, log))
+
+
+@command
+def history(spark, providers, log) -> DataFrame:
+    """Report every version of every directory location, with the period in which it held."""
+    return directory_history(clean_providers(_source(spark, providers)), read_parquet(spark, log))
+
+
 @command
 def stream_events(spark, inbox, folder, *, interval=None) -> None:
     """Land arriving events exactly once in dated folders."""

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from claimloom.functions.names import columns
 from claimloom.functions.numbers import total
 from claimloom.operators.columns import literal_rows, union_by_name
+from claimloom.scratch import materialize
 
 JOIN_STATUSES = ("both", "left_only", "right_only", "null_key")
-MOST_BROADCAST_ROWS = 200_000
+MOST_BROADCAST_ROWS = 500_000
 
 
 def skew_join(
@@ -51,6 +52,12 @@ def broadcast_if_few(df: DataFrame, n_rows: int) -> DataFrame:
     return F.broadcast(df) if n_rows <= MOST_BROADCAST_ROWS else df
 
 
+def key_set(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The distinct keys, computed now. If they are few, a large table can be narrowed to them without a shuffle."""
+    distinct = materialize(df.select(*columns(keys)).distinct())
+    return broadcast_if_few(distinct, distinct.count())
+
+
 def lookup(facts: DataFrame, values: DataFrame, keys: Sequence[str], nulls_match: bool = False) -> DataFrame:
     """Add the columns of ``values``, which has one row per key, to every row of ``facts``."""
     return skew_join(facts, values, keys, "left", nulls_match)

@@ -35,14 +35,16 @@ def fan_out_join(
     return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
-def salted_lookup(facts: DataFrame, values: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
+def salted_lookup(
+    facts: DataFrame, values: DataFrame, keys: Sequence[str], spread_by: Sequence[str], nulls_match: bool = False
+) -> DataFrame:
     """Add the columns of ``values``, which has one row per key, to every row of the stored table ``facts``.
 
     Rows that are equal in ``spread_by`` stay as spread out as they were read. The salt is not random, so
     a repeated task picks the same one.
     """
     dealt, copied = _salted(facts, values, keys, F.xxhash64(*columns(spread_by), F.spark_partition_id()))
-    return lookup(dealt, copied, [*keys, "_salt"]).drop("_salt")
+    return lookup(dealt, copied, [*keys, "_salt"], nulls_match).drop("_salt")
 
 
 def _salted(left: DataFrame, right: DataFrame, keys: Sequence[str], lot: Column) -> tuple[DataFrame, DataFrame]:
@@ -55,5 +57,5 @@ def _salted(left: DataFrame, right: DataFrame, keys: Sequence[str], lot: Column)
 
     salts = F.coalesce("_salts", F.lit(1))
     dealt = lookup(left, hot, keys, nulls_match=True).withColumn("_salt", F.pmod(lot, salts))
-    copied = lookup(right, hot, keys).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    copied = lookup(right, hot, keys, nulls_match=True).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.drop("_salts"), copied.drop("_salts")

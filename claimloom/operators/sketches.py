@@ -1,24 +1,25 @@
-"""Estimates from mergeable sketches. Each takes one scan and shuffles only sketches of a fixed size."""
+"""Estimates from mergeable sketches. Each takes one scan and shuffles only sketches of a bounded size."""
 
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from claimloom.functions.names import column, columns
+from claimloom.functions.names import column, columns, reject_clashes
+from claimloom.functions.numbers import total
+from claimloom.operators.columns import literal_rows, union_by_name
 from claimloom.operators.profile import count_missing
 
 # 2**14 HyperLogLog registers: at most 16 KiB and a standard error of 0.8%.
 SKETCH_PRECISION = 14
+MERGE_LANES = 256
 
 
-def distinct_sketch(value: Column) -> Column:
-    """Aggregate: a HyperLogLog sketch of the non-null values.
-
-    Hashing first admits every type and keeps empty text, which the sketch would otherwise ignore.
-    """
-    return F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), SKETCH_PRECISION)
+def distinct_sketches(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Per group, a HyperLogLog ``sketch`` of its non-null values, for ``hll_union_agg`` and ``hll_sketch_estimate``."""
+    partial = _in_lanes(df, keys).agg(_distinct_sketch(value).alias("sketch"))
+    return partial.groupBy(*columns(keys)).agg(F.hll_union_agg("sketch").alias("sketch"))
 
 
 def approx_profile(df: DataFrame) -> DataFrame:
@@ -28,15 +29,24 @@ def approx_profile(df: DataFrame) -> DataFrame:
             F.lit(field.name).alias("column_name"),
             F.count(column(field.name)).alias("n_values"),
             count_missing(field).alias("n_missing"),
-            F.hll_sketch_estimate(distinct_sketch(column(field.name))).alias("approx_distinct"),
+            _distinct_sketch(field.name).alias("sketch"),
         )
         for field in df.schema
     ]
-    return df.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
+    partial = _in_lanes(df).agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
+    return (
+        union_by_name(partial, literal_rows(df.sparkSession, ["column_name"], zip(df.columns)))
+        .groupBy("column_name")
+        .agg(
+            total("n_values").alias("n_values"),
+            total("n_missing").alias("n_missing"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_distinct"),
+        )
+    )
 
 
 def approx_quantiles(
-    df: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, float], accuracy: int = 10_000
+    df: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, float], accuracy: int = 4_000
 ) -> DataFrame:
     """Per group, exact ``n_rows`` and ``max_value``, and each named quantile to ``1 / accuracy`` in rank."""
     estimated = df.groupBy(*columns(keys)).agg(
@@ -56,14 +66,30 @@ def frequent_values(df: DataFrame, names: Sequence[str], share: float = 0.01) ->
     the cut is made halfway between the two bounds.
     """
     most_reported, tracked = F.lit(math.ceil(2 / share) + 1), F.lit(math.ceil(50 / share))
-    sketches = [
-        F.call_function("approx_top_k", value.cast("string"), most_reported, tracked) for value in columns(names)
-    ]
-    sketched = df.agg(
-        F.count("*").alias("total_rows"), F.map_from_arrays(F.lit(list(names)), F.array(*sketches)).alias("tops")
+    sketches = [F.call_function("approx_top_k_accumulate", value.cast("string"), tracked) for value in columns(names)]
+    per_lane = _in_lanes(df).agg(
+        F.count("*").alias("n_rows"), F.map_from_arrays(F.lit(list(names)), F.array(*sketches)).alias("sketches")
     )
-    per_column = sketched.select(F.explode("tops").alias("column_name", "top"), "total_rows")
-    values = per_column.select("column_name", F.inline("top").alias("key_value", "approx_rows"), "total_rows")
-    return values.where(
-        F.col("key_value").isNotNull() & (F.col("approx_rows") >= 0.75 * share * F.col("total_rows"))
+    merged = (
+        per_lane.select("n_rows", F.explode("sketches").alias("column_name", "sketch"))
+        .groupBy("column_name")
+        .agg(
+            F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
+            F.sum("n_rows").alias("total_rows"),
+        )
     )
+    top = F.call_function("approx_top_k_estimate", F.col("sketch"), most_reported)
+    values = merged.select("column_name", F.inline(top).alias("key_value", "approx_rows"), "total_rows")
+    return values.where(F.col("key_value").isNotNull() & (F.col("approx_rows") >= 0.75 * share * F.col("total_rows")))
+
+
+def _in_lanes(df: DataFrame, keys: Sequence[str] = ()) -> GroupedData:
+    """Group for the first of two merges. A large scan has too many tasks for one to merge all their sketches."""
+    reject_clashes(df.columns, ["_lane"])
+    return df.withColumn("_lane", F.spark_partition_id() % MERGE_LANES).groupBy(*columns(keys), "_lane")
+
+
+def _distinct_sketch(name: str) -> Column:
+    """Hashing first admits every type and keeps empty text, which the sketch would otherwise ignore."""
+    value = column(name)
+    return F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), SKETCH_PRECISION)

@@ -9,6 +9,7 @@ from claimloom.operators.columns import stack_labelled, union_by_name
 from claimloom.operators.joins import join_audit, lookup
 from claimloom.operators.keys import check_dependencies, check_key, duplicate_keys
 from claimloom.operators.profile import cast_losses
+from claimloom.operators.salting import salted_lookup
 from claimloom.plans.cleaning import clean_providers, numeric_scores
 from claimloom.schemas import (
     ADDRESS,
@@ -17,6 +18,7 @@ from claimloom.schemas import (
     INTEGER_ATTRIBUTES,
     INTEGER_IDS,
     LOCATION_KEY,
+    SERVICE_COUNTS,
     SUMMARY_IDS,
 )
 
@@ -77,7 +79,7 @@ def billing_faults(billing_lines: DataFrame) -> DataFrame:
         "repeated_key": F.col("_repeats").isNull(),
     }
     broken = [F.when(~holds.eqNullSafe(True), fault) for fault, holds in rules.items()]
-    marked = lookup(billing_lines, repeats, BILLING_LINE_KEY, nulls_match=True)
+    marked = salted_lookup(billing_lines, repeats, BILLING_LINE_KEY, spread_by=SERVICE_COUNTS, nulls_match=True)
     return marked.withColumn("reasons", F.concat_ws(",", *broken)).drop("_repeats")
 
 

@@ -12,7 +12,7 @@ from claimloom.functions.addresses import standard_address
 from claimloom.functions.codes import is_valid_npi, zip5
 from claimloom.functions.numbers import to_integer
 from claimloom.functions.spelling import edited_share, letters_only
-from claimloom.operators.joins import lookup, matching, skew_join
+from claimloom.operators.joins import key_set, lookup, matching, skew_join
 from claimloom.operators.keys import key_counts
 from claimloom.scratch import materialize
 
@@ -94,7 +94,7 @@ def _sole_owners(known: DataFrame, asked: DataFrame) -> DataFrame:
     """
     records = materialize(known.distinct().withColumn("record_id", F.xxhash64("theirs")))
     keyed = records.select(F.col("candidate").cast("bigint"), "record_id", _match_keys("theirs").alias("match_key"))
-    per_key = matching(keyed, asked, ["match_key"]).groupBy("match_key")
+    per_key = matching(keyed, key_set(asked, ["match_key"]), ["match_key"]).groupBy("match_key")
     is_sole = F.min("candidate") == F.max("candidate")
     owners = per_key.agg(F.min("record_id").alias("record_id"), is_sole.alias("is_sole")).where("is_sole")
     return skew_join(owners, records, ["record_id"]).select("match_key", "candidate", "theirs")

@@ -5,17 +5,15 @@ from pyspark.sql import functions as F
 
 from claimloom.functions.codes import zip5
 from claimloom.operators.grain import at_levels
-from claimloom.operators.sketches import distinct_sketch
+from claimloom.operators.sketches import distinct_sketches
 
 AREAS = {"zip": ("state", "zip_code"), "state": ("state",), "nation": ()}
 
 
 def patient_sketches(feed: DataFrame) -> DataFrame:
     """One ``sketch`` of bounded size for the patients of each state and five-character ZIP code."""
-    visits = feed.where(F.col("beneficiary_id").isNotNull())
-    return visits.groupBy("state", zip5().alias("zip_code")).agg(
-        distinct_sketch(F.col("beneficiary_id")).alias("sketch")
-    )
+    visits = feed.where(F.col("beneficiary_id").isNotNull()).withColumn("zip_code", zip5())
+    return distinct_sketches(visits, AREAS["zip"], "beneficiary_id")
 
 
 def patients_by_area(sketches: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.jobs.serving import refresh_dashboard
-from claimloom.operators.joins import matching
+from claimloom.operators.joins import key_set, matching
 from claimloom.plans import dashboard
 from claimloom.plans.cleaning import clean_providers, clean_utilization
 from claimloom.plans.summary import summary_slice
@@ -118,5 +118,5 @@ def _panel(
 def _page(inputs: Inputs, **place: str) -> DataFrame:
     """Narrow both sources to the place before cleaning them, so that the work follows the size of the page."""
     directory = dashboard.within(inputs.directory, **place)
-    utilization = clean_utilization(matching(inputs.billing_lines, directory, ["npi"]))
+    utilization = clean_utilization(matching(inputs.billing_lines, key_set(directory, ["npi"]), ["npi"]))
     return dashboard.panels(materialize(summary_slice(clean_providers(directory), utilization, dashboard.PANEL_INPUTS)))

@@ -40,7 +40,7 @@ class KeyedTable:
     def create(self, rows: DataFrame) -> "KeyedTable":
         """Store the starting rows, which also fix the schema. An existing table is left as it is."""
         if self._latest("snapshot") is None:
-            write_parquet(_marked(rows, 0, F.lit(False)), self._folder("snapshot", 0))
+            self._write(_marked(rows, F.lit(False)), "snapshot", 0)
         return self
 
     def last_batch(self) -> int:
@@ -53,17 +53,12 @@ class KeyedTable:
         Writing the same ``batch`` number again replaces that batch, so a stream can safely repeat one.
         A table that was not created starts empty, with the columns of ``rows``.
         """
-        self.create(rows.limit(0))
-        batch = self.last_batch() + 1 if batch is None else batch
-        write_parquet(_marked(rows, batch, F.lit(False) if removes is None else removes), self._folder("batch", batch))
-        if batch % self.compact_every == 0:
-            self.compact()
+        self.create(rows.limit(0))._commit(_marked(rows, F.lit(False) if removes is None else removes), batch)
 
     def replace(self, old_keys: DataFrame, rows: DataFrame, batch: int | None = None) -> None:
         """Remove the keys in ``old_keys`` and upsert ``rows``, in one batch."""
-        self.create(rows.limit(0))
-        removals = old_keys.select(*columns(self.keys), F.lit(True).alias("is_removal"))
-        self.upsert(union_by_name(rows, removals), F.col("is_removal").isNotNull(), batch)
+        removals = _marked(old_keys.select(*columns(self.keys)), F.lit(True))
+        self.create(rows.limit(0))._commit(union_by_name(_marked(rows, F.lit(False)), removals), batch)
 
     def read(self, through: int | None = None, with_removed: bool = False) -> DataFrame:
         """The rows now, or as they were after batch ``through``. Later writes do not change the result."""
@@ -76,6 +71,15 @@ class KeyedTable:
         if last > self._snapshot():
             write_parquet(self._current(last).hint("rebalance"), self._folder("snapshot", last))
 
+    def _commit(self, marked: DataFrame, batch: int | None) -> None:
+        number = self.last_batch() + 1 if batch is None else batch
+        self._write(marked, "batch", number)
+        if number % self.compact_every == 0:
+            self.compact()
+
+    def _write(self, marked: DataFrame, kind: str, number: int) -> None:
+        write_parquet(marked.withColumn(_BATCH, F.lit(number).cast("bigint")), self._folder(kind, number))
+
     def _current(self, through: int) -> DataFrame:
         start = self._snapshot(through)
         snapshot = read_parquet(self.spark, self._folder("snapshot", start))
@@ -113,6 +117,6 @@ class KeyedTable:
         return f"{self.path}/{kind}-{number}"
 
 
-def _marked(rows: DataFrame, batch: int, removes: Column) -> DataFrame:
+def _marked(rows: DataFrame, removes: Column) -> DataFrame:
     reject_clashes(rows.columns, [_BATCH, _REMOVED])
-    return rows.withColumns({_BATCH: F.lit(batch).cast("bigint"), _REMOVED: removes})
+    return rows.withColumn(_REMOVED, removes)

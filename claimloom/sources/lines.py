@@ -4,20 +4,22 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimloom.operators.joins import lookup
+from claimloom.scratch import materialize
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of the folder's files as ``file_name``, ``line_no`` (from 1) and ``line_text``.
 
     A large file is still read by many tasks. Each numbers the lines of its own split, and the sizes of
-    the file's earlier splits give the offset.
+    the file's earlier splits give the offset. The lines are checkpointed, so that all steps see the same splits.
     """
-    lines = spark.read.text(folder).select(
+    scanned = spark.read.text(folder).select(
         F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("position"),
         F.col("value").alias("line_text"),
     )
+    lines = materialize(scanned)
     splits = lines.groupBy("file_name", "split").agg(F.max("position").alias("last"), F.count("*").alias("n_lines"))
     last_line_no = F.sum("n_lines").over(Window.partitionBy("file_name").orderBy("split"))
     offsets = splits.select("file_name", "split", (last_line_no - F.col("last")).alias("offset"))
