@@ -117,7 +117,8 @@ def star(spark, summary, folder) -> None:
 @command
 def page(spark, summary, *, state=None, zip_code=None, practice=None) -> DataFrame:
     """Report the dashboard page of a state, ZIP code or practice from a stored summary."""
-    return panels(within(serving.read_summary(spark, summary), state, zip_code, practice))
+    rows = within(serving.read_summary(spark, summary), state, zip_code, practice)
+    return panels(rows).orderBy(["panel", "n", "label"], ascending=[False, False, True])
 
 
 @command
@@ -261,7 +262,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     name, output = arguments.pop("command"), arguments.pop("output", None)
     logging.basicConfig()
     logging.getLogger("claimloom").setLevel(logging.INFO)
-    result = COMMANDS[name](get_session(f"claimloom {name}"), **arguments)
+    try:
+        result = COMMANDS[name](get_session(f"claimloom {name}"), **arguments)
+    except (ValueError, FileNotFoundError) as faulty_input:
+        raise SystemExit(f"claimloom {name}: {faulty_input}") from faulty_input
     if output:
         write_parquet(result, output)
     elif result is not None:

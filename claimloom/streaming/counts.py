@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from claimloom.functions.codes import is_drug, zip5
 from claimloom.functions.times import utc_date
+from claimloom.operators.columns import without_rows
 from claimloom.operators.joins import lookup
 from claimloom.plans.cleaning import clinician_specialties
 from claimloom.plans.feed import is_late
@@ -33,18 +34,17 @@ def count_procedures(
 
     Specialties and scores are those at the start of the stream. Unlisted clinicians still count.
     """
-    table = live_summary_table(feed.sparkSession, path)
     clinicians = materialize(clinician_specialties(directory).join(quality, "npi", "full"))
     events = first_deliveries(feed.select("event_id", *LIVE_SUMMARY_KEY))
     placed = events.withColumn("zip_code", zip5()).fillna({"hcpcs_code": NO_LABEL})
     totals = placed.groupBy(*LIVE_SUMMARY_KEY).agg(F.count("*").alias("number_procedures"))
 
-    def publish(changed: DataFrame, number: int) -> None:
-        described = lookup(changed, clinicians, ["npi"])
-        rows = described.select(*LIVE_SUMMARY_KEY, "primary_specialty", "final_mips_score", "number_procedures")
-        table.upsert(rows, batch=number)
+    def described(groups: DataFrame) -> DataFrame:
+        joined = lookup(groups, clinicians, ["npi"])
+        return joined.select(*LIVE_SUMMARY_KEY, "primary_specialty", "final_mips_score", "number_procedures")
 
-    return start(totals, publish, path, interval)
+    table = live_summary_table(feed.sparkSession, path).create(described(without_rows(totals)))
+    return start(totals, lambda changed, number: table.upsert(described(changed), batch=number), path, interval)
 
 
 def daily_volume_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -54,7 +54,6 @@ def daily_volume_table(spark: SparkSession, path: str) -> KeyedTable:
 
 def count_daily_volume(feed: DataFrame, path: str, interval: str | None = None) -> StreamingQuery:
     """Count procedures, drugs and late events per state and UTC day of service. A late event revises its day."""
-    table = daily_volume_table(feed.sparkSession, path)
     dated = feed.where(F.col("service_at").isNotNull())
     events = first_deliveries(dated.select("event_id", "state", "service_at", "submitted_at", "hcpcs_drug_indicator"))
     days = events.groupBy("state", utc_date(F.col("service_at")).alias("service_date")).agg(
@@ -62,4 +61,5 @@ def count_daily_volume(feed: DataFrame, path: str, interval: str | None = None)
         F.count_if(is_drug()).alias("n_drugs"),
         F.count_if(is_late()).alias("n_late"),
     )
+    table = daily_volume_table(feed.sparkSession, path).create(without_rows(days))
     return start(days, lambda revised, number: table.upsert(revised, batch=number), path, interval)

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from claimloom.functions.missing import is_missing
 from claimloom.functions.numbers import total
 from claimloom.functions.times import utc_date
-from claimloom.operators.columns import union_by_name
+from claimloom.operators.columns import union_by_name, without_rows
 from claimloom.operators.joins import lookup, matching
 from claimloom.operators.keys import duplicate_keys, key_counts
 from claimloom.scratch import materialize
@@ -36,21 +36,23 @@ def monitor_feed(feed: DataFrame, directory: DataFrame, path: str, interval: str
     Counts of rows are added to the stored ones. Whether an event repeats cannot be told from one batch,
     so the stream also counts deliveries per event and passes on the few events that have more than one.
     """
-    spark = feed.sparkSession
-    health, repeats = health_table(spark, path), repeated_events_table(spark, path)
     listed = materialize(directory.select("npi", F.lit(True).alias("is_listed")).distinct())
     gaps = [is_missing(F.col(name), feed.schema[name].dataType).alias(count) for count, name in WATCHED.items()]
     deliveries = feed.select(utc_date(F.col("submitted_at")).alias(DAY), "event_id", "npi", *gaps)
+    repeated = duplicate_keys(deliveries, [DAY, "event_id"])
+
+    repeats = repeated_events_table(feed.sparkSession, path).create(without_rows(repeated))
+    no_figures = _figures(_count_rows(without_rows(deliveries), listed), without_rows(repeated))
+    health = health_table(feed.sparkSession, path).create(no_figures)
 
     def publish(batch: DataFrame, number: int) -> None:
         batch = materialize(batch)
-        repeats.upsert(batch.where(F.col("n_rows").isNotNull()).select(DAY, "event_id", "n_rows"), batch=number)
+        repeats.upsert(batch.where(F.col("n_rows").isNotNull()).select(*repeated.columns), batch=number)
         added = materialize(_count_rows(batch.where(F.col("n_rows").isNull()), listed))
-        earlier = [health.read(through=number - 1).select(DAY, *ROW_COUNTS)] if number > 1 else []
-        stored = matching(union_by_name(repeats.read(through=number), *earlier), added, [DAY])
-        health.upsert(_figures(union_by_name(added, stored)), batch=number)
+        figures = _figures(union_by_name(added, health.read(through=number - 1)), repeats.read(through=number))
+        health.upsert(matching(figures, added, [DAY]), batch=number)
 
-    return start(union_by_name(deliveries, duplicate_keys(deliveries, [DAY, "event_id"])), publish, path, interval)
+    return start(union_by_name(deliveries, repeated), publish, path, interval)
 
 
 def _count_rows(deliveries: DataFrame, listed: DataFrame) -> DataFrame:
@@ -62,9 +64,9 @@ def _count_rows(deliveries: DataFrame, listed: DataFrame) -> DataFrame:
     )
 
 
-def _figures(counts_and_repeats: DataFrame) -> DataFrame:
+def _figures(row_counts: DataFrame, repeated_events: DataFrame) -> DataFrame:
     sums = {count: total(count).alias(count) for count in ROW_COUNTS}
-    return counts_and_repeats.groupBy(DAY).agg(
+    return union_by_name(row_counts, repeated_events).groupBy(DAY).agg(
         sums.pop("total_rows"),
         (total("total_rows") - total(F.col("n_rows") - 1)).alias("distinct_events"),
         total("n_rows").alias("nonunique_rows"),

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from claimloom.functions.codes import is_drug
-from claimloom.operators.joins import matching
+from claimloom.operators.columns import without_rows
+from claimloom.operators.joins import broadcast_if_few, matching
 from claimloom.operators.timeline import merge_spans
 from claimloom.scratch import materialize
 from claimloom.sources.keyed_table import KeyedTable
@@ -29,7 +30,6 @@ def track_visits(feed: DataFrame, path: str, interval: str | None = None, gap: t
     Spark's session windows close for good at a watermark, but here a late event may still extend a visit
     or join two. So each batch is merged with the stored visits that it can reach, and replaces them.
     """
-    table = visit_table(feed.sparkSession, path)
     events = first_deliveries(feed.select("event_id", *PAIR, "service_at", is_drug().alias("is_drug")).dropna())
     moments = events.select(
         *PAIR,
@@ -38,13 +38,14 @@ def track_visits(feed: DataFrame, path: str, interval: str | None = None, gap: t
         F.lit(1).cast("bigint").alias("n_events"),
         F.col("is_drug").cast("bigint").alias("n_drugs"),
     )
+    table = visit_table(feed.sparkSession, path).create(without_rows(moments))
 
     def publish(batch: DataFrame, number: int) -> None:
         batch = materialize(batch)
-        (earliest,) = batch.agg(F.unix_micros(F.min(FIRST))).first()
+        n_events, earliest = batch.agg(F.count("*"), F.unix_micros(F.min(FIRST))).first()
         horizon = F.timestamp_micros(F.lit(earliest).cast("bigint") - gap // timedelta(microseconds=1))
-        stored = table.create(batch.limit(0)).read(through=number - 1)
-        reached = materialize(matching(stored.where(F.col(LAST) >= horizon), batch, PAIR))
+        recent = table.read(through=number - 1).where(F.col(LAST) >= horizon)
+        reached = materialize(matching(recent, broadcast_if_few(batch.select(*PAIR), n_events), PAIR))
         merged = merge_spans(batch.unionByName(reached), PAIR, FIRST, LAST, gap, ["n_events", "n_drugs"])
         table.replace(reached, merged, batch=number)
 

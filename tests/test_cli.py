@@ -48,6 +48,27 @@ def test_checks_and_sql_on_a_csv_file(run, tmp_path, capsys):
     assert "13.2" in capsys.readouterr().out
 
 
+def test_a_faulty_input_ends_with_a_plain_message(run, tmp_path):
+    delivery = small_delivery(tmp_path)
+    with pytest.raises(SystemExit, match="claimloom seed: .*quality_raw.csv lacks required columns"):
+        run("seed", delivery.providers, delivery.quality, tmp_path / "events")
+
+
+@pytest.mark.parametrize(
+    "name, sources",
+    [
+        ("stream-daily", []),
+        ("stream-visits", []),
+        ("stream-health", ["providers_raw"]),
+        ("stream-summary", ["providers_raw", "quality_raw"]),
+    ],
+)
+def test_a_stream_has_an_empty_table_before_anything_arrives(run, odd_dir, tmp_path, name, sources):
+    (tmp_path / "inbox").mkdir()
+    paths = [f"{odd_dir}/{source}.parquet" for source in sources]
+    assert run(name, tmp_path / "inbox", *paths, tmp_path / "table", rows=True) == []
+
+
 def test_loading_extracts_reports_rejected_files(run, tmp_path):
     (tmp_path / "in").mkdir()
     (tmp_path / "in" / "quality_1.csv").write_text("NPI,Score\n1,80\n")
