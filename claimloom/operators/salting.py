@@ -38,9 +38,9 @@ def fan_out_join(
 def salted_lookup(
     facts: DataFrame, values: DataFrame, keys: Sequence[str], spread_by: Sequence[str], nulls_match: bool = False
 ) -> DataFrame:
-    """Add the columns of ``values``, which has one row per key, to every row of the stored table ``facts``.
+    """Add the columns of ``values``, which has one row per key, to every row of ``facts``.
 
-    Rows that are equal in ``spread_by`` stay as spread out as they were read. The salt is not random, so
+    Rows that are equal in ``spread_by`` stay as spread out as they were. The salt is not random, so
     a repeated task picks the same one.
     """
     dealt, copied = _salted(facts, values, keys, F.xxhash64(*columns(spread_by), F.spark_partition_id()))

@@ -9,34 +9,46 @@ from pyspark.sql import functions as F
 from claimloom.functions.names import column, columns, reject_clashes
 from claimloom.functions.times import gap_exceeds, time_slot
 from claimloom.operators.columns import union_by_name
+from claimloom.operators.joins import key_set, matching, unmatched
+from claimloom.operators.keys import key_counts
 from claimloom.operators.ordered import OrderedGroups
+from claimloom.operators.salting import salted_lookup
+from claimloom.scratch import materialize
+
+SHORT_HISTORY = 100
 
 
 def as_of_join(
-    facts: DataFrame, versions: DataFrame, keys: Sequence[str], fact_time: str, version_time: str
+    facts: DataFrame,
+    versions: DataFrame,
+    keys: Sequence[str],
+    fact_time: str,
+    version_time: str,
+    short_history: int = SHORT_HISTORY,
 ) -> DataFrame:
     """Give each fact the other columns of its key's latest version at or before the fact's time.
 
     ``versions`` has one row per key and time. A null time is the beginning: such a version holds until
     the first dated one, and such a fact sees only that version. Null keys match nothing.
 
-    Facts and versions are merged into one timeline, so no fact is ever paired with a version that it
-    does not keep. A row hash orders simultaneous facts, which lets even a burst span several tasks.
+    A history of up to ``short_history`` versions is packed into one row, so its facts need just a lookup.
+    Keys with longer ones, if there are any, are merged with their facts in time order.
     """
     values = [name for name in versions.columns if name not in (*keys, version_time)]
-    reject_clashes(facts.columns, [*values, "_version", "_tie"])
+    reject_clashes(facts.columns, [*values, "_version", "_history", "_tie"])
     for key in keys:
         versions = versions.where(column(key).isNotNull())
-    # Versions have no tie-breaker, and null sorts first: they precede the facts of their own instant.
-    timeline = union_by_name(
-        facts.withColumn("_tie", F.hash(*columns(facts.columns))),
-        versions.select(
-            *columns(keys), column(version_time).alias(fact_time), F.struct(*columns(values)).alias("_version")
-        ),
-    )
-    ordered = OrderedGroups.of(timeline, keys, [fact_time, "_tie"])
-    filled = ordered.with_previous("_version", F.col("_version")).rows()
-    return filled.where(F.col("_tie").isNotNull()).select(*columns(facts.columns), "_version.*")
+    version = F.struct(*columns(values)).alias("_version")
+    versions = materialize(versions.select(*columns(keys), column(version_time).alias(fact_time), version))
+
+    long_keys = key_set(key_counts(versions, keys, "_history").where(F.col("_history") > short_history), keys)
+    if long_keys.isEmpty():
+        found = _as_of_by_lookup(facts, versions, keys, fact_time)
+    else:
+        short = _as_of_by_lookup(*[unmatched(rows, long_keys, keys) for rows in (facts, versions)], keys, fact_time)
+        long = _as_of_by_merge(*[matching(rows, long_keys, keys) for rows in (facts, versions)], keys, fact_time)
+        found = union_by_name(short, long)
+    return found.select(*columns(facts.columns), "_version.*")
 
 
 def validity_periods(
@@ -80,3 +92,18 @@ def merge_spans(
     marked = slots.withColumn("_opens", gap_exceeds(reached, column(start), gap))
     numbered = marked.withColumn("_span", F.count_if("_opens").over(in_order))
     return numbered.groupBy(*columns(keys), "_span").agg(*merged).drop("_span")
+
+
+def _as_of_by_lookup(facts: DataFrame, versions: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
+    entry = F.struct(column(time).alias("since"), "_version")
+    histories = versions.groupBy(*columns(keys)).agg(F.collect_list(entry).alias("_history"))
+    begun = F.filter("_history", lambda held: held["since"].isNull() | (held["since"] <= column(time)))
+    joined = salted_lookup(facts, histories, keys, spread_by=facts.columns)
+    return joined.withColumn("_version", F.array_max(begun)["_version"])
+
+
+def _as_of_by_merge(facts: DataFrame, versions: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
+    """A row hash orders simultaneous facts, so that even a burst spans tasks. Versions have none and come first."""
+    timeline = union_by_name(facts.withColumn("_tie", F.hash(*columns(facts.columns))), versions)
+    filled = OrderedGroups.of(timeline, keys, [time, "_tie"]).with_previous("_version", F.col("_version"))
+    return filled.rows().where(F.col("_tie").isNotNull())

@@ -27,7 +27,8 @@ def test_a_hot_group_is_cut_into_even_runs(spark):
     assert ordered.with_sum_before("before", F.lit(1)).rows().where("before <> id").isEmpty()
 
 
-def test_as_of_join_takes_the_latest_version(spark):
+@pytest.mark.parametrize("short_history", [0, 4, 100])
+def test_as_of_join_takes_the_latest_version(spark, short_history):
     draw = random.Random(1)
     facts = [(draw.choice(KEYS), draw.choice([None, 50, *range(100)])) for _ in range(400)] + [("hot", 70)] * 200
     slots = {(draw.choice(KEYS), draw.randrange(100)) for _ in range(12)} | {("hot", None), ("hot", 70), (None, 0)}
@@ -38,7 +39,7 @@ def test_as_of_join_takes_the_latest_version(spark):
         return max(held, key=lambda version: -1 if version[1] is None else version[1], default=[None] * 3)[2]
 
     history = table(spark, "key, since int, value int", versions)
-    joined = as_of_join(table(spark, "key, time int", facts), history, ["key"], "time", "since")
+    joined = as_of_join(table(spark, "key, time int", facts), history, ["key"], "time", "since", short_history)
     assert bag(joined) == bag((key, time, value_at(key, time)) for key, time in facts)
 
 
