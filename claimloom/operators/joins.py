@@ -45,11 +45,11 @@ def skew_join(
 
 
 def broadcast_if_few(df: DataFrame, n_rows: int) -> DataFrame:
-    """Mark a narrow table of at most ``n_rows`` rows for broadcast if that is few; else it is shuffled.
+    """Mark a narrow table of at most ``n_rows`` rows for broadcast if that is few, and else for a shuffle.
 
-    Spark does not know the size of a checkpoint, and would shuffle the other side before finding out.
+    Spark only guesses the size of a checkpoint, and the guess can be far off in either direction.
     """
-    return F.broadcast(df) if n_rows <= MOST_BROADCAST_ROWS else df
+    return F.broadcast(df) if n_rows <= MOST_BROADCAST_ROWS else df.hint("merge")
 
 
 def key_set(df: DataFrame, keys: Sequence[str]) -> DataFrame:

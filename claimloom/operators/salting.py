@@ -1,6 +1,6 @@
 """Joins that deal the rows of hot keys out over many tasks.
 
-Adaptive execution judges a key by its bytes. It misses one whose rows are small but costly, because each
+Adaptive execution measures a key by its bytes. It misses one whose rows are small but costly, because each
 has thousands of partners or much work follows the join. These joins read the left keys a second time to
 count them. A hot key gets one salt per ``ROWS_PER_SALT`` rows and its right rows are copied to each salt,
 so the copies stay a small part of the result.
@@ -27,12 +27,13 @@ def fan_out_join(
     """An ``inner`` or ``left`` many-to-many join. ``spread_by`` names columns that tell a key's left rows apart.
 
     The number of tasks is fixed, since adaptive execution would size it for the input and not the output.
+    Neither side is broadcast: Spark would go by the size of its compressed files, before any row was copied.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"unsupported join type: {how}")
     dealt, copied = _salted(left, right, keys, F.xxhash64(*columns(spread_by)))
     spread = dealt.repartition(shuffle_partitions(left.sparkSession), *columns(keys), "_salt")
-    return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
+    return spread.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def salted_lookup(
