@@ -18,12 +18,10 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return file_system.exists(marker)
 
 
-def child_names(spark: SparkSession, path: str) -> list[str]:
-    """Names of the entries directly inside ``path``; none if it does not exist."""
-    file_system, folder = _locate(spark, path)
-    if not file_system.exists(folder):
-        return []
-    return [entry.getPath().getName() for entry in file_system.listStatus(folder)]
+def child_names(spark: SparkSession, path: str, pattern: str) -> list[str]:
+    """Names of the entries directly inside ``path`` that match a glob pattern; none if it does not exist."""
+    file_system, children = _locate(spark, f"{path}/{pattern}")
+    return [entry.getPath().getName() for entry in file_system.globStatus(children)]
 
 
 def fingerprint(spark: SparkSession, *paths: str) -> str:

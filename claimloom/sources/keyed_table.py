@@ -6,7 +6,6 @@ count once Spark has marked them complete, so a write that fails halfway changes
 one writer at a time.
 """
 
-import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -39,19 +38,22 @@ class KeyedTable:
 
     def create(self, rows: DataFrame) -> "KeyedTable":
         """Store the starting rows, which also fix the schema. An existing table is left as it is."""
-        if self._latest("snapshot") is None:
+        if self._newest_snapshot() is None:
             self._write(_marked(rows, F.lit(False)), "snapshot", 0)
         return self
 
     def last_batch(self) -> int:
         """The number of the newest batch; the starting rows are batch 0."""
-        return max(self._snapshot(), self._latest("batch") or 0)
+        number = self._snapshot()
+        while is_complete(self.spark, self._folder("batch", number + 1)):
+            number += 1
+        return number
 
     def upsert(self, rows: DataFrame, removes: Column | None = None, batch: int | None = None) -> None:
         """Replace the stored rows of every key in ``rows``. A row that meets ``removes`` adds nothing.
 
-        Writing the same ``batch`` number again replaces that batch, so a stream can safely repeat one.
-        A table that was not created starts empty, with the columns of ``rows``.
+        ``batch`` is the next number by default. Giving the last one again replaces that batch, so a
+        stream can safely repeat it. A table that was not created starts empty, with the columns of ``rows``.
         """
         self.create(rows.limit(0))._commit(_marked(rows, F.lit(False) if removes is None else removes), batch)
 
@@ -72,7 +74,10 @@ class KeyedTable:
             write_parquet(self._current(last).hint("rebalance"), self._folder("snapshot", last))
 
     def _commit(self, marked: DataFrame, batch: int | None) -> None:
-        number = self.last_batch() + 1 if batch is None else batch
+        last = self.last_batch()
+        number = last + 1 if batch is None else batch
+        if not max(last, 1) <= number <= last + 1:
+            raise ValueError(f"batch {number} cannot follow batch {last} of {self.path}")
         self._write(marked, "batch", number)
         if number % self.compact_every == 0:
             self.compact()
@@ -83,8 +88,7 @@ class KeyedTable:
     def _current(self, through: int) -> DataFrame:
         start = self._snapshot(through)
         snapshot = read_parquet(self.spark, self._folder("snapshot", start))
-        folders = [self._folder("batch", number) for number in self._numbers("batch") if start < number <= through]
-        folders = [folder for folder in folders if is_complete(self.spark, folder)]
+        folders = [self._folder("batch", number) for number in range(start + 1, through + 1)]
         if not folders:
             return snapshot
 
@@ -98,21 +102,18 @@ class KeyedTable:
         return rows.where(F.col("_winner").isNull() | (F.col("_winner") == precedence)).drop("_winner")
 
     def _snapshot(self, through: int | None = None) -> int:
-        number = self._latest("snapshot", through)
+        number = self._newest_snapshot(through)
         if number is None:
             raise FileNotFoundError(f"there is no table at {self.path}")
         return number
 
-    def _latest(self, kind: str, through: int | None = None) -> int | None:
-        for number in reversed(self._numbers(kind)):
-            if (through is None or number <= through) and is_complete(self.spark, self._folder(kind, number)):
+    def _newest_snapshot(self, through: int | None = None) -> int | None:
+        numbers = [int(name.partition("-")[2]) for name in child_names(self.spark, self.path, "snapshot-[0-9]*")]
+        for number in sorted(numbers, reverse=True):
+            if (through is None or number <= through) and is_complete(self.spark, self._folder("snapshot", number)):
                 return number
         return None
 
-    def _numbers(self, kind: str) -> list[int]:
-        matches = (re.fullmatch(rf"{kind}-([0-9]+)", name) for name in child_names(self.spark, self.path))
-        return sorted(int(match[1]) for match in matches if match)
-
     def _folder(self, kind: str, number: int) -> str:
         return f"{self.path}/{kind}-{number}"
 

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from claimloom.session import session_settings
 
 # Event ids are remembered for good, which needs a state store on disk rather than on the heap.
-STATE_SETTINGS = {
+STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -55,5 +55,6 @@ def start(
 
     writer = stream.writeStream.outputMode("update").foreachBatch(on_batch)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    with session_settings(stream.sparkSession, STATE_SETTINGS):
+    spark = stream.sparkSession
+    with session_settings(spark, {name: spark.conf.get(name, default) for name, default in STATE_DEFAULTS.items()}):
         return writer.start(checkpointLocation=f"{path}/_progress")

@@ -47,6 +47,15 @@ def test_failed_and_repeated_batches_do_no_harm(spark, tmp_path, rows):
     assert (stored.last_batch(), bag(stored.read())) == (1, bag([("a", 1)]))
 
 
+@pytest.mark.parametrize("batch", [0, 1, 4])
+def test_a_writer_that_lost_its_place_is_refused(spark, tmp_path, rows, batch):
+    stored = KeyedTable(spark, str(tmp_path), ["key"])
+    stored.upsert(rows(("a", 1)))
+    stored.upsert(rows(("a", 2)))
+    with pytest.raises(ValueError, match="cannot follow batch 2"):
+        stored.upsert(rows(("a", 3)), batch=batch)
+
+
 def test_an_absent_table_cannot_be_read(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="no table"):
         KeyedTable(spark, str(tmp_path / "absent"), ["key"]).read()

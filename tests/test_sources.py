@@ -37,6 +37,14 @@ def test_csv_with_a_faulty_header_is_refused(spark, tmp_path, content, complaint
         read_csv(spark, str(tmp_path / "a.csv"), required=["npi"])
 
 
+@pytest.mark.parametrize("multiline", [False, True])
+@pytest.mark.parametrize("header", ["\ufeffNPI,Remark,Score", '\ufeff"NPI"," A, b ",Score', "NPI,,Score"])
+def test_csv_as_spreadsheets_export_it(spark, tmp_path, header, multiline):
+    (tmp_path / "a.csv").write_bytes(f"{header}\r\n1,x,80\r\n,,\r\n".encode())
+    rows = read_csv(spark, str(tmp_path), required=["npi", "score"], multiline=multiline)
+    assert bag(rows) == bag([("1", "x", "80"), (None, None, None)])
+
+
 def test_csv_files_with_different_column_orders_are_not_mixed_up(spark, tmp_path):
     (tmp_path / "a.csv").write_text("x,y\n1,2\n")
     (tmp_path / "b.csv").write_text("y,x\n2,1\n")

@@ -2,6 +2,7 @@
 
 import math
 from datetime import date
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -90,6 +91,12 @@ def test_late_events_revise_their_day(spark, replay):
     assert bag(days.read()) == bag([("XA", JAN_1, 3, 1, 1), ("XA", JAN_2, 1, 0, 0)])
 
 
+def test_event_ids_are_kept_on_disk_without_changing_the_session(spark, replay):
+    offsets = Path(replay(counts, counts.count_daily_volume, deliveries=[FIRST]), "_progress", "offsets", "0")
+    assert "RocksDBStateStoreProvider" in offsets.read_text()
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+
+
 def test_health_counts_repeats_across_batches(spark, replay):
     directory = table(spark, "npi", [("1",), ("1",), (None,)])
     path = replay(health, lambda feed, path: health.monitor_feed(feed, directory, path))
