@@ -1,6 +1,8 @@
 """Exact column statistics for any flat table."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,61 +42,37 @@ def missing_ranked(df: DataFrame) -> DataFrame:
     return top_k(lines, [F.desc("n_missing"), F.asc("column_name")], len(df.columns))
 
 
-def distinct_counts(df: DataFrame) -> DataFrame:
-    """One row with each column's exact number of distinct non-null values.
+def column_statistics(df: DataFrame, stats: Sequence[str] = STATISTICS) -> DataFrame:
+    """One row per column with its ``column_name`` and the chosen statistics, from a single scan.
 
-    Several ``count_distinct`` in one aggregation copy the whole row once per column. Here each cell
-    becomes a narrow row with one slot per data type, so the work grows linearly with the table's width.
+    ``count`` and ``count_distinct`` skip nulls. ``min`` and ``max`` compare in the column's own type and
+    are written as text, timestamps in UTC. Only ``count_distinct`` needs a shuffle.
     """
-    types = list(dict.fromkeys(field.dataType for field in df.schema))
-
-    def cell(position: int, field: StructField) -> Column:
-        value = column(field.name)
-        slots = [
-            (value if dtype == field.dataType else F.lit(None).cast(dtype)).alias(f"slot_{slot}")
-            for slot, dtype in enumerate(types)
+    if not stats or not set(stats) <= set(STATISTICS):
+        raise ValueError(f"choose statistics from {STATISTICS}, not {list(stats)}")
+    if "count_distinct" not in stats:
+        lines = [
+            F.struct(F.lit(field.name).alias("column_name"), *_statistics(stats, [field], F.lit(1)))
+            for field in df.schema
         ]
-        return F.when(value.isNotNull(), F.struct(F.lit(position).alias("position"), *slots))
+        return df.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
 
-    cells = df.select(F.inline(F.array(*[cell(*entry) for entry in enumerate(df.schema)])))
-    values = cells.where(F.col("position").isNotNull()).distinct()
-    return values.agg(
-        *[F.count_if(F.col("position") == position).alias(name) for position, name in enumerate(df.columns)]
-    )
+    cells = _cells(df)
+    all_columns = literal_rows(df.sparkSession, ["position"], zip(range(len(df.columns))))
+    values = union_by_name(key_counts(cells, cells.columns), all_columns)
+    per_column = values.groupBy("position").agg(*_statistics(stats, cells.schema[1:], F.col("n_rows")))
+    return per_column.select(F.lit(df.columns)[F.col("position")].alias("column_name"), "*").drop("position")
 
 
 def profile(df: DataFrame, names: Sequence[str] | None = None, stats: Sequence[str] = STATISTICS) -> DataFrame:
-    """One row per statistic, labelled in ``summary``, with one text column per profiled column.
-
-    ``count`` and ``count_distinct`` skip nulls. ``min`` and ``max`` compare in the column's own type,
-    and timestamps are written in UTC. Only the chosen ``stats`` are computed; without
-    ``count_distinct`` the table is scanned once and no rows are shuffled.
-    """
-    if not stats or not set(stats) <= set(STATISTICS):
-        raise ValueError(f"choose statistics from {STATISTICS}, not {list(stats)}")
-    chosen = df.select(*columns(names or df.columns))
-    reject_clashes(chosen.columns, ["summary"])
-
-    parts = []
-    lines = [
-        F.struct(F.lit(stat).alias("summary"), *[_statistic(stat, field) for field in chosen.schema])
-        for stat in dict.fromkeys(stats)
-        if stat != "count_distinct"
-    ]
-    if lines:
-        parts.append(chosen.agg(F.array(*lines).alias("lines")).select(F.inline("lines")))
-    if "count_distinct" in stats:
-        as_text = [column(name).cast("string").alias(name) for name in chosen.columns]
-        parts.append(distinct_counts(chosen).select(F.lit("count_distinct").alias("summary"), *as_text))
-    return union_by_name(*parts)
-
-
-def _statistic(stat: str, field: StructField) -> Column:
-    if stat == "missing_cnt":
-        return count_missing(field).cast("string").alias(field.name)
-    result = {"count": F.count, "min": F.min, "max": F.max}[stat](column(field.name))
-    is_instant = stat != "count" and isinstance(field.dataType, TimestampType)
-    return (utc_text(result) if is_instant else result.cast("string")).alias(field.name)
+    """:func:`column_statistics` as text, with a row per statistic, labelled in ``summary``, and a column per name."""
+    names = list(names or df.columns)
+    reject_clashes(names, ["summary"])
+    per_column = column_statistics(df.select(*columns(names)), stats)
+    texts = [F.col(stat).cast("string") for stat in per_column.columns[1:]]
+    results = per_column.unpivot("column_name", texts, "summary", "result")
+    picks = [F.max(F.when(F.col("column_name") == name, F.col("result"))).alias(name) for name in names]
+    return results.groupBy("summary").agg(*picks)
 
 
 def cast_losses(df: DataFrame, targets: Mapping[str, str]) -> DataFrame:
@@ -122,3 +100,37 @@ def cast_losses(df: DataFrame, targets: Mapping[str, str]) -> DataFrame:
             F.count_distinct(number).alias("distinct_after"),
         )
     )
+
+
+def _cells(df: DataFrame) -> DataFrame:
+    """Each cell as a narrow row: its column's ``position``, then one slot for each data type of the table.
+
+    Several ``count_distinct`` in one aggregation would copy the whole row once per column. This way the
+    work grows linearly with the table's width.
+    """
+    types = list(dict.fromkeys(field.dataType for field in df.schema))
+
+    def cell(position: int, field: StructField) -> Column:
+        values = [column(field.name) if dtype == field.dataType else F.lit(None).cast(dtype) for dtype in types]
+        slots = [value.alias(f"slot_{slot}") for slot, value in enumerate(values)]
+        return F.struct(F.lit(position).alias("position"), *slots)
+
+    return df.select(F.inline(F.array(*[cell(*entry) for entry in enumerate(df.schema)])))
+
+
+def _statistics(stats: Sequence[str], slots: Sequence[StructField], weight: Column) -> list[Column]:
+    """Aggregates over rows that each hold one value, in whichever of ``slots``, and stand for ``weight`` cells."""
+    present = reduce(or_, [column(slot.name).isNotNull() for slot in slots])
+    missing = reduce(and_, [is_missing(column(slot.name), slot.dataType) for slot in slots])
+    aggregates = {
+        "count": total(weight, where=present),
+        "min": F.coalesce(*[_as_text(F.min(column(slot.name)), slot) for slot in slots]),
+        "max": F.coalesce(*[_as_text(F.max(column(slot.name)), slot) for slot in slots]),
+        "count_distinct": F.count_if(present),
+        "missing_cnt": total(weight, where=missing),
+    }
+    return [aggregates[stat].alias(stat) for stat in dict.fromkeys(stats)]
+
+
+def _as_text(value: Column, field: StructField) -> Column:
+    return utc_text(value) if isinstance(field.dataType, TimestampType) else value.cast("string")

@@ -21,7 +21,8 @@ def dataset_of(file_name: Column | str = "file_name") -> Column:
 
 def header_fields(lines: DataFrame) -> DataFrame:
     """Each header field with its normalized ``column_name``, and whether another field gets the same."""
-    fields = _headers(lines).select("*", F.posexplode("names").alias("position", "column_name"))
+    # For a plain explode Spark adds a filter on the names, and then parses every line to apply it.
+    fields = _headers(lines).select("*", F.posexplode_outer("names").alias("position", "column_name"))
     return fields.select(
         "file_name",
         (F.col("position") + 1).alias("field_no"),
@@ -73,11 +74,10 @@ def parse_dataset(lines: DataFrame, dataset: str) -> DataFrame:
 
     text = F.col("line_text")
     records = _data_lines(lines, layouts).where((text != F.col("header")) & ~is_blank(text) & is_well_quoted(text))
-    values = [
-        F.nullif(unquote(F.try_element_at("fields", F.col("positions")[slot])), F.lit("")).alias(name)
-        for slot, name in enumerate(wanted)
-    ]
-    return records.withColumn("fields", split_fields(text)).select("file_name", *values)
+    values = F.transform("positions", lambda position: unquote(F.try_element_at("fields", position)))
+    bound = records.withColumn("fields", split_fields(text)).withColumn("values", values)
+    named = [F.nullif(F.col("values")[slot], F.lit("")).alias(name) for slot, name in enumerate(wanted)]
+    return bound.select("file_name", *named)
 
 
 def _data_lines(lines: DataFrame, per_file: DataFrame) -> DataFrame:

@@ -5,6 +5,8 @@ value proposes a clinician only if it belongs to that clinician alone, since a v
 identifies none of them. A record thus meets one known record per key, however common its name is.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -69,7 +71,7 @@ def link_unidentified(directory: DataFrame, min_score: float = 16.0, min_lead: f
     """
     identified = is_valid_npi(F.col("npi"))
     unknown = key_counts(directory.where(~identified), RECORD_COLUMNS)
-    asking = materialize(unknown.withColumn("ours", _comparable())).withColumn("match_key", _match_keys("ours"))
+    asking = _with_match_keys(materialize(unknown.withColumn("ours", _comparable())), "ours")
     known = directory.where(identified).select(F.col("npi").alias("candidate"), _comparable().alias("theirs"))
     proposals = lookup(asking, _sole_owners(known, asking), ["match_key"])
     scored = proposals.groupBy(*unknown.columns, "candidate").agg(F.max(_evidence()).alias("match_score"))
@@ -93,7 +95,7 @@ def _sole_owners(known: DataFrame, asked: DataFrame) -> DataFrame:
     Only numbers are repeated per key; the record itself is fetched afterwards.
     """
     records = materialize(known.distinct().withColumn("record_id", F.xxhash64("theirs")))
-    keyed = records.select(F.col("candidate").cast("bigint"), "record_id", _match_keys("theirs").alias("match_key"))
+    keyed = _with_match_keys(records, "theirs").select(F.col("candidate").cast("bigint"), "record_id", "match_key")
     per_key = matching(keyed, key_set(asked, ["match_key"]), ["match_key"]).groupBy("match_key")
     is_sole = F.min("candidate") == F.max("candidate")
     owners = per_key.agg(F.min("record_id").alias("record_id"), is_sole.alias("is_sole")).where("is_sole")
@@ -123,13 +125,12 @@ def _comparable() -> Column:
     return F.struct(*[value.alias(name) for name, value in fields.items()])
 
 
-def _match_keys(record: str) -> Column:
-    """One row per entry of ``MATCH_KEYS`` with a hash of its fields, or null if one of them is missing."""
-    keys = []
-    for number, names in enumerate(MATCH_KEYS):
-        parts = [F.col(record)[name] for name in names]
-        keys.append(F.when(F.concat(*parts).isNotNull(), F.xxhash64(F.lit(number), *parts)))
-    return F.explode(F.array(*keys))
+def _with_match_keys(records: DataFrame, fields: str) -> DataFrame:
+    """Repeat each record for every entry of ``MATCH_KEYS``, with a hash of those fields; null if one is missing."""
+    values = {name: F.col(fields)[name] for name in records.schema[fields].dataType.names}
+    hashes = {f"_{name}": F.when(value.isNotNull(), F.xxhash64(F.lit(name), value)) for name, value in values.items()}
+    keys = [reduce(Column.bitwiseXOR, [F.col(f"_{name}") for name in names]) for names in MATCH_KEYS]
+    return records.withColumns(hashes).withColumn("match_key", F.explode(F.array(*keys))).drop(*hashes)
 
 
 def _evidence() -> Column:

@@ -51,8 +51,14 @@ def test_expanded_rows_are_not_shuffled(plan_of):
     assert "Exchange" not in plan_of("expand_services_serial").partition("Generate")[0]
 
 
-def test_headers_are_found_by_the_scan(plan_of):
-    assert re.search(r"PushedFilters: .*EqualTo\(line_no,1\)", plan_of("normalize_extract_headers"))
+def test_headers_are_found_before_any_line_is_split(plan_of):
+    plan = plan_of("normalize_extract_headers")
+    assert re.search(r"PushedFilters: .*EqualTo\(line_no,1\)", plan)
+    assert not re.search("Filter .*regexp_extract_all", plan)
+
+
+def test_a_profile_scans_its_table_once(plan_of):
+    assert plan_of("profile_providers").count("FileScan") == 1
 
 
 def test_scores_that_nobody_reads_are_not_joined(spark, odd_dir):
