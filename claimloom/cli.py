@@ -149,10 +149,9 @@ def update_billing(spark, utilization, log, table) -> DataFrame:
 
 @command
 def update_summary(spark, providers, billing_table, log, table) -> DataFrame:
-    """Refresh the stored summary after update-billing has applied LOG, and report the changed totals."""
-    directory, billing = _source(spark, providers), updates.billing_table(spark, billing_table)
-    summary = updates.start_summary(table, directory, billing.read(through=0))
-    return updates.refresh_summary(summary, directory, billing.read(), read_parquet(spark, log))
+    """Refresh the stored summary after update-billing has applied LOG, or build it if absent; report what moved."""
+    sources = _source(spark, providers), updates.billing_table(spark, billing_table).read()
+    return updates.refresh_summary(updates.start_summary(table, *sources), *sources, read_parquet(spark, log))
 
 
 @command

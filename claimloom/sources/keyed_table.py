@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from claimloom.functions.names import column, columns, reject_clashes
 from claimloom.operators.columns import union_by_name
-from claimloom.operators.joins import lookup, matching
+from claimloom.operators.joins import broadcast_if_few, lookup, matching
 from claimloom.sources.folders import child_names, is_complete
 from claimloom.sources.parquet import read_parquet, write_parquet
 
@@ -92,12 +92,19 @@ class KeyedTable:
         if not folders:
             return snapshot
 
-        contenders = batches = self.spark.read.schema(snapshot.schema).parquet(*folders)
+        batches = self.spark.read.schema(snapshot.schema).parquet(*folders)
+        precedence = F.struct(*columns(self.versions), _BATCH)
+
+        def winners_among(rows: DataFrame) -> DataFrame:
+            return rows.groupBy(*columns(self.keys)).agg(F.max(precedence).alias("_winner"))
+
         if self.versions:
+            # A version in the snapshot can beat a later batch. There is still at most one winner per batch row.
             versioned = snapshot.where(column(self.versions[0]).isNotNull())
-            contenders = batches.unionByName(matching(versioned, batches, self.keys, nulls_match=True))
-        precedence = F.struct(*columns(self.versions), _BATCH)
-        winners = contenders.groupBy(*columns(self.keys)).agg(F.max(precedence).alias("_winner"))
+            rivals = matching(versioned, batches, self.keys, nulls_match=True)
+            winners = broadcast_if_few(winners_among(batches.unionByName(rivals)), batches.count())
+        else:
+            winners = winners_among(batches)
         rows = lookup(snapshot.unionByName(batches), winners, self.keys, nulls_match=True)
         return rows.where(F.col("_winner").isNull() | (F.col("_winner") == precedence)).drop("_winner")
 
@@ -120,4 +127,4 @@ class KeyedTable:
 
 def _marked(rows: DataFrame, removes: Column) -> DataFrame:
     reject_clashes(rows.columns, [_BATCH, _REMOVED])
-    return rows.withColumn(_REMOVED, removes)
+    return rows.withColumn(_REMOVED, removes.eqNullSafe(True))

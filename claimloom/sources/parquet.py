@@ -9,6 +9,9 @@ from pyspark.sql.types import StructType
 from claimloom.functions.names import columns
 from claimloom.sources.folders import is_complete
 
+# Spark's defaults, which the jobs rely on whatever the cluster has set.
+_WRITE_OPTIONS = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Scan a Parquet file or folder.
@@ -30,7 +33,7 @@ def read_finished(spark: SparkSession, path: str) -> DataFrame:
 
 def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the folder, earlier partitions included, with Snappy Parquet. Returns the stored rows."""
-    writer = df.write.option("partitionOverwriteMode", "static")
+    writer = df.write.options(**_WRITE_OPTIONS)
     writer.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None, compression="snappy")
     return read_parquet(df.sparkSession, path, df.schema)
 

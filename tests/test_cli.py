@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from claimloom.cli import COMMANDS, main
-from tests.made_up import small_delivery
+from tests.made_up import SOURCES, arrow_table, at, small_delivery
 
 
 @pytest.fixture
@@ -69,6 +69,20 @@ def test_a_stream_has_an_empty_table_before_anything_arrives(run, odd_dir, tmp_p
     assert run(name, tmp_path / "inbox", *paths, tmp_path / "table", rows=True) == []
 
 
+def test_a_restatement_reaches_the_stored_summary(run, tmp_path):
+    delivery, log = small_delivery(tmp_path), tmp_path / "log.parquet"
+
+    def restate(update_id: int, services: str) -> list[tuple]:
+        change = (update_id, at(update_id), "upsert", "2", "O", "00100", "anesthesia", "N", services, None)
+        pq.write_table(arrow_table(SOURCES["utilization_updates"], [change]), log)
+        run("update-billing", delivery.utilization, log, tmp_path / "billing")
+        moved = run("update-summary", delivery.providers, tmp_path / "billing", log, tmp_path / "summary", rows=True)
+        return [(row["npi"], row["old_procedures"], row["new_procedures"], row["change"]) for row in moved]
+
+    assert restate(1, "3") == []
+    assert restate(2, "4.5") == [("2", 6, 10, "changed")]
+
+
 def test_loading_extracts_reports_rejected_files(run, tmp_path):
     (tmp_path / "in").mkdir()
     (tmp_path / "in" / "quality_1.csv").write_text("NPI,Score\n1,80\n")

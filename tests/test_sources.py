@@ -69,6 +69,12 @@ def test_a_folder_that_was_not_finished_is_not_read(spark, tmp_path):
         read_finished(spark, path)
 
 
+def test_a_finished_folder_is_marked_even_if_the_session_says_not_to(spark, tmp_path):
+    with session_settings(spark, {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}):
+        write_parquet(spark.range(3), str(tmp_path))
+    assert read_finished(spark, str(tmp_path)).count() == 3
+
+
 def test_a_large_partition_is_written_by_many_tasks(spark, spread_out, tmp_path):
     rows = spark.range(8000).select(F.lit("007").alias("part"), F.lit("same").alias("order"), "id")
     stored = write_partitioned(rows, str(tmp_path), ["part"], ["order"])
