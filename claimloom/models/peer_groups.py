@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from claimloom.operators.joins import lookup
+from claimloom.operators.joins import lookup, measured
 from claimloom.operators.keys import key_counts
 from claimloom.operators.salting import fan_out_join
 from claimloom.plans.cleaning import billed_services, practice_members
@@ -67,7 +67,7 @@ def _distances_to_means(shares: DataFrame, clusters: DataFrame) -> DataFrame:
     sized = lookup(sums, key_counts(clusters, ["cluster_id"], "n_practices"), ["cluster_id"])
     means = sized.select("cluster_id", "hcpcs_code", (F.col("summed") / F.col("n_practices")).alias("mean"))
     share, mean = F.col("share"), F.col("mean")
-    means = means.withColumn("squared_length", F.sum(mean * mean).over(Window.partitionBy("cluster_id")))
+    means = measured(means.withColumn("squared_length", F.sum(mean * mean).over(Window.partitionBy("cluster_id"))))
 
     distance = F.greatest(F.sum(share * (share - 2 * mean)) + F.max("squared_length"), F.lit(0.0))
     practices = lookup(members, means, ["cluster_id", "hcpcs_code"]).groupBy(PRACTICE, "total_volume", "cluster_id")

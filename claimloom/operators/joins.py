@@ -52,10 +52,18 @@ def broadcast_if_few(df: DataFrame, n_rows: int) -> DataFrame:
     return F.broadcast(df) if n_rows <= MOST_BROADCAST_ROWS else df.hint("merge")
 
 
+def measured(df: DataFrame) -> DataFrame:
+    """Compute and count a narrow table now, for use as the right side of a join.
+
+    Left to itself, Spark starts to shuffle the left side before it learns that the right one is small.
+    """
+    stored = materialize(df)
+    return broadcast_if_few(stored, stored.count())
+
+
 def key_set(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The distinct keys, computed now. If they are few, a large table can be narrowed to them without a shuffle."""
-    distinct = materialize(df.select(*columns(keys)).distinct())
-    return broadcast_if_few(distinct, distinct.count())
+    return measured(df.select(*columns(keys)).distinct())
 
 
 def lookup(facts: DataFrame, values: DataFrame, keys: Sequence[str], nulls_match: bool = False) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from claimloom.functions.codes import zip5
 from claimloom.functions.numbers import to_integer, total
 from claimloom.operators.grain import collapse
-from claimloom.operators.joins import lookup, skew_join
+from claimloom.operators.joins import lookup, measured, skew_join
 from claimloom.operators.keys import key_counts
 from claimloom.operators.quantiles import medians, order_statistics
 from claimloom.operators.ranking import most_frequent
@@ -118,7 +118,7 @@ def billing_outliers(directory: DataFrame, utilization: DataFrame, min_peers: in
     quartiles = order_statistics(billed, peer_group, "volume", positions).withColumnRenamed("n_values", "n_peers")
     q1, q3 = F.col("q1"), F.col("q3")
     return (
-        skew_join(billed, quartiles.where(F.col("n_peers") >= min_peers), peer_group)
+        skew_join(billed, measured(quartiles.where(F.col("n_peers") >= min_peers)), peer_group)
         .where(F.col("volume") > q3 + fence * (q3 - q1))
         .select("npi", "hcpcs_code", "primary_specialty", "volume", "n_peers", "q1", "q3")
     )
