@@ -6,9 +6,9 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, TimestampNTZType, TimestampType
+from pyspark.sql.types import DataType, DateType, StringType, TimestampNTZType, TimestampType
 
-from claimloom.functions.names import columns, reject_clashes
+from claimloom.functions.names import column, columns, reject_clashes
 
 TEMPORAL_TYPES = (DateType, TimestampType, TimestampNTZType)
 
@@ -40,6 +40,12 @@ def drop_types(df: DataFrame, types: tuple[type[DataType], ...]) -> DataFrame:
     return df.select(*columns(field.name for field in df.schema if not isinstance(field.dataType, types)))
 
 
+def empty_as_null(df: DataFrame) -> DataFrame:
+    """Turn empty text into null, so that a stored table means the same as its CSV form."""
+    texts = [field.name for field in df.schema if isinstance(field.dataType, StringType)]
+    return df.withColumns({name: F.nullif(column(name), F.lit("")) for name in texts})
+
+
 def union_by_name(*tables: DataFrame) -> DataFrame:
     """All rows of all tables, matched by column name. A column that a table lacks is null there."""
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), tables)

@@ -16,6 +16,11 @@ def integer(text: str, dtype: str = "BIGINT") -> str:
     return f"TRY_CAST(regexp_extract({text}, '^ *([+-]?[0-9]+)([.][0-9]*)? *$', 1) AS {dtype})"
 
 
+def as_in_csv(relation: str) -> str:
+    """SQL for a relation of text columns with empty text as null."""
+    return rf"""(SELECT nullif(COLUMNS(*), '') AS "\0" FROM {relation})"""
+
+
 def clean_providers(directory: str) -> str:
     """SQL for the relation ``directory`` with one row per location."""
     merged = ", ".join(f"max({name}) AS {name}" for name in LOCATION_ATTRIBUTES)
@@ -40,6 +45,10 @@ CLEAN_PROVIDERS = clean_providers("providers_raw")
 
 CLEAN_UTILIZATION = clean_utilization(f"({BILLING_LINES})")
 
+PROVIDERS_FROM_CSV = clean_providers(as_in_csv("providers_raw"))
+
+UTILIZATION_FROM_CSV = clean_utilization(as_in_csv(f"({BILLING_LINES})"))
+
 CLEAN_QUALITY = f"""
 SELECT npi, max({number("final_mips_score")})::VARCHAR::DOUBLE AS final_mips_score FROM quality_raw GROUP BY npi
 """

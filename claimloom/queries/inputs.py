@@ -6,6 +6,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from claimloom.operators.columns import empty_as_null
 from claimloom.plans.cleaning import clean_providers, clean_quality, clean_utilization, standard_names
 from claimloom.plans.summary import count_services, procedure_summary, summary_slice, weighted_summary
 from claimloom.sources.parquet import read_parquet
@@ -59,8 +60,13 @@ class Inputs:
 
     @cached_property
     def integer_summary(self) -> DataFrame:
-        """The procedure summary as the database holds it, with identifiers as integers."""
-        return procedure_summary(count_services(self.providers, self.utilization))
+        """The summary that the two stages make for the database, with identifiers as integers.
+
+        The stages read CSV files, in which empty text is null, so the same holds here.
+        """
+        providers = clean_providers(empty_as_null(self.directory))
+        utilization = clean_utilization(empty_as_null(self.billing_lines))
+        return procedure_summary(count_services(providers, utilization))
 
     def summary_of(self, columns: Sequence[str]) -> DataFrame:
         """As much of the summary as a report on ``columns`` needs."""

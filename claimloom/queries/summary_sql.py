@@ -5,6 +5,8 @@ from claimloom.queries.cleaning_sql import (
     CLEAN_PROVIDERS,
     CLEAN_QUALITY,
     CLEAN_UTILIZATION,
+    PROVIDERS_FROM_CSV,
+    UTILIZATION_FROM_CSV,
     integer,
     number,
 )
@@ -66,7 +68,9 @@ SELECT s.* EXCLUDE (number_procedures), final_mips_score, number_procedures
 FROM ({SUMMARY_WEIGHTED}) s LEFT JOIN ({CLEAN_QUALITY}) q ON s.npi = q.npi
 """
 
-INTEGER_SUMMARY = PUBLISH_SUMMARY_DATABASE = integer_summary(SUMMARY_WEIGHTED)
+JOINED_FROM_CSV = attach_services(PROVIDERS_FROM_CSV, UTILIZATION_FROM_CSV)
+
+INTEGER_SUMMARY = PUBLISH_SUMMARY_DATABASE = integer_summary(weighted_summary(JOINED_FROM_CSV))
 
 SUMMARY_PARTITIONED_BY_STATE = f"""
 SELECT nullif(state, '') AS state, zip_code,
