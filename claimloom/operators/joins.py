@@ -31,7 +31,8 @@ def skew_join(
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"unsupported join type: {how}")
-    mismatched = [key for key in keys if left.schema[key].dataType != right.schema[key].dataType]
+    left_types, right_types = dict(left.dtypes), dict(right.dtypes)
+    mismatched = [key for key in keys if left_types[key] != right_types[key]]
     if mismatched:
         raise TypeError(f"join keys must have the same type on both sides: {mismatched}")
 
