@@ -7,8 +7,8 @@ from math import inf
 
 # How far an unknown character scores below the worst piece of a unigram model, as in SentencePiece.
 UNKNOWN_PENALTY = 10
-_CACHED_STEPS = 1 << 15
-_CACHED_PAIRS = 1 << 17
+_CACHED_STEPS = 1 << 16
+_CACHED_PAIRS = 1 << 18
 
 
 class StreamingViterbi:
@@ -29,23 +29,28 @@ class StreamingViterbi:
         self._may_follow = lru_cache(_CACHED_PAIRS)(self._may_follow)
 
     def segment(self, characters: Iterable[str]) -> Iterator[str]:
-        """Yield each piece as soon as no further input can change it.
+        """Yield the pieces that no further input can change, while the characters are still being read.
 
         The search keeps the *window* of characters that may yet grow into a piece, which is shorter than the longest
         piece, and one backpointer for each boundary since the last commit. A path can continue only from a boundary
-        at which such a piece starts. When the backpointers of all these meet, everything up to there is final.
+        at which such a piece starts. Whenever more than the longest piece is pending, the backpointers of all those
+        boundaries are followed until they meet, and everything up to there is committed.
         """
-        step, may_follow = self._step, self._may_follow
-        window, last_piece, totals, next_check = "", [""], [0.0], 0
+        step, may_follow, merges = self._step, self._may_follow, self._merges
+        window, last_piece, totals, most_pending = "", [""], [0.0], self._longest
         for character in characters:
             window, endings, surviving = step(window + character)
             best = -inf
             for piece, length, score in endings:
-                if totals[-length] + score > best and may_follow(last_piece[-length], piece):
+                if merges:
+                    if may_follow(last_piece[-length], piece):
+                        best, chosen = 0.0, piece
+                        break
+                elif totals[-length] + score > best:
                     best, chosen = totals[-length] + score, piece
             last_piece.append(chosen)
             totals.append(best)
-            if len(totals) < next_check:
+            if len(totals) <= most_pending:
                 continue
 
             # Bit k stands for the boundary k characters back. The nearest steps back until only one is left.
@@ -56,14 +61,14 @@ class StreamingViterbi:
                 yield from _path_to(meeting, last_piece)
                 del last_piece[:meeting], totals[:meeting]
             # In a long run of one character paths can stay apart; checking ever less often keeps the time linear.
-            next_check = 2 * len(totals) if len(totals) > 4 * self._longest else 0
+            most_pending = 2 * len(totals) if len(totals) > 4 * self._longest else self._longest
         yield from _path_to(len(totals) - 1, last_piece)
 
     def _step(self, text: str) -> tuple[str, list[tuple[str, int, float]], int]:
         """For a window and the next character: the new window, the pieces that end here, and the surviving starts."""
         suffixes = [text[start:] for start in range(len(text))]
         endings = [
-            (piece, len(piece), 0.0 if self._merges else self._scores.get(piece, self._unknown_score))
+            (piece, len(piece), self._scores.get(piece, self._unknown_score))
             for piece in suffixes
             if piece in self._scores or len(piece) == 1
         ]
@@ -71,8 +76,7 @@ class StreamingViterbi:
         return growing[0], endings, sum(1 << len(suffix) for suffix in growing)
 
     def _may_follow(self, left: str, right: str) -> bool:
-        if not self._merges:
-            return True
+        """Whether merging the characters of two pieces gives those two again. ``left`` is empty at the start."""
         symbols = list(left + right)
         while True:
             ranks = [self._scores.get(first + second, -inf) for first, second in pairwise(symbols)]
