@@ -28,7 +28,7 @@ STEM_LENGTHS = (4, 5)
 # A feature is a cue if most texts that have it are toxic, and chance would do that at most this often.
 SIGNIFICANCE = 1e-3
 # The cost of a unit of weight, counted in clean texts that have the feature.
-SPARSITY = 0.5
+SPARSITY = 0.2
 N_ITERATIONS = 400
 
 
