@@ -5,14 +5,17 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
-from claimloom.functions.names import columns
+from claimloom.functions.names import column, columns
 from claimloom.functions.numbers import total
 from claimloom.operators.columns import literal_rows, union_by_name
 from claimloom.scratch import materialize
 
 JOIN_STATUSES = ("both", "left_only", "right_only", "null_key")
-MOST_BROADCAST_ROWS = 500_000
+MOST_BROADCAST_BYTES = 32 << 20
+# What a value takes up in a broadcast table, with its share of the row and the hash table, but without its text.
+_VALUE_BYTES = 24
 
 
 def skew_join(
@@ -31,10 +34,7 @@ def skew_join(
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"unsupported join type: {how}")
-    left_types, right_types = dict(left.dtypes), dict(right.dtypes)
-    mismatched = [key for key in keys if left_types[key] != right_types[key]]
-    if mismatched:
-        raise TypeError(f"join keys must have the same type on both sides: {mismatched}")
+    require_same_types(left, right, keys)
 
     renamed = {key: f"_right_key_{position}" for position, key in enumerate(keys)}
     ours, theirs = columns(renamed), columns(renamed.values())
@@ -45,21 +45,41 @@ def skew_join(
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
-def broadcast_if_few(df: DataFrame, n_rows: int) -> DataFrame:
-    """Mark a narrow table of at most ``n_rows`` rows for broadcast if that is few, and else for a shuffle.
+def require_same_types(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> None:
+    """Raise unless each key has one type on both sides: equal values of different types hash differently."""
+    left_types, right_types = dict(left.dtypes), dict(right.dtypes)
+    mismatched = [key for key in keys if left_types[key] != right_types[key]]
+    if mismatched:
+        raise TypeError(f"join keys must have the same type on both sides: {mismatched}")
+
+
+def size_in_bytes(df: DataFrame) -> int:
+    """About how much memory the rows would take up in a broadcast. This scans them."""
+    others = [column(field.name) for field in df.schema if not isinstance(field.dataType, NumericType)]
+    text_bytes = F.octet_length(F.concat_ws("", *[value.cast("string") for value in others]))
+    return df.agg(total(text_bytes + _VALUE_BYTES * len(df.columns))).first()[0]
+
+
+def broadcast_if_small(df: DataFrame, n_bytes: int) -> DataFrame:
+    """Mark a table of at most ``n_bytes`` for broadcast if that is little, and else for a shuffle.
 
     Spark only guesses the size of a checkpoint, and the guess can be far off in either direction.
     """
-    return F.broadcast(df) if n_rows <= MOST_BROADCAST_ROWS else df.hint("merge")
+    return F.broadcast(df) if n_bytes <= MOST_BROADCAST_BYTES else df.hint("merge")
+
+
+def broadcast_if_few(df: DataFrame, n_rows: int) -> DataFrame:
+    """:func:`broadcast_if_small` for at most ``n_rows`` rows that hold only numbers and short identifiers."""
+    return broadcast_if_small(df, n_rows * _VALUE_BYTES * (len(df.columns) + 1))
 
 
 def measured(df: DataFrame) -> DataFrame:
-    """Compute and count a narrow table now, for use as the right side of a join.
+    """Compute and measure a table now, for use as the right side of a join.
 
     Left to itself, Spark starts to shuffle the left side before it learns that the right one is small.
     """
     stored = materialize(df)
-    return broadcast_if_few(stored, stored.count())
+    return broadcast_if_small(stored, size_in_bytes(stored))
 
 
 def key_set(df: DataFrame, keys: Sequence[str]) -> DataFrame:

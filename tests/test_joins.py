@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from claimloom.operators.joins import broadcast_if_few, join_audit, lookup, matching, skew_join, unmatched
+from claimloom.operators.joins import broadcast_if_few, join_audit, lookup, matching, measured, skew_join, unmatched
 from claimloom.operators.salting import fan_out_join, salted_lookup
 from claimloom.session import session_settings
 from tests.compare import bag, largest_partition_share, physical_plan
@@ -82,6 +82,12 @@ def test_only_few_rows_are_broadcast(spread_out, facts, values):
     assert "Broadcast" not in physical_plan(lookup(facts, broadcast_if_few(values, 10**9), ["key"]))
 
 
+def test_few_rows_of_long_text_are_not_broadcast(spread_out, facts, values):
+    for length, is_broadcast in ((10, True), (50_000, False)):
+        padded = measured(values.withColumn("value", F.lpad("value", length, "x")))
+        assert ("Broadcast" in physical_plan(lookup(facts, padded, ["key"]))) == is_broadcast
+
+
 def test_join_audit_accounts_for_every_row(spark):
     left, right = table(spark, "key", zip(["a", "a", "b", None])), table(spark, "key", zip(["a", "a", "a", None, None]))
     assert bag(join_audit(left, right, ["key"])) == bag(
