@@ -11,9 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.functions.names import columns, reject_clashes
-from claimloom.operators.joins import lookup
-from claimloom.operators.keys import key_counts
+from claimloom.functions.names import column, columns, reject_clashes
+from claimloom.operators.joins import lookup, require_same_types
 from claimloom.session import shuffle_partitions
 
 ROWS_PER_SALT = 32
@@ -22,18 +21,29 @@ MOST_SALTED_KEYS = 5_000
 
 
 def fan_out_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
+    add_up: str | None = None,
 ) -> DataFrame:
     """An ``inner`` or ``left`` many-to-many join. ``spread_by`` names columns that tell a key's left rows apart.
 
+    Right rows that differ only in the column ``add_up`` are first summed into one, within the join's own shuffle.
+
     The number of tasks is fixed, since adaptive execution would size it for the input and not the output.
     Neither side is broadcast: Spark would go by the size of its compressed files, before any row was copied.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"unsupported join type: {how}")
-    dealt, copied = _salted(left, right, keys, F.xxhash64(*columns(spread_by)))
-    spread = dealt.repartition(shuffle_partitions(left.sparkSession), *columns(keys), "_salt")
-    return spread.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    dealt, copied = (
+        side.repartition(shuffle_partitions(left.sparkSession), *columns(keys), "_salt")
+        for side in _salted(left, right, keys, F.xxhash64(*columns(spread_by)))
+    )
+    if add_up:
+        copied = copied.groupBy(*columns(copied.drop(add_up).columns)).agg(F.sum(column(add_up)).alias(add_up))
+    return dealt.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def salted_lookup(
@@ -50,13 +60,17 @@ def salted_lookup(
 
 def _salted(left: DataFrame, right: DataFrame, keys: Sequence[str], lot: Column) -> tuple[DataFrame, DataFrame]:
     """Both sides with a ``_salt``: each left row under one of its key's salts, each right row under all."""
-    reject_clashes([*left.columns, *right.columns], ["_salt", "_salts"])
-    counts = key_counts(left, keys, "_salts").where(F.col("_salts") > ROWS_PER_SALT)
-    commonest = counts.orderBy(F.desc("_salts"), *columns(keys)).limit(MOST_SALTED_KEYS)
-    most_salts = F.lit(8 * shuffle_partitions(left.sparkSession))
-    hot = F.broadcast(commonest.withColumn("_salts", F.least(F.ceil(F.col("_salts") / ROWS_PER_SALT), most_salts)))
+    reject_clashes([*left.columns, *right.columns], ["_salt", "_salts", "_hot_key"])
+    require_same_types(left, right, keys)
+    key = F.xxhash64(*columns(keys))
+    counts = left.groupBy(key.alias("_hot_key")).agg(F.count("*").alias("_salts"))
+    commonest = counts.where(F.col("_salts") > ROWS_PER_SALT).orderBy(F.desc("_salts"), "_hot_key")
+    n_salts = F.least(F.ceil(F.col("_salts") / ROWS_PER_SALT), F.lit(8 * shuffle_partitions(left.sparkSession)))
+    hot = F.broadcast(commonest.limit(MOST_SALTED_KEYS).withColumn("_salts", n_salts))
+
+    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
+        # Both sides join the list in the same way, so Spark counts and broadcasts it once.
+        return side.join(hot, key == F.col("_hot_key"), "left").withColumn("_salt", salt).drop("_hot_key", "_salts")
 
     salts = F.coalesce("_salts", F.lit(1))
-    dealt = lookup(left, hot, keys, nulls_match=True).withColumn("_salt", F.pmod(lot, salts))
-    copied = lookup(right, hot, keys, nulls_match=True).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.drop("_salts"), copied.drop("_salts")
+    return with_salt(left, F.pmod(lot, salts)), with_salt(right, F.explode(F.sequence(F.lit(0), salts - 1)))

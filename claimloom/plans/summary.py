@@ -77,13 +77,14 @@ def weighted_summary(providers: DataFrame, utilization: DataFrame, key: Sequence
     """The summary with identifiers as text, straight from the service counts.
 
     Both sides are brought to the summary's grain before they are joined, so the wide result is never
-    shuffled. Only services without a code can merge with one another. ``key`` may add further columns
-    of ``providers``, such as a score.
+    shuffled. ``key`` may add further columns of ``providers``.
     """
-    services = _labelled_services(utilization)
-    has_code = F.col("hcpcs_code") != NO_LABEL
-    merged = services.where(has_code).unionByName(_add_up(services.where(~has_code), PROCEDURE_COLUMNS))
-    return _at_locations(providers, merged, key)
+    return _at_locations(providers, _labelled_services(utilization), key, add_up="volume")
+
+
+def scored_summary(providers: DataFrame, utilization: DataFrame, quality: DataFrame) -> DataFrame:
+    """:func:`weighted_summary` with each clinician's ``final_mips_score``."""
+    return weighted_summary(attach_scores(providers, quality), utilization, [*SUMMARY_KEY, "final_mips_score"])
 
 
 def summary_slice(providers: DataFrame, utilization: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -94,7 +95,8 @@ def summary_slice(providers: DataFrame, utilization: DataFrame, columns: Sequenc
     """
     services = _labelled_services(utilization)
     if "hcpcs_code" not in columns:
-        services = _add_up(services, [name for name in columns if name in PROCEDURE_COLUMNS])
+        labels = [name for name in columns if name in PROCEDURE_COLUMNS]
+        services = services.groupBy("npi", *labels).agg(F.sum("volume").alias("volume"))
     return _at_locations(providers, services, list(dict.fromkeys(["npi", *columns])))
 
 
@@ -102,17 +104,15 @@ def _labelled_services(utilization: DataFrame) -> DataFrame:
     return billed_services(utilization).fillna(SERVICE_DEFAULTS).select("npi", *PROCEDURE_COLUMNS, "volume")
 
 
-def _add_up(services: DataFrame, labels: Sequence[str]) -> DataFrame:
-    return services.groupBy("npi", *labels).agg(F.sum("volume").alias("volume"))
-
-
-def _at_locations(providers: DataFrame, services: DataFrame, columns: Sequence[str]) -> DataFrame:
+def _at_locations(
+    providers: DataFrame, services: DataFrame, columns: Sequence[str], add_up: str | None = None
+) -> DataFrame:
     """Join services to their clinician's locations. Locations that agree in ``columns`` join as one row."""
     directory = _typed(providers.withColumnsRenamed(SUMMARY_NAMES), INTEGER_ATTRIBUTES)
     place = [name for name in columns if name not in PROCEDURE_COLUMNS]
     places = key_counts(directory, place, "n_locations")
     if "hcpcs_code" in columns:
-        joined = fan_out_join(places, services, ["npi"], spread_by=place)
+        joined = fan_out_join(places, services, ["npi"], spread_by=place, add_up=add_up)
     else:
         joined = skew_join(places, services, ["npi"])
     return joined.select(*columns, (F.col("n_locations") * F.col("volume")).alias("number_procedures"))
