@@ -17,7 +17,7 @@ from claimloom.llm.hashing import SubstringHashes, mix
 
 # The low bits of a hash make way for its position, which settles ties in favor of the leftmost.
 _POSITION_BITS = 24
-_PACKED = np.dtype([("anchor", "<u4"), ("doc_id", "<i8"), ("start", "<i4"), ("length", "<i4")])
+_PLACE = np.dtype([("anchor", "<u4"), ("doc_id", "<i8"), ("start", "<i4"), ("length", "<i4")])
 
 
 @dataclass(frozen=True, eq=False)
@@ -72,21 +72,29 @@ class Segments:
         later = (self.doc_ids[in_order] != self.doc_ids[earliest]) | (self.starts[in_order] != self.starts[earliest])
         return self.take(in_order[in_order == earliest]), self.take(in_order[later])
 
-    def pack(self) -> tuple[bytes, bytes]:
-        """The places and the texts, compressed for a shuffle. Anchors keep their upper half."""
-        places = np.rec.fromarrays([self.anchors >> 32, self.doc_ids, self.starts, self.lengths()], dtype=_PACKED)
-        byte_planes = np.frombuffer(places.tobytes(), np.uint8).reshape(-1, _PACKED.itemsize).T
-        return zstandard.compress(byte_planes.tobytes(), 1), zstandard.compress(flat_bytes(self.texts)[0], 1)
+    def packed_places(self) -> bytes:
+        """All but the texts, compressed for a shuffle. Anchors keep their upper half."""
+        places = np.rec.fromarrays([self.anchors >> 32, self.doc_ids, self.starts, self.lengths()], dtype=_PLACE)
+        byte_planes = np.frombuffer(places.tobytes(), np.uint8).reshape(-1, _PLACE.itemsize).T
+        return zstandard.compress(byte_planes.tobytes(), 1)
+
+    def packed_texts(self) -> bytes:
+        return zstandard.compress(flat_bytes(self.texts)[0], 1)
 
     @classmethod
     def unpack(cls, packed_places: bytes, packed_texts: bytes) -> "Segments":
-        byte_planes = np.frombuffer(zstandard.decompress(packed_places), np.uint8).reshape(_PACKED.itemsize, -1)
-        places = np.frombuffer(byte_planes.T.tobytes(), _PACKED)
+        places = unpack_places(packed_places)
         buffers = [None, pa.py_buffer(offsets_of(places["length"])), pa.py_buffer(zstandard.decompress(packed_texts))]
         texts = pa.Array.from_buffers(pa.large_binary(), len(places), buffers)
         return cls(places["doc_id"], places["start"].astype(np.int64), texts, places["anchor"])
 
 
+def unpack_places(packed: bytes) -> np.ndarray:
+    """A record of ``anchor``, ``doc_id``, ``start`` and ``length`` for each segment."""
+    byte_planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(_PLACE.itemsize, -1)
+    return np.frombuffer(byte_planes.T.tobytes(), _PLACE)
+
+
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     covered = 1
     while covered < width:

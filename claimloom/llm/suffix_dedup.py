@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from claimloom.llm.batches import SLICE_BYTES, flat_bytes, offsets_of, prepare_workers, ranges, run_starts, runs, slices
 from claimloom.llm.corpus import stored, texts
 from claimloom.llm.radix import has_company, repeated_suffixes
-from claimloom.llm.segments import Segments
+from claimloom.llm.segments import Segments, unpack_places
 from claimloom.operators.joins import lookup
 from claimloom.session import shuffle_partitions
 
@@ -138,18 +138,22 @@ def _gathered(parts: Iterable[Segments]) -> Iterator[Segments]:
 def _deal(
     batches: Iterator[pa.RecordBatch], window: int, levels: Sequence[_Level], n_buckets: int
 ) -> Iterator[pa.RecordBatch]:
-    """One compressed pack of segments per bucket. Copies need no sorting, so their packs hold only spans."""
-    for held in _gathered(part for batch in batches for part in _segments(_as_segments(batch), window, levels)):
-        segments, copies = held.split_off_copies()
-        packs = [(bucket, *segments.take(rows).pack()) for bucket, rows in _by_bucket(segments.anchors % n_buckets)]
-        spans = _joined(copies.doc_ids, copies.starts, copies.starts + copies.lengths())
-        packs += [(bucket, spans[rows].tobytes(), None) for bucket, rows in _by_bucket(spans[:, 0] % n_buckets)]
-        yield pa.record_batch(list(zip(*packs)), schema=_PACKS)
+    """Compressed packs of segments, by bucket. Copies need no sorting, so they travel without their texts.
+
+    Which segments a task finds to be copies depends on the order of its input, but their buckets do not. So buckets
+    that were read before and after a task is repeated still hold every segment once.
+    """
 
+    def by_bucket(segments: Segments) -> Iterator[tuple[int, Segments]]:
+        buckets = segments.anchors % n_buckets
+        order = buckets.argsort(kind="stable")
+        return ((int(buckets[order[rows.start]]), segments.take(order[rows])) for rows in runs(buckets[order]))
 
-def _by_bucket(buckets: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    order = buckets.argsort(kind="stable")
-    return ((int(buckets[order[rows.start]]), order[rows]) for rows in runs(buckets[order]))
+    for held in _gathered(part for batch in batches for part in _segments(_as_segments(batch), window, levels)):
+        originals, copies = held.split_off_copies()
+        packs = [(bucket, part.packed_places(), part.packed_texts()) for bucket, part in by_bucket(originals)]
+        packs += [(bucket, part.packed_places(), None) for bucket, part in by_bucket(copies)]
+        yield pa.record_batch(list(zip(*packs)), schema=_PACKS)
 
 
 def _repeats_in_bucket(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
@@ -161,7 +165,8 @@ def _repeats_in_bucket(batches: Iterator[pa.RecordBatch], window: int) -> Iterat
                 if packed_texts.is_valid:
                     yield Segments.unpack(places.as_py(), packed_texts.as_py())
                 else:
-                    found.append(np.frombuffer(places.as_py(), np.int64).reshape(-1, 3))
+                    copied = unpack_places(places.as_py())
+                    found.append(_joined(copied["doc_id"], copied["start"], copied["start"] + copied["length"]))
 
     for held in _gathered(arriving()):
         segments, copies = Segments.concat([*distinct, held]).split_off_copies()
