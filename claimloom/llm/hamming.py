@@ -41,7 +41,8 @@ def hamming_components(
     prepare_workers(fingerprints.sparkSession)
     pairs = tile_pairs(fingerprints, radius, bucket_size, tile_size)
     stars = pairs.mapInArrow(partial(_compare_tiles, radius=radius), "fingerprint long, hub long")
-    return connected_components(materialize(stars.distinct()), ["fingerprint"], ["hub"])
+    # A repeated task may state the same components in other stars, so they are stored before any shuffle.
+    return connected_components(materialize(stars), ["fingerprint"], ["hub"])
 
 
 def tile_pairs(fingerprints: DataFrame, radius: int, bucket_size: int, tile_size: int) -> DataFrame:
