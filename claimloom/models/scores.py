@@ -1,17 +1,15 @@
 """Estimate the quality score of clinicians who have none."""
 
 from pyspark.ml import Pipeline
-from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.functions.numbers import to_integer
 from claimloom.models.holdout import split_of
+from claimloom.models.vocabulary import full_vocabulary
 from claimloom.scratch import materialize
 
-# The most features for which Spark solves a regression in one pass. The traits have about 150 values.
-MOST_TRAITS = 4096
 LOWEST_SCORE, HIGHEST_SCORE = 0.0, 100.0
 
 
@@ -32,10 +30,10 @@ def impute_quality_scores(directory: DataFrame, quality: DataFrame, prior_weight
         F.count("*"), F.avg("final_mips_score"), F.stddev_pop("final_mips_score")
     ).first()
     if spread:
-        traits = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=MOST_TRAITS)
+        traits = full_vocabulary(training, "traits")
         # Spark weighs the penalty against the mean error and divides it by the spread of the labels.
         penalty = prior_weight * spread / n_rows
-        ridge = LinearRegression(labelCol="final_mips_score", regParam=penalty, standardization=False, solver="normal")
+        ridge = LinearRegression(labelCol="final_mips_score", regParam=penalty, standardization=False)
         predicted = Pipeline(stages=[traits, ridge]).fit(training).transform(clinicians)
     else:
         predicted = clinicians.withColumn("prediction", F.lit(mean).cast("double"))

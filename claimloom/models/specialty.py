@@ -2,17 +2,15 @@
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
+from pyspark.ml.feature import IndexToString, StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.models.holdout import split_of
+from claimloom.models.vocabulary import full_vocabulary
 from claimloom.plans.cleaning import billed_services, clinician_specialties
 from claimloom.scratch import materialize
 
-# Several times the size of the code catalogue. The model has this many weights per specialty at most.
-MOST_CODES = 2**16
-
 
 def predict_specialty(directory: DataFrame, utilization: DataFrame, smoothing: float = 0.05) -> DataFrame:
     """Every billing clinician with their ``split``, their listed specialty and a ``predicted_specialty``.
@@ -31,7 +29,7 @@ def predict_specialty(directory: DataFrame, utilization: DataFrame, smoothing: f
     if training.isEmpty():
         return clinicians.select(*known, F.lit(None).cast("string").alias("predicted_specialty"))
     labels = StringIndexer(inputCol="primary_specialty", outputCol="label").fit(training)
-    codes = CountVectorizer(inputCol="codes", outputCol="features", vocabSize=MOST_CODES)
+    codes = full_vocabulary(training, "codes")
     model = Pipeline(stages=[codes, NaiveBayes(smoothing=smoothing)]).fit(labels.transform(training))
     names = IndexToString(inputCol="prediction", outputCol="predicted_specialty", labels=labels.labels)
     return names.transform(model.transform(clinicians)).select(*known, "predicted_specialty")

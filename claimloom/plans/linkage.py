@@ -1,21 +1,23 @@
 """Find the clinician behind a directory record whose npi is missing or malformed.
 
-Candidates come from *match keys*: combinations of fields, each of which survives different errors. A key
-value proposes a clinician only if it belongs to that clinician alone, since a value that several share
-identifies none of them. A record thus meets one known record per key, however common its name is.
+Candidates come from *match keys*: combinations of fields, each of which survives different errors. A record is
+scored against every known record that shares one of its keys, so a namesake can make a link ambiguous but cannot
+hide it. A crowded key is salted over many tasks, and only the pairs that could sway the outcome leave them.
 """
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.functions.addresses import standard_address
 from claimloom.functions.codes import is_valid_npi, zip5
 from claimloom.functions.numbers import to_integer
 from claimloom.functions.spelling import edited_share, letters_only
-from claimloom.operators.joins import key_set, lookup, matching, skew_join
+from claimloom.operators.joins import key_set, lookup, matching
 from claimloom.operators.keys import key_counts
+from claimloom.operators.ranking import top_k
+from claimloom.operators.salting import fan_out_join
 from claimloom.scratch import materialize
 
 RECORD_COLUMNS = (
@@ -67,39 +69,42 @@ def link_unidentified(directory: DataFrame, min_score: float = 16.0, min_lead: f
     """One row per distinct record without a well-formed npi, with ``n_rows`` and the outcome of its search.
 
     ``status`` is ``linked`` if the best clinician reaches ``min_score`` and leads the next by
-    ``min_lead``; ``linked_npi`` is then set. Otherwise it is ``ambiguous`` or ``no_match``.
+    ``min_lead``; ``linked_npi`` is then set. Otherwise it is ``ambiguous`` or ``no_match``. ``match_score`` is that
+    of the best clinician, or null if none comes within ``min_lead`` of ``min_score``.
     """
     identified = is_valid_npi(F.col("npi"))
     unknown = key_counts(directory.where(~identified), RECORD_COLUMNS)
-    asking = _with_match_keys(materialize(unknown.withColumn("ours", _comparable())), "ours")
+    unknown = materialize(unknown.withColumn("ours", _comparable()))
     known = directory.where(identified).select(F.col("npi").alias("candidate"), _comparable().alias("theirs"))
-    proposals = lookup(asking, _sole_owners(known, asking), ["match_key"])
-    scored = proposals.groupBy(*unknown.columns, "candidate").agg(F.max(_evidence()).alias("match_score"))
+    contenders = _contenders(unknown.select("ours").distinct(), known.distinct(), min_score - min_lead)
 
     score = F.col("match_score")
-    best_first = Window.partitionBy(*RECORD_COLUMNS).orderBy(score.desc(), "candidate")
-    ranked = scored.withColumns({"place": F.row_number().over(best_first), "next": F.lead(score).over(best_first)})
+    best_two = top_k(contenders, [score.desc(), F.asc("candidate")], 2, within=["ours"]).groupBy("ours")
+    leaders = best_two.agg(
+        F.min_by("candidate", "rank").alias("candidate"),
+        F.max(score).alias("match_score"),
+        F.max(F.when(F.col("rank") == 2, score)).alias("next"),
+    )
     status = F.when(score.isNull() | (score < min_score), "no_match")
     status = status.when(score - F.col("next") < min_lead, "ambiguous").otherwise("linked")
-    return ranked.where(F.col("place") == 1).select(
-        *unknown.columns,
+    return lookup(unknown, leaders, ["ours"]).select(
+        *RECORD_COLUMNS,
+        "n_rows",
         F.when(status == "linked", F.col("candidate")).alias("linked_npi"),
         score,
         status.alias("status"),
     )
 
 
-def _sole_owners(known: DataFrame, asked: DataFrame) -> DataFrame:
-    """Each asked ``match_key`` that only one clinician has, with one of their records that has it.
-
-    Only numbers are repeated per key; the record itself is fetched afterwards.
-    """
-    records = materialize(known.distinct().withColumn("record_id", F.xxhash64("theirs")))
-    keyed = _with_match_keys(records, "theirs").select(F.col("candidate").cast("bigint"), "record_id", "match_key")
-    per_key = matching(keyed, key_set(asked, ["match_key"]), ["match_key"]).groupBy("match_key")
-    is_sole = F.min("candidate") == F.max("candidate")
-    owners = per_key.agg(F.min("record_id").alias("record_id"), is_sole.alias("is_sole")).where("is_sole")
-    return skew_join(owners, records, ["record_id"]).select("match_key", "candidate", "theirs")
+def _contenders(unknown: DataFrame, known: DataFrame, least_score: float) -> DataFrame:
+    """Each ``candidate`` that shares a match key with ``ours`` and whose best record reaches ``least_score``."""
+    asking = _with_match_keys(unknown, "ours")
+    answering = materialize(matching(_with_match_keys(known, "theirs"), key_set(asking, ["match_key"]), ["match_key"]))
+    pairs = fan_out_join(answering, asking, ["match_key"], spread_by=["theirs"])
+    # Edit distances are computed only where perfect spellings would be enough.
+    score = F.when(_evidence(spellings_agree=True) >= least_score, _evidence())
+    plausible = pairs.withColumn("match_score", score).where(F.col("match_score") >= least_score)
+    return plausible.groupBy("ours", "candidate").agg(F.max("match_score").alias("match_score"))
 
 
 def _comparable() -> Column:
@@ -115,7 +120,7 @@ def _comparable() -> Column:
         "first": first,
         "first_start": F.left(first, F.lit(3)),
         "first_end": F.right(first, F.lit(3)),
-        "middle": F.substring(letters_only(F.col("middle_name")), 1, 1),
+        "middle": letters_only(F.col("middle_name")),
         "school": letters_only(F.col("medical_school_name")),
         "year": to_integer("graduation_year", "int").cast("string"),
         "specialty": letters_only(F.col("primary_specialty")),
@@ -126,20 +131,26 @@ def _comparable() -> Column:
 
 
 def _with_match_keys(records: DataFrame, fields: str) -> DataFrame:
-    """Repeat each record for every entry of ``MATCH_KEYS``, with a hash of those fields; null if one is missing."""
+    """Repeat each record for every entry of ``MATCH_KEYS`` whose fields it has, with a hash of those fields."""
     values = {name: F.col(fields)[name] for name in records.schema[fields].dataType.names}
     hashes = {f"_{name}": F.when(value.isNotNull(), F.xxhash64(F.lit(name), value)) for name, value in values.items()}
     keys = [reduce(Column.bitwiseXOR, [F.col(f"_{name}") for name in names]) for names in MATCH_KEYS]
-    return records.withColumns(hashes).withColumn("match_key", F.explode(F.array(*keys))).drop(*hashes)
+    keyed = records.withColumns(hashes).withColumn("match_key", F.explode(F.array(*keys)))
+    return keyed.where(F.col("match_key").isNotNull()).drop(*hashes)
 
 
-def _evidence() -> Column:
-    """The total evidence that ``ours`` and ``theirs`` describe one clinician; null without a candidate."""
-    score = F.when(F.col("candidate").isNotNull(), 0.0)
+def _evidence(spellings_agree: bool = False) -> Column:
+    """The total evidence that ``ours`` and ``theirs`` describe one clinician, or with ``spellings_agree`` its bound."""
+    score = F.lit(0.0)
     for name, (agrees, differs) in EVIDENCE.items():
         ours, theirs = F.col("ours")[name], F.col("theirs")[name]
         if name in SPELLED_FIELDS:
-            agreement = F.greatest(1 - (edited_share(ours, theirs) / SPELLED_FIELDS[name]) ** 2, F.lit(0.0))
+            edits = F.lit(0.0) if spellings_agree else edited_share(ours, theirs)
+            agreement = F.greatest(1 - (edits / SPELLED_FIELDS[name]) ** 2, F.lit(0.0))
+        elif name == "middle":
+            # An initial agrees with every name that it can stand for.
+            initial_of_other = (ours == F.left(theirs, F.lit(1))) | (theirs == F.left(ours, F.lit(1)))
+            agreement = ((ours == theirs) | initial_of_other).cast("double")
         else:
             agreement = (ours == theirs).cast("double")
         score += F.when(ours.isNotNull() & theirs.isNotNull(), differs + (agrees - differs) * agreement).otherwise(0.0)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from claimloom.models.peer_groups import cluster_practice_mix
 from claimloom.models.scores import impute_quality_scores
 from claimloom.models.specialty import predict_specialty
+from claimloom.models.vocabulary import full_vocabulary
 from claimloom.plans.linkage import RECORD_COLUMNS, link_unidentified
 from claimloom.queries.cleaning_sql import BILLED_SERVICES
 from claimloom.queries.inputs import Inputs
@@ -136,3 +137,31 @@ def test_linkage_does_not_choose_between_namesakes(spark):
             (None, 2, None, "no_match"),
         ]
     )
+
+
+PERSON = {"last_name": "ORLIN", "first_name": "TAVI", "middle_name": "ANN", "medical_school_name": "NORTH"}
+GRADUATE = {**PERSON, "graduation_year": "1990", "primary_specialty": "EYES"}
+AT_PRACTICE = {**GRADUATE, "group_practice_pac_id": "7"}
+NAMESAKE = {**PERSON, "middle_name": "BO", "medical_school_name": "ELSEWHERE", "graduation_year": "1970"}
+
+
+@pytest.mark.parametrize(
+    "record, listed, status",
+    [
+        (AT_PRACTICE, [GRADUATE, GRADUATE, {**AT_PRACTICE, "graduation_year": "2015"}], "ambiguous"),
+        (PERSON, [GRADUATE, NAMESAKE], "linked"),
+        (PERSON, [GRADUATE, *[NAMESAKE] * 3000], "linked"),
+        (GRADUATE, [GRADUATE, GRADUATE], "ambiguous"),
+        (GRADUATE, [GRADUATE, {**GRADUATE, "middle_name": "ALICE"}], "linked"),
+        (GRADUATE, [GRADUATE, {**GRADUATE, "middle_name": "A."}], "ambiguous"),
+    ],
+)
+def test_linkage_scores_every_clinician_who_shares_a_key(spark, record, listed, status):
+    records = [record, *({**known, "npi": str(1000000000 + number)} for number, known in enumerate(listed))]
+    outcome = link_unidentified(table(spark, RECORD_COLUMNS, records)).select("status", "linked_npi")
+    assert bag(outcome) == bag([(status, "1000000000" if status == "linked" else None)])
+
+
+def test_a_vocabulary_has_room_for_every_token(spark):
+    rows = spark.range(70_000).select(F.array(F.col("id").cast("string")).alias("codes"))
+    assert full_vocabulary(rows, "codes").fit(rows).transform(rows).first().features.size == 70_000
