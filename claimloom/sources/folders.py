@@ -1,4 +1,7 @@
-"""Questions about folders on any Hadoop file system."""
+"""Folders and small files on any Hadoop file system."""
+
+import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -12,16 +15,42 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def is_complete(spark: SparkSession, path: str) -> bool:
-    """Whether a Spark write to ``path`` ran to its end."""
-    file_system, marker = _locate(spark, f"{path}/{SUCCESS_MARKER}")
-    return file_system.exists(marker)
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
 
 
-def child_names(spark: SparkSession, path: str, pattern: str) -> list[str]:
-    """Names of the entries directly inside ``path`` that match a glob pattern; none if it does not exist."""
-    file_system, children = _locate(spark, f"{path}/{pattern}")
-    return [entry.getPath().getName() for entry in file_system.globStatus(children)]
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a Spark write to ``path`` ran to its end."""
+    return exists(spark, f"{path}/{SUCCESS_MARKER}")
+
+
+def folder_sizes(spark: SparkSession, path: str, depth: int) -> dict[str, int]:
+    """The bytes in each partition folder ``depth`` levels under ``path``, by its path from there."""
+    file_system, pattern = _locate(spark, path + "/*=*" * depth)
+    sizes = {}
+    for entry in file_system.globStatus(pattern):
+        levels = entry.getPath().toString().split("/")
+        sizes["/".join(levels[len(levels) - depth :])] = file_system.getContentSummary(entry.getPath()).getLength()
+    return sizes
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file, which readers see whole or not at all."""
+    file_system, location = _locate(spark, path)
+    draft = location.suffix(f".{uuid.uuid4().hex}.draft")
+    with closing(file_system.create(draft)) as stream:
+        stream.write(text.encode())
+    if file_system.exists(location) or not file_system.rename(draft, location):
+        raise FileExistsError(f"another writer has created {path}")
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode()
 
 
 def fingerprint(spark: SparkSession, *paths: str) -> str:

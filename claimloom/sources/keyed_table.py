@@ -1,25 +1,40 @@
 """A Parquet table that takes upserts without being rewritten.
 
-The table's folder holds a ``snapshot-N`` of all rows up to batch N and a ``batch-N`` for each upsert.
-An upsert writes only its own rows, and a read joins the snapshot to the few batches after it. Folders
-count once Spark has marked them complete, so a write that fails halfway changes nothing. A table has
-one writer at a time.
+Each partition of the table is a stack of *layers*: its starting rows, and on top the rows of each upsert that
+touched it. A read joins the lowest layer to the few above it. When a stack grows high, layers of similar size are
+folded into one, so a row is rewritten a logarithmic number of times and a quiet partition never. A small manifest per
+batch names the layers and is written last: a write that fails halfway changes nothing. A table has one writer at a
+time.
 """
 
-from collections.abc import Sequence
+import json
+import uuid
+from bisect import bisect_left
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from claimloom.functions.names import column, columns, reject_clashes
+from claimloom.functions.times import utc_date
 from claimloom.operators.columns import union_by_name
-from claimloom.operators.joins import broadcast_if_few, lookup, matching
-from claimloom.sources.folders import child_names, is_complete
-from claimloom.sources.parquet import read_parquet, write_parquet
+from claimloom.operators.joins import broadcast_if_small, key_set, lookup, matching, size_in_bytes
+from claimloom.sources.folders import exists, folder_sizes, read_text, write_text
+from claimloom.sources.parquet import read_finished, write_parquet
 
 _BATCH = "_batch"
 _REMOVED = "_removed"
+# A layer is folded with those above it once they have this share of its size.
+FOLD_SHARE = 0.25
+
+
+class _Layer(NamedTuple):
+    folder: str
+    n_bytes: int
 
 
 @dataclass(frozen=True)
@@ -28,103 +43,183 @@ class KeyedTable:
 
     With ``versions`` columns the greatest version of a key wins, whichever batch brought it. Removals
     keep their version, so an older change that arrives late does not bring a key back.
+
+    ``partition_by`` names key columns with few values, such as labels or dates; a timestamp counts by its UTC day.
     """
 
     spark: SparkSession
     path: str
     keys: Sequence[str]
     versions: Sequence[str] = ()
+    partition_by: Sequence[str] = ()
     compact_every: int = 20
 
-    def create(self, rows: DataFrame) -> "KeyedTable":
+    @classmethod
+    def at(cls, spark: SparkSession, path: str) -> "KeyedTable | None":
+        """The table stored at ``path`` as it was created, or None if something else or nothing is there."""
+        unknown = cls(spark, path, ())
+        return cls(spark, path, **unknown._manifest(0)["layout"]) if unknown.exists() else None
+
+    def exists(self) -> bool:
+        """Whether the table has been created."""
+        return exists(self.spark, self._manifest_path(0))
+
+    def create(self, rows: DataFrame, note: Mapping | None = None) -> "KeyedTable":
         """Store the starting rows, which also fix the schema. An existing table is left as it is."""
-        if self._newest_snapshot() is None:
-            self._write(_marked(rows, F.lit(False)), "snapshot", 0)
+        if not self.exists():
+            marked = _numbered(_marked(rows, F.lit(False)), 0)
+            stacks = {part: [layer] for part, layer in self._write(marked, "snapshot-0").items()}
+            layout = {"keys": self.keys, "versions": self.versions, "partition_by": self.partition_by}
+            self._publish(0, layout=layout, schema=marked.schema.jsonValue(), stacks=stacks, note=note or {})
         return self
 
     def last_batch(self) -> int:
         """The number of the newest batch; the starting rows are batch 0."""
-        number = self._snapshot()
-        while is_complete(self.spark, self._folder("batch", number + 1)):
-            number += 1
-        return number
+
+        def is_absent(number: int) -> bool:
+            return not exists(self.spark, self._manifest_path(number))
+
+        beyond = next(2**power - 1 for power in range(64) if is_absent(2**power - 1))
+        if not beyond:
+            raise FileNotFoundError(f"there is no table at {self.path}")
+        return bisect_left(range(beyond), True, key=is_absent) - 1
+
+    def note(self) -> dict:
+        """What the writer last noted with a batch, such as how far it had read its sources."""
+        return self._manifest(self.last_batch())["note"]
 
     def upsert(self, rows: DataFrame, removes: Column | None = None, batch: int | None = None) -> None:
         """Replace the stored rows of every key in ``rows``. A row that meets ``removes`` adds nothing.
 
-        ``batch`` is the next number by default. Giving the last one again replaces that batch, so a
-        stream can safely repeat it. A table that was not created starts empty, with the columns of ``rows``.
+        ``batch`` is the next number by default. Giving the last one again changes nothing, so a stream can
+        safely repeat it. A table that was not created starts empty, with the columns of ``rows``.
         """
         self.create(rows.limit(0))._commit(_marked(rows, F.lit(False) if removes is None else removes), batch)
 
-    def replace(self, old_keys: DataFrame, rows: DataFrame, batch: int | None = None) -> None:
+    def replace(
+        self, old_keys: DataFrame, rows: DataFrame, batch: int | None = None, note: Mapping | None = None
+    ) -> None:
         """Remove the keys in ``old_keys`` and upsert ``rows``, in one batch."""
         removals = _marked(old_keys.select(*columns(self.keys)), F.lit(True))
-        self.create(rows.limit(0))._commit(union_by_name(_marked(rows, F.lit(False)), removals), batch)
+        self.create(rows.limit(0))._commit(union_by_name(_marked(rows, F.lit(False)), removals), batch, note)
 
-    def read(self, through: int | None = None, with_removed: bool = False) -> DataFrame:
-        """The rows now, or as they were after batch ``through``. Later writes do not change the result."""
-        rows = self._current(self.last_batch() if through is None else through)
+    def read(
+        self, through: int | None = None, with_removed: bool = False, partitions: Callable[..., bool] | None = None
+    ) -> DataFrame:
+        """The rows now, or as they were after batch ``through``. Later writes do not change the result.
+
+        ``partitions`` is given each partition's values as text. The files of those that it declines are not touched.
+        """
+        manifest = self._manifest(self.last_batch() if through is None else through)
+        stacks = [stack for part, stack in manifest["stacks"].items() if not partitions or partitions(*_values(part))]
+        rows = self._merged(stacks, manifest["schema"])
         return (rows if with_removed else rows.where(~F.col(_REMOVED))).drop(_BATCH, _REMOVED)
 
-    def compact(self) -> None:
-        """Fold the batches into a new snapshot. Older folders stay, for readers that still use them."""
-        last = self.last_batch()
-        if last > self._snapshot():
-            write_parquet(self._current(last).hint("rebalance"), self._folder("snapshot", last))
+    def written_keys(self, after: int, through: int) -> DataFrame:
+        """The keys, repeats included, that the batches after the one and up to the other have replaced or removed."""
+        written = [layer for number in range(after + 1, through + 1) for layer in self._manifest(number)["written"]]
+        return self._scan(written, self._manifest(through)["schema"]).select(*columns(self.keys))
+
+    def changes(self, after: int, through: int) -> DataFrame:
+        """The distinct rows that the table has more often, or less often, after the one batch than after the other."""
+        touched = key_set(self.written_keys(after, through), self.keys)
+        old, new = (matching(self.read(number), touched, self.keys, nulls_match=True) for number in (after, through))
+        signed = old.withColumn(_BATCH, F.lit(-1)).unionByName(new.withColumn(_BATCH, F.lit(1)))
+        balance = signed.groupBy(*columns(old.columns)).agg(F.sum(_BATCH).alias(_BATCH))
+        return balance.where(F.col(_BATCH) != 0).drop(_BATCH)
 
-    def _commit(self, marked: DataFrame, batch: int | None) -> None:
+    def _commit(self, marked: DataFrame, batch: int | None, note: Mapping | None = None) -> None:
         last = self.last_batch()
         number = last + 1 if batch is None else batch
         if not max(last, 1) <= number <= last + 1:
             raise ValueError(f"batch {number} cannot follow batch {last} of {self.path}")
-        self._write(marked, "batch", number)
-        if number % self.compact_every == 0:
-            self.compact()
-
-    def _write(self, marked: DataFrame, kind: str, number: int) -> None:
-        write_parquet(marked.withColumn(_BATCH, F.lit(number).cast("bigint")), self._folder(kind, number))
-
-    def _current(self, through: int) -> DataFrame:
-        start = self._snapshot(through)
-        snapshot = read_parquet(self.spark, self._folder("snapshot", start))
-        folders = [self._folder("batch", number) for number in range(start + 1, through + 1)]
-        if not folders:
-            return snapshot
-
-        batches = self.spark.read.schema(snapshot.schema).parquet(*folders)
+        if number == last:
+            # A stream saves its state only while the rows of its batch are computed.
+            marked.write.format("noop").mode("append").save()
+            return
+
+        manifest = self._manifest(last)
+        written = self._write(_numbered(marked, number), f"batch-{number}")
+        stacks = {part: [*manifest["stacks"].get(part, []), layer] for part, layer in written.items()}
+        tops = {part: top for part, stack in stacks.items() if len(stack) > self.compact_every and (top := _top(stack))}
+        if tops:
+            folded = self._merged(tops.values(), manifest["schema"])
+            for part, layer in self._write(folded, f"snapshot-{number}", rebalance=True).items():
+                stacks[part][-len(tops[part]) :] = [layer]
+        changed = {"stacks": manifest["stacks"] | stacks, "written": [*written.values()]}
+        self._publish(number, **manifest | changed | {"note": note or manifest["note"]})
+
+    def _write(self, rows: DataFrame, name: str, rebalance: bool = False) -> dict[str, _Layer]:
+        """Store the rows in a new folder, and return the layer of each partition that has any."""
+        folder, types = f"{name}/{uuid.uuid4().hex}", dict(rows.dtypes)
+        parts = {
+            f"_{key}": utc_date(column(key)) if types[key] == "timestamp" else column(key) for key in self.partition_by
+        }
+        placed = rows.withColumns(parts)
+        write_parquet(placed.hint("rebalance", *parts) if parts or rebalance else placed, self._under(folder), [*parts])
+        sizes = folder_sizes(self.spark, self._under(folder), depth=len(parts))
+        return {part: _Layer(f"{folder}/{part}", n_bytes) for part, n_bytes in sizes.items()}
+
+    def _merged(self, stacks: Iterable[Sequence[_Layer]], schema: dict) -> DataFrame:
+        lowest = self._scan([stack[0] for stack in stacks], schema)
+        above = [layer for stack in stacks for layer in stack[1:]]
+        if not above:
+            return lowest
+
+        batches = self._scan(above, schema)
         precedence = F.struct(*columns(self.versions), _BATCH)
 
         def winners_among(rows: DataFrame) -> DataFrame:
             return rows.groupBy(*columns(self.keys)).agg(F.max(precedence).alias("_winner"))
 
         if self.versions:
-            # A version in the snapshot can beat a later batch. There is still at most one winner per batch row.
-            versioned = snapshot.where(column(self.versions[0]).isNotNull())
+            # A version in the lowest layer can beat a later one. There is still at most one winner per later row.
+            versioned = lowest.where(column(self.versions[0]).isNotNull())
             rivals = matching(versioned, batches, self.keys, nulls_match=True)
-            winners = broadcast_if_few(winners_among(batches.unionByName(rivals)), batches.count())
+            n_bytes = size_in_bytes(batches.select(*columns([*self.keys, *self.versions]), _BATCH))
+            winners = broadcast_if_small(winners_among(batches.unionByName(rivals)), n_bytes)
         else:
             winners = winners_among(batches)
-        rows = lookup(snapshot.unionByName(batches), winners, self.keys, nulls_match=True)
+        rows = lookup(lowest.unionByName(batches), winners, self.keys, nulls_match=True)
         return rows.where(F.col("_winner").isNull() | (F.col("_winner") == precedence)).drop("_winner")
 
-    def _snapshot(self, through: int | None = None) -> int:
-        number = self._newest_snapshot(through)
-        if number is None:
-            raise FileNotFoundError(f"there is no table at {self.path}")
-        return number
+    def _scan(self, layers: Sequence[_Layer], schema: dict) -> DataFrame:
+        reader = self.spark.read.schema(StructType.fromJson(schema)).option("recursiveFileLookup", True)
+        return reader.parquet(*[self._under(folder) for folder, _ in layers])
+
+    def _publish(self, number: int, **manifest) -> None:
+        write_text(self.spark, self._manifest_path(number), json.dumps(manifest))
+
+    def _manifest(self, number: int) -> dict:
+        return json.loads(read_text(self.spark, self._manifest_path(number)))
+
+    def _manifest_path(self, number: int) -> str:
+        return self._under(f"_manifests/{number}.json")
+
+    def _under(self, name: str) -> str:
+        return f"{self.path}/{name}"
 
-    def _newest_snapshot(self, through: int | None = None) -> int | None:
-        numbers = [int(name.partition("-")[2]) for name in child_names(self.spark, self.path, "snapshot-[0-9]*")]
-        for number in sorted(numbers, reverse=True):
-            if (through is None or number <= through) and is_complete(self.spark, self._folder("snapshot", number)):
-                return number
-        return None
 
-    def _folder(self, kind: str, number: int) -> str:
-        return f"{self.path}/{kind}-{number}"
+def read_stored(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of whatever a job has stored at ``path``: a keyed table or a finished Parquet folder."""
+    table = KeyedTable.at(spark, path)
+    return table.read() if table else read_finished(spark, path)
+
+
+def _top(stack: Sequence[_Layer]) -> Sequence[_Layer]:
+    """The layers that are worth folding: all from the lowest one that those above it have caught up with."""
+    sizes = [n_bytes for _, n_bytes in stack]
+    return next((stack[at:] for at, size in enumerate(sizes[:-1]) if sum(sizes[at + 1 :]) >= FOLD_SHARE * size), [])
+
+
+def _values(partition_folder: str) -> list[str]:
+    return [unquote(level.partition("=")[2]) for level in partition_folder.split("/")]
 
 
 def _marked(rows: DataFrame, removes: Column) -> DataFrame:
     reject_clashes(rows.columns, [_BATCH, _REMOVED])
     return rows.withColumn(_REMOVED, removes.eqNullSafe(True))
+
+
+def _numbered(marked: DataFrame, number: int) -> DataFrame:
+    return marked.withColumn(_BATCH, F.lit(number).cast("bigint"))

@@ -59,3 +59,22 @@ def test_a_writer_that_lost_its_place_is_refused(spark, tmp_path, rows, batch):
 def test_an_absent_table_cannot_be_read(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="no table"):
         KeyedTable(spark, str(tmp_path / "absent"), ["key"]).read()
+
+
+def test_small_batches_are_folded_without_rewriting_a_large_table(spark, tmp_path):
+    stored = KeyedTable(spark, str(tmp_path), ["id"], compact_every=2)
+    stored.create(spark.range(50_000).withColumn("value", F.xxhash64("id")))
+    start = set(stored.read().inputFiles())
+    for number in range(5):
+        stored.replace(spark.range(number, number + 1), spark.range(-2, -1).withColumn("value", F.col("id") * number))
+    assert start < set(stored.read().inputFiles()) and list(tmp_path.glob("snapshot-[1-5]"))
+    assert bag(stored.read().where("id < 5")) == bag([(-2, -8)]) and stored.read().count() == 49_996
+
+
+def test_a_table_can_be_opened_by_its_path_and_tells_what_changed(spark, tmp_path, rows):
+    KeyedTable(spark, str(tmp_path), ["key"], partition_by=["key"]).create(rows(("a/b", 1), ("c", 2), ("d", 3)))
+    stored = KeyedTable.at(spark, str(tmp_path))
+    stored.replace(rows(("d", 0)), rows(("a/b", 4), ("c", 2)), note={"read": 7})
+    assert bag(stored.changes(0, 1)) == bag([("a/b", 1), ("a/b", 4), ("d", 3)]) and stored.note() == {"read": 7}
+    assert bag(stored.read(partitions=lambda key: key == "a/b")) == bag([("a/b", 4)])
+    assert KeyedTable.at(spark, str(tmp_path / "absent")) is None
