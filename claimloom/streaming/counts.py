@@ -10,14 +10,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from claimloom.functions.codes import is_drug, zip5
 from claimloom.functions.times import utc_date
-from claimloom.operators.columns import without_rows
-from claimloom.operators.joins import lookup
+from claimloom.operators.columns import union_by_name, without_rows
 from claimloom.plans.cleaning import clinician_specialties
 from claimloom.plans.feed import is_late
 from claimloom.plans.summary import NO_LABEL
 from claimloom.scratch import materialize
 from claimloom.sources.keyed_table import KeyedTable
-from claimloom.streaming.runner import first_deliveries, start
+from claimloom.streaming.runner import first_deliveries, lookup_for_batch, start
 
 LIVE_SUMMARY_KEY = ("npi", "group_practice_pac_id", "state", "zip_code", "hcpcs_code")
 
@@ -39,12 +38,14 @@ def count_procedures(
     placed = events.withColumn("zip_code", zip5()).fillna({"hcpcs_code": NO_LABEL})
     totals = placed.groupBy(*LIVE_SUMMARY_KEY).agg(F.count("*").alias("number_procedures"))
 
-    def described(groups: DataFrame) -> DataFrame:
-        joined = lookup(groups, clinicians, ["npi"])
-        return joined.select(*LIVE_SUMMARY_KEY, "primary_specialty", "final_mips_score", "number_procedures")
+    described = [*LIVE_SUMMARY_KEY, "primary_specialty", "final_mips_score", "number_procedures"]
+    no_rows = without_rows(union_by_name(without_rows(totals), clinicians)).select(described)
+    table = live_summary_table(feed.sparkSession, path).create(no_rows)
 
-    table = live_summary_table(feed.sparkSession, path).create(described(without_rows(totals)))
-    return start(totals, lambda changed, number: table.upsert(described(changed), batch=number), path, interval)
+    def publish(changed: DataFrame, number: int) -> None:
+        table.upsert(lookup_for_batch(materialize(changed), clinicians, ["npi"]).select(described), batch=number)
+
+    return start(totals, publish, path, interval)
 
 
 def daily_volume_table(spark: SparkSession, path: str) -> KeyedTable:

@@ -8,11 +8,10 @@ from claimloom.functions.missing import is_missing
 from claimloom.functions.numbers import total
 from claimloom.functions.times import utc_date
 from claimloom.operators.columns import union_by_name, without_rows
-from claimloom.operators.joins import lookup, matching
 from claimloom.operators.keys import duplicate_keys, key_counts
 from claimloom.scratch import materialize
 from claimloom.sources.keyed_table import KeyedTable
-from claimloom.streaming.runner import start
+from claimloom.streaming.runner import days_in, lookup_for_batch, start
 
 DAY = "submitted_date"
 # Each missing-value count with the column that it watches.
@@ -27,7 +26,7 @@ def health_table(spark: SparkSession, path: str) -> KeyedTable:
 
 def repeated_events_table(spark: SparkSession, path: str) -> KeyedTable:
     """The events that :func:`monitor_feed` has seen more than once, with their ``n_rows``."""
-    return KeyedTable(spark, f"{path}/repeated_events", ["event_id"])
+    return KeyedTable(spark, f"{path}/repeated_events", [DAY, "event_id"], partition_by=[DAY])
 
 
 def monitor_feed(feed: DataFrame, directory: DataFrame, path: str, interval: str | None = None) -> StreamingQuery:
@@ -35,6 +34,7 @@ def monitor_feed(feed: DataFrame, directory: DataFrame, path: str, interval: str
 
     Counts of rows are added to the stored ones. Whether an event repeats cannot be told from one batch,
     so the stream also counts deliveries per event and passes on the few events that have more than one.
+    Those are stored by day, and a batch reads only the days that it has rows for.
     """
     listed = materialize(directory.select("npi", F.lit(True).alias("is_listed")).distinct())
     gaps = [is_missing(F.col(name), feed.schema[name].dataType).alias(count) for count, name in WATCHED.items()]
@@ -48,15 +48,16 @@ def monitor_feed(feed: DataFrame, directory: DataFrame, path: str, interval: str
     def publish(batch: DataFrame, number: int) -> None:
         batch = materialize(batch)
         repeats.upsert(batch.where(F.col("n_rows").isNotNull()).select(*repeated.columns), batch=number)
-        added = materialize(_count_rows(batch.where(F.col("n_rows").isNull()), listed))
-        figures = _figures(union_by_name(added, health.read(through=number - 1)), repeats.read(through=number))
-        health.upsert(matching(figures, added, [DAY]), batch=number)
+        days = days_in(batch, F.col(DAY))
+        earlier = health.read(through=number - 1).where(F.col(DAY).cast("string").isin(days))
+        row_counts = union_by_name(_count_rows(batch.where(F.col("n_rows").isNull()), listed), earlier)
+        health.upsert(_figures(row_counts, repeats.read(number, partitions=lambda day: day in days)), batch=number)
 
     return start(union_by_name(deliveries, repeated), publish, path, interval)
 
 
 def _count_rows(deliveries: DataFrame, listed: DataFrame) -> DataFrame:
-    senders = lookup(key_counts(deliveries, [DAY, "npi", *WATCHED]), listed, ["npi"])
+    senders = lookup_for_batch(key_counts(deliveries, [DAY, "npi", *WATCHED]), listed, ["npi"])
     return senders.groupBy(DAY).agg(
         total("n_rows").alias("total_rows"),
         *[total("n_rows", where=F.col(count)).alias(count) for count in WATCHED],

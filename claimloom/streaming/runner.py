@@ -1,11 +1,12 @@
 """What all streams have in common: the file source, the removal of redeliveries and the way they start."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from claimloom.operators.joins import key_set, lookup, matching
 from claimloom.session import session_settings
 
 # Event ids are remembered for good, which needs a state store on disk rather than on the heap.
@@ -25,17 +26,19 @@ def read_arrivals(spark: SparkSession, path: str, schema: str, files_per_batch:
 def first_deliveries(feed: DataFrame) -> DataFrame:
     """Each event of a stream once, however much later it is delivered again.
 
-    There is no watermark, because any would drop late events or admit late copies; the state holds the
-    ids alone. Spark's stateful step does not combine before its shuffle, so each task first drops its
-    own copies. An event that a sender repeats without end then cannot flood one partition.
+    There is no watermark, because any would drop late events or admit late copies; the state holds the ids alone.
     """
+    return feed.dropDuplicates(["event_id"])
 
-    def drop_own_copies(batches):
-        for batch in batches:
-            _, firsts = np.unique(batch["event_id"].to_numpy(), return_index=True)
-            yield batch.take(firsts)
 
-    return feed.mapInArrow(drop_own_copies, feed.schema).dropDuplicates(["event_id"])
+def days_in(batch: DataFrame, day: Column) -> set[str]:
+    """The distinct days of a batch as text, to choose the partitions that it can affect. The calendar bounds them."""
+    return set(batch.select(day.alias("day")).agg(F.collect_set("day").cast("array<string>")).first()[0])
+
+
+def lookup_for_batch(batch: DataFrame, values: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add the columns of a large static table to a stored batch. Only the rows that the batch needs are shuffled."""
+    return lookup(batch, matching(values, key_set(batch, keys), keys), keys)
 
 
 def start(
@@ -44,7 +47,7 @@ def start(
     """Call ``write_batch(rows, number)`` with the new or changed rows of each batch, numbered from 1.
 
     Progress is saved under the output ``path``. After a stop the last batch may come again with the same
-    number and rows, so ``write_batch`` must replace what it wrote for that number. With an ``interval``
+    number and rows, so ``write_batch`` must not apply that number twice. With an ``interval``
     such as ``"1 minute"`` the stream keeps running; without one it ends when it has caught up.
     """
 

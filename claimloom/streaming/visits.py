@@ -2,17 +2,18 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from claimloom.functions.codes import is_drug
+from claimloom.functions.times import utc_date
 from claimloom.operators.columns import without_rows
-from claimloom.operators.joins import broadcast_if_few, matching
+from claimloom.operators.joins import key_set, matching
 from claimloom.operators.timeline import merge_spans
 from claimloom.scratch import materialize
 from claimloom.sources.keyed_table import KeyedTable
-from claimloom.streaming.runner import first_deliveries, start
+from claimloom.streaming.runner import days_in, first_deliveries, start
 
 PAIR = ("beneficiary_id", "npi")
 FIRST, LAST = "first_service_at", "last_service_at"
@@ -20,15 +21,16 @@ VISIT_GAP = timedelta(minutes=30)
 
 
 def visit_table(spark: SparkSession, path: str) -> KeyedTable:
-    """The table that :func:`track_visits` keeps."""
-    return KeyedTable(spark, path, [*PAIR, FIRST])
+    """The table that :func:`track_visits` keeps, partitioned by the days on which a visit starts and ends."""
+    return KeyedTable(spark, path, [*PAIR, FIRST, LAST], partition_by=[FIRST, LAST])
 
 
 def track_visits(feed: DataFrame, path: str, interval: str | None = None, gap: timedelta = VISIT_GAP) -> StreamingQuery:
     """Keep one row per visit: a run of events with no more than ``gap`` between one and the next.
 
     Spark's session windows close for good at a watermark, but here a late event may still extend a visit
-    or join two. So each batch is merged with the stored visits that it can reach, and replaces them.
+    or join two. So each batch is merged with the stored visits that it can reach, and replaces them. It reads
+    and writes only the days that lie within ``gap`` of its events.
     """
     events = first_deliveries(feed.select("event_id", *PAIR, "service_at", is_drug().alias("is_drug")).dropna())
     moments = events.select(
@@ -40,12 +42,14 @@ def track_visits(feed: DataFrame, path: str, interval: str | None = None, gap: t
     )
     table = visit_table(feed.sparkSession, path).create(without_rows(moments))
 
+    def day_of_service(shift: timedelta) -> Column:
+        return utc_date(F.timestamp_micros(F.unix_micros(FIRST) + shift // timedelta(microseconds=1)))
+
     def publish(batch: DataFrame, number: int) -> None:
         batch = materialize(batch)
-        n_events, earliest = batch.agg(F.count("*"), F.unix_micros(F.min(FIRST))).first()
-        horizon = F.timestamp_micros(F.lit(earliest).cast("bigint") - gap // timedelta(microseconds=1))
-        recent = table.read(through=number - 1).where(F.col(LAST) >= horizon)
-        reached = materialize(matching(recent, broadcast_if_few(batch.select(*PAIR), n_events), PAIR))
+        days = days_in(batch, F.explode(F.sequence(day_of_service(-gap), day_of_service(gap))))
+        nearby = table.read(number - 1, partitions=lambda first, last: any(first <= day <= last for day in days))
+        reached = materialize(matching(nearby, key_set(batch, PAIR), PAIR))
         merged = merge_spans(batch.unionByName(reached), PAIR, FIRST, LAST, gap, ["n_events", "n_drugs"])
         table.replace(reached, merged, batch=number)
 

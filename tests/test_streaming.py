@@ -1,6 +1,7 @@
 """Streams, on events that arrive late and twice, with a crash between writing a batch and saving progress."""
 
 import math
+import re
 from datetime import date
 from pathlib import Path
 
@@ -10,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 
 from claimloom.schemas import QUALITY_UPDATES_SCHEMA, SERVICE_FEED_SCHEMA
 from claimloom.streaming import counts, health, ingest, runner, scores, visits
-from tests.compare import bag
+from tests.compare import bag, physical_plan
 from tests.made_up import SOURCES, arrow_table, at, table
 
 DAY, WEEK = 1440, 7 * 1440
@@ -38,6 +39,8 @@ def replay(spark, tmp_path, monkeypatch):
     """Run ``job(stream, path)`` after each delivery; after the last it first crashes once. Returns the path."""
 
     def crashing_start(stream, write_batch, path, interval):
+        assert not re.search("Python|Arrow|Pandas", physical_plan(stream))
+
         def write_and_crash(rows, number):
             write_batch(rows, number)
             raise InterruptedError("crashed")
@@ -112,6 +115,30 @@ def test_late_events_extend_and_join_visits(spark, replay):
     assert bag(stored.read()) == bag([(7, "1", at(5), at(70), 4, 1), other])
 
 
+@pytest.mark.parametrize("job", [visits.track_visits, health.monitor_feed])
+def test_a_batch_for_one_day_neither_reads_nor_rewrites_the_files_of_another(spark, tmp_path, job):
+    def deliver(name: str, events: list[dict]) -> dict[Path, bytes]:
+        pq.write_table(arrow_table(SOURCES["service_feed"], events * 2), tmp_path / "inbox" / name)
+        feed = runner.read_arrivals(spark, f"{tmp_path}/inbox", SERVICE_FEED_SCHEMA)
+        directory = [table(spark, "npi", [])] if job is health.monitor_feed else []
+        job(feed, *directory, f"{tmp_path}/output").awaitTermination()
+        return {file: file.read_bytes() for file in tmp_path.glob("output/**/*=2018-01-01/*.parquet")}
+
+    (tmp_path / "inbox").mkdir()
+    first_day = deliver("1.parquet", [event(1, 600), event(2, DAY + 600)])
+    # The files are deliberately corrupted, so that reading one would fail.
+    for file in first_day:
+        file.write_bytes(b"unreadable")
+    assert first_day and deliver("2.parquet", [event(3, DAY + 610)]) == dict.fromkeys(first_day, b"unreadable")
+
+
+def test_a_visit_that_lasts_for_days_is_found_from_any_of_them(spark, replay):
+    stay = [event(n, DAY - 10 + 30 * n) for n in range(100)]
+    deliveries = (stay, [event(200, 2 * DAY + 700)], [event(201, DAY - 40), event(202, 4 * DAY)])
+    stored = visits.visit_table(spark, replay(visits, visits.track_visits, deliveries))
+    assert bag(stored.read().select("first_service_at", "n_events")) == bag([(at(DAY - 40), 102), (at(4 * DAY), 1)])
+
+
 def test_the_latest_score_wins_even_if_it_is_lower_or_came_first(spark, replay):
     quality = table(spark, "npi, final_mips_score double", [("1", 90.0), ("2", 70.0), (None, 1.0)])
     first = [(1, at(20), "1", "50"), (2, at(20), "1", "40"), (3, at(30), "2", "N/A")]
