@@ -9,7 +9,7 @@ from claimloom.functions.codes import is_drug, service_kind, zip5
 from claimloom.functions.numbers import percent, total
 from claimloom.operators.columns import literal_rows, union_by_name
 from claimloom.operators.grain import at_levels
-from claimloom.operators.joins import lookup
+from claimloom.operators.joins import lookup, matching, measured, skew_join
 from claimloom.operators.ranking import top_k
 from claimloom.schemas import PROCEDURE_COLUMNS
 
@@ -20,6 +20,7 @@ SCOPES = {
     "practice": ("group_practice_pac_id", "private_practice_name"),
 }
 SCOPE_COLUMNS = (*SCOPES["zip"], *SCOPES["practice"])
+PAGE_KEY = ("scope", *SCOPE_COLUMNS)
 # The levels of the geographic drill-down.
 GEOGRAPHY = {
     "nation": (),
@@ -29,6 +30,7 @@ GEOGRAPHY = {
 }
 # The panels that rank an attribute by its number of clinicians.
 RANKED_PANELS = {"specialty": "primary_specialty", "school": "medical_school_name"}
+PANELS = ["procedure", "drug", *RANKED_PANELS]
 # What the four panels read, apart from the scope, the clinician and the count.
 PANEL_INPUTS = (*PROCEDURE_COLUMNS, *RANKED_PANELS.values())
 PANEL_COLUMNS = ("panel", "hcpcs_code", "label", "n", "pct", "rank")
@@ -69,23 +71,44 @@ def within(
     return rows
 
 
+def name_contains(name: str, search: str) -> Column:
+    """Whether the named column has the text ``search`` in it, in any case. No character is a wildcard."""
+    return F.lower(name).contains(F.lower(F.lit(search)))
+
+
 def panels(summary: DataFrame, per: Sequence[str] = (), k: int = TOP_N) -> DataFrame:
     """A dashboard page: the procedure, drug, specialty and school panels over all rows, or ``per`` group."""
-    mixes = _mix(summary.withColumn("panel", service_kind()), [*per, "panel"])
-    attributes = [F.col(name).alias(panel) for panel, name in RANKED_PANELS.items()]
-    labels = summary.unpivot([*per, "npi"], attributes, "panel", "label")
-    rankings = _most_common(labels, [*per, "panel"], "label", k)
-    return union_by_name(
-        mixes.withColumnsRenamed({"hcpcs_description": "label", "number_procedures": "n"}),
-        rankings.withColumnRenamed("n_clinicians", "n"),
-    ).select(*per, *PANEL_COLUMNS)
+    return _panels(summary, summary, per, k)
+
 
+def named_practice_pages(summary: DataFrame, search: str, k: int = TOP_N) -> DataFrame:
+    """The page of each practice that has ``search`` in one of its names, over its rows under all its names.
 
-def dashboard_extract(summary: DataFrame, k: int = TOP_N) -> DataFrame:
-    """The page of every state, ZIP code and practice: twelve reports from two scans of the summary."""
-    scoped = at_levels(summary, "scope", SCOPES)
+    Practices that share a name stay apart. Each is shown under the greatest of its names that match.
+    """
+    practice, name = SCOPES["practice"]
+    found = measured(summary.where(name_contains(name, search)).groupBy(practice).agg(F.max(name).alias(name)))
+    return panels(skew_join(summary.drop(name), found, [practice]), [practice, name], k)
+
+
+def on_pages(summary: DataFrame) -> DataFrame:
+    """Each row once for every page that it counts on, with that page's ``PAGE_KEY``."""
     has_page = (F.col("scope") != "practice") | F.col("group_practice_pac_id").isNotNull()
-    return panels(scoped.where(has_page), ["scope", *SCOPE_COLUMNS], k)
+    return at_levels(summary, "scope", SCOPES).where(has_page)
+
+
+def dashboard_extract(summary: DataFrame, pages: DataFrame | None = None, k: int = TOP_N) -> DataFrame:
+    """The page of every state, ZIP code and practice, or only ``pages``: twelve reports from two scans.
+
+    The rankings need no codes, so their rows are reduced to one per clinician and place before each is repeated
+    for its three pages.
+    """
+
+    def wanted(rows: DataFrame) -> DataFrame:
+        return on_pages(rows) if pages is None else matching(on_pages(rows), pages, PAGE_KEY, nulls_match=True)
+
+    clinicians = summary.select(*SCOPE_COLUMNS, "npi", *RANKED_PANELS.values()).distinct()
+    return _panels(wanted(summary), wanted(clinicians), PAGE_KEY, k)
 
 
 def geography_rollup(summary: DataFrame) -> DataFrame:
@@ -120,6 +143,17 @@ def state_vs_national_mix(summary: DataFrame) -> DataFrame:
     return compared.withColumn("ratio", F.col("state_pct") / F.col("national_pct"))
 
 
+def _panels(services: DataFrame, clinicians: DataFrame, per: Sequence[str], k: int) -> DataFrame:
+    mixes = _mix(services.withColumn("panel", service_kind()), [*per, "panel"])
+    attributes = [F.col(name).alias(panel) for panel, name in RANKED_PANELS.items()]
+    labels = clinicians.unpivot([*per, "npi"], attributes, "panel", "label")
+    rankings = _most_common(labels, [*per, "panel"], "label", k)
+    return union_by_name(
+        mixes.withColumnsRenamed({"hcpcs_description": "label", "number_procedures": "n"}),
+        rankings.withColumnRenamed("n_clinicians", "n"),
+    ).select(*per, *PANEL_COLUMNS)
+
+
 def _scoped(summary: DataFrame, scope: str) -> DataFrame:
     """Solo clinicians belong to a state and a ZIP code, but to no practice."""
     if scope not in SCOPES:

@@ -4,10 +4,12 @@ import re
 
 import pytest
 
+from claimloom.plans.dashboard import dashboard_extract
 from claimloom.plans.summary import attach_scores
 from claimloom.queries.catalog import named_queries
 from claimloom.queries.inputs import Inputs
 from claimloom.session import session_settings
+from claimloom.sources.parquet import write_parquet
 from tests.compare import physical_plan
 
 
@@ -64,3 +66,18 @@ def test_a_profile_scans_its_table_once(plan_of):
 def test_scores_that_nobody_reads_are_not_joined(spark, odd_dir):
     inputs = Inputs(spark, odd_dir)
     assert "Join" not in physical_plan(attach_scores(inputs.feed, inputs.quality).drop("final_mips_score"))
+
+
+def test_the_summary_scans_the_billing_lines_once_and_counts_hot_keys_once(spark, spread_out, odd_dir):
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "5000"}):
+        summary = named_queries()["summary_weighted"](spark, odd_dir)
+        summary.collect()
+        plan = physical_plan(summary)
+    assert len(re.findall("FileScan .*utilization_raw", plan)) == 1
+    assert len(re.findall("FileScan .*providers_raw", plan)) <= 2 and plan.count("TakeOrderedAndProject") <= 1
+
+
+def test_rankings_are_reduced_to_clinicians_before_they_are_repeated_per_page(spark, odd_dir, tmp_path):
+    plan = physical_plan(dashboard_extract(write_parquet(Inputs(spark, odd_dir).summary, str(tmp_path))))
+    below_the_copies = plan.rpartition("Generate explode")[2]
+    assert "HashAggregate" in below_the_copies and "hcpcs_code" not in below_the_copies
