@@ -1,52 +1,48 @@
-"""The command line: one subcommand per job.
+"""The command line: one subcommand per job."""
 
-A command is a function of the session. Its plain parameters become positional arguments, its keyword-only
-ones options, and its docstring the help text.
-"""
-
-import argparse
-import inspect
-import logging
-from collections.abc import Callable, Sequence
-from typing import Literal, get_args, get_origin
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from claimloom.jobs import intake, serving, updates
+from claimloom.commands import CommandLine
+from claimloom.jobs import incremental, intake, serving, updates
 from claimloom.jobs.refresh import run_refresh
 from claimloom.jobs.seed import run_seed
-from claimloom.jobs.summarize import DATABASE_SCHEMA, DATABASE_TABLE, publish_summary, run_summary, run_weighted_summary
+from claimloom.jobs.summarize import (
+    DATABASE_SCHEMA,
+    DATABASE_TABLE,
+    publish_summary,
+    run_summary,
+    run_weighted_summary,
+    sync_summary,
+)
 from claimloom.operators import keys
 from claimloom.operators import profile as profiling
 from claimloom.plans.changes import directory_history
 from claimloom.plans.cleaning import clean_providers, clean_quality, standard_names
-from claimloom.plans.dashboard import panels, within
+from claimloom.plans.dashboard import named_practice_pages, panels, within
 from claimloom.queries.catalog import named_queries
 from claimloom.schemas import HEADER_ALIASES, QUALITY_UPDATES_SCHEMA, SERVICE_FEED_SCHEMA
-from claimloom.session import get_session
 from claimloom.sources.csv import read_csv
 from claimloom.sources.jdbc import DatabaseTable
+from claimloom.sources.keyed_table import KeyedTable, read_stored
 from claimloom.sources.lines import read_lines
-from claimloom.sources.parquet import read_finished, read_parquet, write_parquet
+from claimloom.sources.parquet import read_parquet
 from claimloom.sources.views import run_sql
 from claimloom.streaming import counts, health, ingest, scores, visits
 from claimloom.streaming.runner import read_arrivals
 
-COMMANDS: dict[str, Callable[..., DataFrame | None]] = {}
 SUMMARY_TABLE = f"{DATABASE_SCHEMA}.{DATABASE_TABLE}"
-SHOWN_ROWS = 50
-
 
-def command(function: Callable[..., DataFrame | None]) -> Callable[..., DataFrame | None]:
-    """Offer the function as a subcommand. A DataFrame that it returns is shown, or written to ``--output``."""
-    COMMANDS[function.__name__.replace("_", "-")] = function
-    return function
+PROGRAM = CommandLine("claimloom", "Clean, check and summarize clinicians' services.")
+command, main = PROGRAM.command, PROGRAM.run
 
 
 @command
-def seed(spark, providers_csv, utilization_csv, events, *, multiline=False) -> None:
+def seed(spark, providers_csv, utilization_csv, events) -> None:
     """Stage 1: clean and join the yearly files, and write one event per service."""
-    run_seed(spark, providers_csv, utilization_csv, events, multiline)
+    run_seed(spark, providers_csv, utilization_csv, events)
 
 
 @command
@@ -58,21 +54,27 @@ def summarize(
     *,
     with_quality=False,
     text_ids=False,
-    multiline=False,
     database_url=None,
     database_table=SUMMARY_TABLE,
 ) -> None:
     """Stage 2: count the events into the summary, and load it into a database if one is given."""
     database = _database(database_url, database_table)
-    run_summary(spark, events, quality_csv, summary, database, with_quality, text_ids, multiline)
+    run_summary(spark, events, quality_csv, summary, database, with_quality, text_ids)
 
 
 @command
 def publish(spark, summary, database_url, *, database_table=SUMMARY_TABLE) -> None:
-    """Replace a database table with the stored summary."""
+    """Replace the rows of a database table with the stored summary."""
     publish_summary(spark, summary, _database(database_url, database_table))
 
 
+@command
+def sync(spark, summary, database_url, *, since_batch=0, database_table=SUMMARY_TABLE) -> None:
+    """Carry the changes to an updated summary into its published table, and print the batch to name next time."""
+    database = _database(database_url, database_table)
+    print(sync_summary(updates.summary_table(spark, summary), database, since_batch))
+
+
 @command
 def refresh(
     spark,
@@ -81,19 +83,19 @@ def refresh(
     quality_csv,
     folder,
     *,
-    multiline=False,
+    text_ids=False,
     database_url=None,
     database_table=SUMMARY_TABLE,
 ) -> DataFrame:
     """Run both stages, skipping what is up to date, and report the rows at every step."""
     database = _database(database_url, database_table)
-    return run_refresh(spark, providers_csv, utilization_csv, quality_csv, folder, database, multiline)
+    return run_refresh(spark, providers_csv, utilization_csv, quality_csv, folder, database, text_ids)
 
 
 @command
-def weighted_summary(spark, providers_csv, utilization_csv, summary, *, multiline=False) -> None:
+def weighted_summary(spark, providers_csv, utilization_csv, summary) -> None:
     """Write the summary straight from the yearly files, without making events."""
-    run_weighted_summary(spark, providers_csv, utilization_csv, summary, multiline)
+    run_weighted_summary(spark, providers_csv, utilization_csv, summary)
 
 
 @command
@@ -105,20 +107,23 @@ def dashboard(spark, summary, extract) -> None:
 @command
 def by_state(spark, summary, folder) -> None:
     """Store a summary for fast lookups by state, ZIP code and practice."""
-    serving.store_by_state(read_finished(spark, summary), folder)
+    serving.store_by_state(read_stored(spark, summary), folder)
 
 
 @command
 def star(spark, summary, folder) -> None:
     """Store a summary as three dimension tables and a fact table."""
-    serving.store_as_star(read_finished(spark, summary), folder)
+    serving.store_as_star(read_stored(spark, summary), folder)
 
 
 @command
-def page(spark, summary, *, state=None, zip_code=None, practice=None) -> DataFrame:
-    """Report the dashboard page of a state, ZIP code or practice from a stored summary."""
+def page(spark, summary, *, state=None, zip_code=None, practice=None, practice_name=None) -> DataFrame:
+    """Report the dashboard page of a state, ZIP code or practice, or of each practice with a text in its name."""
     rows = within(serving.read_summary(spark, summary), state, zip_code, practice)
-    return panels(rows).orderBy(["panel", "n", "label"], ascending=[False, False, True])
+    order = [F.desc("panel"), F.desc("n"), "label"]
+    if practice_name is None:
+        return panels(rows).orderBy(*order)
+    return named_practice_pages(rows, practice_name).orderBy("group_practice_pac_id", *order)
 
 
 @command
@@ -128,6 +133,20 @@ def load_extracts(spark, dataset: Literal["providers", "utilization", "quality"]
     return intake.intake_table(spark, table, "rejected_files").read()
 
 
+@command
+def start_sources(spark, providers, utilization, quality, sources) -> None:
+    """Store the three yearly tables as the sources that deliveries are added to."""
+    for dataset, path in {"providers": providers, "utilization": utilization, "quality": quality}.items():
+        incremental.start_source(sources, dataset, _source(spark, path))
+
+
+@command
+def deliver(spark, csv_folder, sources, summary, extract) -> DataFrame:
+    """Merge delivered CSV files into the stored sources, summary and dashboard; report the rejected files."""
+    incremental.apply_delivery(read_lines(spark, csv_folder), sources, summary, extract)
+    return intake.intake_table(spark, sources, "rejected_files").read()
+
+
 @command
 def screen_billing(spark, utilization, folder) -> None:
     """Split billing lines into accepted and quarantined ones."""
@@ -148,12 +167,19 @@ def update_billing(spark, utilization, log, table) -> DataFrame:
 
 
 @command
-def update_summary(spark, providers, billing_table, log, table) -> DataFrame:
-    """Refresh the stored summary after update-billing has applied LOG, or build it if absent; report what moved."""
-    sources = _source(spark, providers), updates.billing_table(spark, billing_table).read()
+def update_summary(spark, providers, utilization, log, table) -> DataFrame:
+    """Refresh the stored summary once LOG has been merged into its source, or build it if absent; report what moved."""
+    sources = _source(spark, providers), _source(spark, utilization)
     return updates.refresh_summary(updates.start_summary(table, *sources), *sources, read_parquet(spark, log))
 
 
+@command
+def update_dashboard(spark, directory_table, billing_table, summary, extract) -> None:
+    """Bring the stored summary and dashboard extract into line with the updated sources, or build them if absent."""
+    sources = updates.directory_table(spark, directory_table), updates.billing_table(spark, billing_table)
+    incremental.follow_summary(extract, incremental.follow_sources(summary, *sources))
+
+
 @command
 def history(spark, providers, log) -> DataFrame:
     """Report every version of every directory location, with the period in which it held."""
@@ -241,54 +267,12 @@ def query(spark, name: Literal[tuple(named_queries())], data_dir) -> DataFrame:
     return named_queries()[name](spark, data_dir)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser for all ``COMMANDS``."""
-    parser = argparse.ArgumentParser("claimloom", description="Clean, check and summarize clinicians' services.")
-    subcommands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    for name, function in COMMANDS.items():
-        subparser = subcommands.add_parser(name, help=function.__doc__, description=function.__doc__)
-        signature = inspect.signature(function)
-        for parameter in list(signature.parameters.values())[1:]:
-            _add_argument(subparser, parameter)
-        if signature.return_annotation is DataFrame:
-            subparser.add_argument("--output", help=f"write all rows to this Parquet folder; else show {SHOWN_ROWS}")
-    return parser
-
-
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run the subcommand that the arguments name."""
-    arguments = vars(build_parser().parse_args(argv))
-    name, output = arguments.pop("command"), arguments.pop("output", None)
-    logging.basicConfig()
-    logging.getLogger("claimloom").setLevel(logging.INFO)
-    try:
-        result = COMMANDS[name](get_session(f"claimloom {name}"), **arguments)
-    except (ValueError, FileNotFoundError) as faulty_input:
-        raise SystemExit(f"claimloom {name}: {faulty_input}") from faulty_input
-    if output:
-        write_parquet(result, output)
-    elif result is not None:
-        result.show(SHOWN_ROWS, truncate=False)
-
-
-def _add_argument(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    option = "--" + parameter.name.replace("_", "-")
-    if parameter.kind is not parameter.KEYWORD_ONLY:
-        choices = get_args(parameter.annotation) if get_origin(parameter.annotation) is Literal else None
-        hint = "one of: %(choices)s" if choices else None
-        parser.add_argument(parameter.name, metavar=parameter.name.upper(), choices=choices, help=hint)
-    elif parameter.default is False:
-        parser.add_argument(option, action="store_true")
-    else:
-        several = isinstance(parameter.default, tuple)
-        parser.add_argument(option, default=parameter.default, nargs="+" if several else None)
-
-
 def _source(spark: SparkSession, path: str) -> DataFrame:
-    """A source table under standard column names: CSV if its name ends in ``.csv``, else Parquet."""
+    """A source table under standard column names: CSV if its name ends in ``.csv``, else keyed or plain Parquet."""
     if path.rstrip("/").endswith((".csv", ".csv.gz")):
         return read_csv(spark, path, aliases=HEADER_ALIASES)
-    return standard_names(read_parquet(spark, path))
+    keyed = KeyedTable.at(spark, path)
+    return standard_names(keyed.read() if keyed else read_parquet(spark, path))
 
 
 def _feed(spark: SparkSession, inbox: str) -> DataFrame:

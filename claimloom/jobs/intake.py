@@ -21,15 +21,17 @@ def load_extracts(lines: DataFrame, dataset: str, path: str) -> DataFrame:
     corrected. Returns all stored records.
     """
     delivered = lines.where(dataset_of() == dataset)
-    files = check_files(delivered)
-    parts = {
-        "rejected_files": files.where(F.col("status") != "ok"),
-        "faulty_lines": faulty_lines(delivered),
-        "records": parse_dataset(delivered, dataset),
-    }
+    set_aside(delivered, path)
+    records = intake_table(lines.sparkSession, path)
+    records.replace(delivered.select("file_name").distinct(), parse_dataset(delivered, dataset))
+    return records.read()
+
+
+def set_aside(lines: DataFrame, path: str) -> None:
+    """Note under ``path`` which of the files are rejected and which of their lines are faulty, and why."""
+    parts = {"rejected_files": check_files(lines).where(F.col("status") != "ok"), "faulty_lines": faulty_lines(lines)}
     for part, rows in parts.items():
-        intake_table(lines.sparkSession, path, part).replace(delivered.select("file_name").distinct(), rows)
-    return intake_table(lines.sparkSession, path).read()
+        intake_table(lines.sparkSession, path, part).replace(lines.select("file_name").distinct(), rows)
 
 
 def quarantine_lines(lines: DataFrame, path: str) -> DataFrame:

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from claimloom.functions.digests import checksum
 from claimloom.plans.dashboard import SCOPE_COLUMNS, dashboard_extract
 from claimloom.plans.star import rejoin, split_summary
-from claimloom.schemas import SUMMARY_KEY
+from claimloom.schemas import SUMMARY_IDS, SUMMARY_KEY
 from claimloom.session import session_settings
-from claimloom.sources.parquet import read_finished, write_parquet, write_partitioned
+from claimloom.sources.keyed_table import read_stored
+from claimloom.sources.parquet import write_parquet, write_partitioned
 
 
 def refresh_dashboard(spark: SparkSession, summary_path: str, extract_path: str) -> DataFrame:
@@ -22,15 +23,22 @@ def store_by_state(summary: DataFrame, path: str) -> DataFrame:
     """Store the summary with a folder per state, in order of ZIP code and practice. Returns the stored rows.
 
     Spark files an empty state together with the null one, so the two are made equal before sorting.
+    ``summary`` is scanned twice, so pass a stored one.
     """
     states = summary.withColumn("state", F.nullif("state", F.lit("")))
     return write_partitioned(states, path, ["state"], ["zip_code", "private_practice_name"])
 
 
 def read_summary(spark: SparkSession, path: str) -> DataFrame:
-    """Scan a stored summary. If it is stored by state, states stay text even where they look like numbers."""
+    """Scan a stored summary for the dashboard. Raises unless its identifiers are text.
+
+    If it is stored by state, states stay text even where they look like numbers.
+    """
     with session_settings(spark, {"spark.sql.sources.partitionColumnTypeInference.enabled": "false"}):
-        return read_finished(spark, path)
+        summary = read_stored(spark, path)
+    if any(dtype != "string" for name, dtype in summary.dtypes if name in SUMMARY_IDS):
+        raise ValueError(f"{path} has integer identifiers and so no letter codes; write it with text identifiers")
+    return summary
 
 
 def store_as_star(summary: DataFrame, path: str) -> dict[str, DataFrame]:

@@ -67,17 +67,26 @@ def parse_dataset(lines: DataFrame, dataset: str) -> DataFrame:
 
     Blank lines, repeated headers and badly quoted lines are skipped. Empty and absent fields are null.
     """
+    return _records(lines, dataset).drop("line_no", "fits_header")
+
+
+def usable_records(lines: DataFrame, dataset: str) -> DataFrame:
+    """The records of :func:`parse_dataset` that are not among the :func:`faulty_lines`, with their ``line_no``."""
+    return _records(lines, dataset).where("fits_header").drop("fits_header")
+
+
+def _records(lines: DataFrame, dataset: str) -> DataFrame:
     wanted = REQUIRED_COLUMNS[dataset]
     positions = F.array(*[F.array_position("names", name).cast("int") for name in wanted])
     sound = _headers(lines).where((dataset_of() == dataset) & (_file_status() == "ok"))
-    layouts = sound.select("file_name", "header", positions.alias("positions"))
+    layouts = sound.select("file_name", "header", positions.alias("positions"), F.size("names").alias("n_fields"))
 
     text = F.col("line_text")
     records = _data_lines(lines, layouts).where((text != F.col("header")) & ~is_blank(text) & is_well_quoted(text))
     values = F.transform("positions", lambda position: unquote(F.try_element_at("fields", position)))
     bound = records.withColumn("fields", split_fields(text)).withColumn("values", values)
     named = [F.nullif(F.col("values")[slot], F.lit("")).alias(name) for slot, name in enumerate(wanted)]
-    return bound.select("file_name", *named)
+    return bound.select("file_name", "line_no", (F.size("fields") == F.col("n_fields")).alias("fits_header"), *named)
 
 
 def _data_lines(lines: DataFrame, per_file: DataFrame) -> DataFrame:

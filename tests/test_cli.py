@@ -5,7 +5,7 @@ import shutil
 import pyarrow.parquet as pq
 import pytest
 
-from claimloom.cli import COMMANDS, main
+from claimloom.cli import PROGRAM, main
 from tests.made_up import SOURCES, arrow_table, at, small_delivery
 
 
@@ -21,7 +21,7 @@ def run(spark, tmp_path_factory):
     return run_command
 
 
-@pytest.mark.parametrize("name", COMMANDS)
+@pytest.mark.parametrize("name", PROGRAM.commands)
 def test_every_command_explains_itself(name, capsys):
     with pytest.raises(SystemExit, match="0"):
         main([name, "--help"])
@@ -83,6 +83,22 @@ def test_a_restatement_reaches_the_stored_summary(run, tmp_path):
     assert restate(2, "4.5") == [("2", 6, 10, "changed")]
 
 
+def test_a_directory_change_reaches_the_dashboard_page(run, tmp_path):
+    delivery, log, directory, summary = small_delivery(tmp_path), *(tmp_path / name for name in ("log", "d", "s"))
+
+    def pages_after(update_id: int, change_type: str) -> set[tuple]:
+        place = {"npi": "9", "group_practice_pac_id": "30", "organization_legal_name": "New Clinic"}
+        change = {"update_id": update_id, "changed_at": at(update_id), "change_type": change_type, **place}
+        pq.write_table(arrow_table(SOURCES["provider_updates"], [change]), log)
+        run("update-directory", delivery.providers, log, directory)
+        run("update-summary", directory, delivery.utilization, log, summary)
+        page = run("page", summary, "--practice-name", "new", rows=True)
+        return {(row["group_practice_pac_id"], row["hcpcs_code"], row["n"]) for row in page}
+
+    assert pages_after(1, "delete") == set()
+    assert pages_after(2, "upsert") == {("30", "99213", 7)}
+
+
 def test_loading_extracts_reports_rejected_files(run, tmp_path):
     (tmp_path / "in").mkdir()
     (tmp_path / "in" / "quality_1.csv").write_text("NPI,Score\n1,80\n")

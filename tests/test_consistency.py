@@ -28,8 +28,8 @@ def test_the_database_holds_what_the_two_stages_make_from_csv(spark, odd_dir, re
     paths = {name: f"{tmp_path}/{name}" for name in ("providers_raw", "utilization_raw", "quality_raw")}
     for name, path in paths.items():
         write_csv(Inputs(spark, odd_dir).table(name), path)
-    run_seed(spark, paths["providers_raw"], paths["utilization_raw"], f"{tmp_path}/events", multiline=True)
-    summary = run_summary(spark, f"{tmp_path}/events", paths["quality_raw"], f"{tmp_path}/summary", multiline=True)
+    run_seed(spark, paths["providers_raw"], paths["utilization_raw"], f"{tmp_path}/events")
+    summary = run_summary(spark, f"{tmp_path}/events", paths["quality_raw"], f"{tmp_path}/summary")
     assert bag(result("publish_summary_database")) == bag(summary)
 
 

@@ -23,7 +23,7 @@ AWKWARD_TEXT = [" padded ", 'a "quote"', "back\\slash", "a,b", "#hash", "two\nli
 def test_csv_keeps_all_text_but_reads_empty_as_null(spark, tmp_path):
     rows = [(text, "x") for text in AWKWARD_TEXT]
     write_csv(table(spark, "a, b", [*rows, ("", "x")]).toDF("Some Text", "B.1"), str(tmp_path))
-    read_back = read_csv(spark, str(tmp_path), required=["some_text"], multiline=True)
+    read_back = read_csv(spark, str(tmp_path), required=["some_text"])
     assert read_back.columns == ["some_text", "b.1"]
     assert bag(read_back) == bag([*rows, (None, "x")])
 
@@ -37,12 +37,21 @@ def test_csv_with_a_faulty_header_is_refused(spark, tmp_path, content, complaint
         read_csv(spark, str(tmp_path / "a.csv"), required=["npi"])
 
 
-@pytest.mark.parametrize("multiline", [False, True])
+@pytest.mark.parametrize("remark", ["x", "two\nlines"])
 @pytest.mark.parametrize("header", ["\ufeffNPI,Remark,Score", '\ufeff"NPI"," A, b ",Score', "NPI,,Score"])
-def test_csv_as_spreadsheets_export_it(spark, tmp_path, header, multiline):
-    (tmp_path / "a.csv").write_bytes(f"{header}\r\n1,x,80\r\n,,\r\n".encode())
-    rows = read_csv(spark, str(tmp_path), required=["npi", "score"], multiline=multiline)
-    assert bag(rows) == bag([("1", "x", "80"), (None, None, None)])
+def test_csv_as_spreadsheets_export_it(spark, tmp_path, header, remark):
+    (tmp_path / "a.csv").write_bytes(f'{header}\r\n1,"{remark}",80\r\n,,\r\n'.encode())
+    rows = read_csv(spark, str(tmp_path), required=["npi", "score"])
+    assert bag(rows) == bag([("1", remark, "80"), (None, None, None)])
+
+
+def test_a_plain_file_is_split_among_tasks_while_a_quoted_line_break_beside_it_survives(spark, tmp_path):
+    (tmp_path / "plain.csv").write_text("id,name\n" + "".join(f'{n},"A, ""B"""\n' for n in range(3000)))
+    (tmp_path / "with break.csv").write_text("id,name\n" + "".join(f'{n},"ACME\nCLINIC"\n' for n in range(3000)))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4000"}):
+        tasks = read_csv(spark, str(tmp_path)).select("name", F.spark_partition_id().alias("task"))
+        found = bag(tasks.groupBy("name").agg(F.count("*"), F.count_distinct("task") >= 10))
+    assert found == bag([('A, "B"', 3000, True), ("ACME\nCLINIC", 3000, False)])
 
 
 def test_csv_files_with_different_column_orders_are_not_mixed_up(spark, tmp_path):
@@ -102,7 +111,7 @@ def test_a_load_with_doubled_rows_is_repeated(spark, database, monkeypatch):
 
     def ask_after_a_repeated_task(*question):
         if doublings and doublings.pop():
-            rows.limit(2).write.jdbc(database.url, database.name, "append")
+            rows.limit(2).write.jdbc(database.url, question[1].name, "append")
         return ask(*question)
 
     monkeypatch.setattr(jdbc, "_ask", ask_after_a_repeated_task)
@@ -110,7 +119,30 @@ def test_a_load_with_doubled_rows_is_repeated(spark, database, monkeypatch):
     assert bag(jdbc.read_jdbc(spark, database)) == bag(rows)
     doublings += [1, 1]
     with pytest.raises(RuntimeError, match="expected 5 rows"):
-        jdbc.write_jdbc(rows, database, attempts=2)
+        jdbc.write_jdbc(rows.withColumn("id", -F.col("id")), database, attempts=2)
+    assert bag(jdbc.read_jdbc(spark, database)) == bag(rows)
+
+
+def test_loads_and_merges_keep_an_index_that_others_added_and_fail_as_a_whole(spark, database):
+    def rows(*values):
+        return table(spark, "npi, n int", values)
+
+    jdbc.write_jdbc(rows(("0", 0)), database, indexed=["npi"])
+    jdbc.execute(spark, database, [f'CREATE UNIQUE INDEX added_by_others ON {database.name} ("n")'])
+    jdbc.write_jdbc(rows(("1", 1), ("1 ", 2), ("2", 3), (None, 4)), database, indexed=["npi"])
+    jdbc.merge_jdbc(rows(("1", 5), ("3", 6)), table(spark, "npi", zip("123")), database)
+
+    with pytest.raises(Exception, match="ADDED_BY_OTHERS"):
+        jdbc.merge_jdbc(rows(("1", 2)), table(spark, "npi", zip("1")), database)
+    with pytest.raises(Exception, match="ADDED_BY_OTHERS"):
+        jdbc.write_jdbc(rows(("8", 8), ("9", 8)), database)
+    assert bag(jdbc.read_jdbc(spark, database)) == bag([("1", 5), ("1 ", 2), ("3", 6), (None, 4)])
+
+
+def test_a_cluster_gets_no_embedded_database():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: "hdfs://made-up/shared")
+    with pytest.raises(RuntimeError, match="local session"):
+        jdbc.embedded_database_url(SimpleNamespace(conf={}, sparkContext=context))
 
 
 def test_credentials_are_read_when_needed_and_never_shown(monkeypatch):
