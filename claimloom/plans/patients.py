@@ -1,11 +1,16 @@
-"""Distinct patients per area. Patient counts cannot be added up, but their sketches can be merged."""
+"""Where patients are, and where they go next. Patient counts cannot be added up, but their sketches can be merged."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimloom.functions.codes import zip5
+from claimloom.functions.numbers import percent
+from claimloom.functions.times import utc_date
 from claimloom.operators.grain import at_levels
+from claimloom.operators.joins import lookup
+from claimloom.operators.salting import fan_out_join
 from claimloom.operators.sketches import distinct_sketches
+from claimloom.scratch import materialize
 
 AREAS = {"zip": ("state", "zip_code"), "state": ("state",), "nation": ()}
 
@@ -20,3 +25,36 @@ def patients_by_area(sketches: DataFrame) -> DataFrame:
     """Estimated patients at every level of ``AREAS``. Sketches from several periods may be passed together."""
     areas = at_levels(sketches, "level", AREAS).groupBy("level", "state", "zip_code")
     return areas.agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_patients"))
+
+
+def patient_flows(feed: DataFrame, days: int = 30) -> DataFrame:
+    """For each clinician, the others whom their patients see 1 to ``days`` days later: the referral network.
+
+    A *contact* is a patient seeing a clinician on a UTC day. ``n_contacts`` counts the contacts with ``to_npi`` that
+    follow one with ``from_npi``, ``n_patients`` their patients, and ``pct_patients`` is those as a percentage of all
+    patients of ``from_npi``. Contacts on the same day do not follow each other.
+
+    A contact's period ends early at the patient's next contact with the same clinician. The periods then do not
+    overlap, so a later contact meets each earlier clinician once, and only contacts close in time meet at all.
+    """
+    if days < 1:
+        raise ValueError("days must be at least 1")
+    patient, day = "beneficiary_id", F.col("day")
+    dated = feed.select(patient, "npi", F.unix_date(utc_date(F.col("service_at"))).alias("day"))
+    contacts = materialize(dated.dropna().distinct())
+
+    next_contact = F.lead(day).over(Window.partitionBy(patient, "npi").orderBy(day))
+    periods = contacts.select(patient, "npi", day + 1, F.least(day + days, next_contact))
+    periods = periods.toDF(patient, "from_npi", "since", "until")
+    slots = F.sequence(F.floor(F.col("since") / days), F.floor(F.col("until") / days))
+    slotted = periods.withColumn("slot", F.explode(slots))
+    later = contacts.select(patient, F.col("npi").alias("to_npi"), day, F.floor(day / days).alias("slot"))
+    flows = (
+        fan_out_join(later, slotted, [patient, "slot"], spread_by=["to_npi", "day"])
+        .where(day.between(F.col("since"), F.col("until")) & (F.col("from_npi") != F.col("to_npi")))
+        .groupBy("from_npi", "to_npi")
+        .agg(F.count("*").alias("n_contacts"), F.count_distinct(patient).alias("n_patients"))
+    )
+    seen = contacts.groupBy(F.col("npi").alias("from_npi")).agg(F.count_distinct(patient).alias("n_seen"))
+    share = percent(F.col("n_patients"), F.col("n_seen"))
+    return lookup(flows, seen, ["from_npi"]).select(*flows.columns, share.alias("pct_patients"))

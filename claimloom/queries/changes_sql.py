@@ -4,25 +4,28 @@ from claimloom.queries.cleaning_sql import (
     BILLING_LINES,
     CLEAN_PROVIDERS,
     CLEAN_QUALITY,
+    CLEAN_UTILIZATION,
     LOCATION,
+    RESTATED_BILLING_LINES,
+    VALID_CHANGE,
+    clean_providers,
+    clean_quality,
     clean_utilization,
+    merged,
     number,
 )
-from claimloom.queries.summary_sql import SUMMARY_WEIGHTED, attach_services, weighted_summary
+from claimloom.queries.dashboard_sql import EXTRACT
+from claimloom.queries.extracts_sql import usable_records
+from claimloom.queries.summary_sql import (
+    REBUILT_SUMMARY,
+    SUMMARY_WEIGHTED,
+    attach_services,
+    scored_summary,
+    weighted_summary,
+)
 
-_VALID = "npi IS NOT NULL AND change_type IN ('upsert', 'delete')"
 _TRACKED = "organization_legal_name, line_2_street_address, phone_number, primary_specialty"
 
-
-def _merged(start: str, log: str, key: str, values: str) -> str:
-    return f"""
-    SELECT {key}, {values}, update_id
-    FROM (FROM ({start}) UNION ALL BY NAME SELECT DISTINCT * FROM {log} WHERE {_VALID})
-    QUALIFY rank() OVER (PARTITION BY {key} ORDER BY changed_at DESC NULLS LAST, update_id DESC) = 1
-        AND change_type IS DISTINCT FROM 'delete'
-    """
-
-
 EVENTS = "SELECT DISTINCT * FROM service_feed"
 
 SCORE_UPDATES = f"""
@@ -49,12 +52,24 @@ LEFT JOIN ({CLEAN_QUALITY}) q ON e.npi = q.npi
 QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY changed_at DESC, update_id DESC) = 1
 """
 
-UPSERT_DIRECTORY = _merged(CLEAN_PROVIDERS, "provider_updates", LOCATION, _TRACKED)
+PATIENT_FLOWS = """
+WITH contacts AS (
+    SELECT DISTINCT beneficiary_id, npi, floor(epoch(service_at) / 86400) AS day FROM service_feed
+    WHERE beneficiary_id IS NOT NULL AND npi IS NOT NULL AND service_at IS NOT NULL)
+SELECT earlier.npi AS from_npi, later.npi AS to_npi,
+       count(DISTINCT (beneficiary_id, later.day)) AS n_contacts, count(DISTINCT beneficiary_id) AS n_patients,
+       100 * n_patients / any_value(n_seen) AS pct_patients
+FROM contacts earlier JOIN contacts later USING (beneficiary_id)
+JOIN (SELECT npi, count(DISTINCT beneficiary_id) AS n_seen FROM contacts GROUP BY npi) seen ON seen.npi = earlier.npi
+WHERE earlier.npi <> later.npi AND later.day - earlier.day BETWEEN 1 AND 30 GROUP BY 1, 2
+"""
+
+UPSERT_DIRECTORY = merged(CLEAN_PROVIDERS, "provider_updates", LOCATION, _TRACKED)
 
 DIRECTORY_HISTORY = f"""
 WITH states AS (
     SELECT {LOCATION}, changed_at, {_TRACKED}, if(change_type = 'delete', NULL, [{_TRACKED}]) AS listing
-    FROM (FROM ({CLEAN_PROVIDERS}) UNION ALL BY NAME FROM provider_updates WHERE {_VALID})
+    FROM (FROM ({CLEAN_PROVIDERS}) UNION ALL BY NAME FROM provider_updates WHERE {VALID_CHANGE})
     QUALIFY row_number() OVER (PARTITION BY {LOCATION}, changed_at ORDER BY update_id DESC) = 1),
 turns AS (
     FROM states
@@ -65,14 +80,7 @@ SELECT {LOCATION}, changed_at AS valid_from,
 FROM turns QUALIFY listing IS NOT NULL
 """
 
-UPSERT_UTILIZATION = _merged(
-    BILLING_LINES,
-    "utilization_updates",
-    "npi, place_of_service, hcpcs_code",
-    "hcpcs_description, hcpcs_drug_indicator, number_of_services, number_of_medicare_beneficiaries",
-)
-
-REBUILT_SUMMARY = weighted_summary(attach_services(CLEAN_PROVIDERS, clean_utilization(f"({UPSERT_UTILIZATION})")))
+UPSERT_UTILIZATION = RESTATED_BILLING_LINES
 
 INCREMENTAL_SUMMARY_REFRESH = f"""
 SELECT npi, group_practice_pac_id, state, zip_code, hcpcs_code,
@@ -82,3 +90,40 @@ SELECT npi, group_practice_pac_id, state, zip_code, hcpcs_code,
 FROM (SELECT false AS is_new, * FROM ({SUMMARY_WEIGHTED}) UNION ALL SELECT true, * FROM ({REBUILT_SUMMARY}))
 GROUP BY 1, 2, 3, 4, 5 HAVING old_procedures <> new_procedures
 """
+
+_UPDATED_DIRECTORY = f"""
+FROM (SELECT *, to_json([{LOCATION}])::VARCHAR AS location FROM ({UPSERT_DIRECTORY}))
+LEFT JOIN (SELECT * EXCLUDE ({LOCATION}, {_TRACKED}), to_json([{LOCATION}])::VARCHAR AS location
+           FROM ({CLEAN_PROVIDERS})) USING (location)
+"""
+
+SUMMARY_REFRESH_AFTER_DIRECTORY_CHANGES = weighted_summary(attach_services(_UPDATED_DIRECTORY, CLEAN_UTILIZATION))
+
+_UPDATED_SUMMARY = weighted_summary(attach_services(_UPDATED_DIRECTORY, clean_utilization(f"({UPSERT_UTILIZATION})")))
+
+INCREMENTAL_DASHBOARD_REFRESH = f"""
+WITH summary AS MATERIALIZED ({_UPDATED_SUMMARY}), earlier AS MATERIALIZED ({SUMMARY_WEIGHTED}),
+changed_pages AS (
+    SELECT to_json(unnest([['state', state, NULL, NULL, NULL], ['zip', state, zip_code, NULL, NULL],
+                           ['practice', NULL, NULL, group_practice_pac_id, private_practice_name]]))::VARCHAR
+    FROM ((FROM summary EXCEPT FROM earlier) UNION ALL (FROM earlier EXCEPT FROM summary)))
+SELECT *, to_json([scope, state, zip_code, group_practice_pac_id, private_practice_name])::VARCHAR
+              IN (FROM changed_pages) AS summary_changed
+FROM ({EXTRACT})
+"""
+
+_DELIVERED_BILLING_LINES = f"""(
+FROM ({BILLING_LINES} UNION ALL BY NAME FROM ({usable_records("utilization")}))
+QUALIFY rank() OVER (PARTITION BY npi, place_of_service, hcpcs_code
+                     ORDER BY file_name DESC NULLS LAST, line_no DESC) = 1
+)"""
+
+DELIVERY_REFRESH_JOB = scored_summary(
+    weighted_summary(
+        attach_services(
+            clean_providers(f"(FROM providers_raw UNION ALL BY NAME FROM ({usable_records('providers')}))"),
+            clean_utilization(_DELIVERED_BILLING_LINES),
+        )
+    ),
+    clean_quality(f"(FROM quality_raw UNION ALL BY NAME FROM ({usable_records('quality')}))"),
+)

@@ -3,6 +3,7 @@
 from claimloom.schemas import LOCATION_ATTRIBUTES
 
 LOCATION = "npi, group_practice_pac_id, line_1_street_address, city, state, zip_code"
+VALID_CHANGE = "npi IS NOT NULL AND change_type IN ('upsert', 'delete')"
 
 
 def number(text: str) -> str:
@@ -23,8 +24,8 @@ def as_in_csv(relation: str) -> str:
 
 def clean_providers(directory: str) -> str:
     """SQL for the relation ``directory`` with one row per location."""
-    merged = ", ".join(f"max({name}) AS {name}" for name in LOCATION_ATTRIBUTES)
-    return f"SELECT {LOCATION}, {merged} FROM {directory} GROUP BY ALL"
+    greatest = ", ".join(f"max({name}) AS {name}" for name in LOCATION_ATTRIBUTES)
+    return f"SELECT {LOCATION}, {greatest} FROM {directory} GROUP BY ALL"
 
 
 def clean_utilization(billing_lines: str) -> str:
@@ -39,6 +40,22 @@ def clean_utilization(billing_lines: str) -> str:
     """
 
 
+def clean_quality(records: str) -> str:
+    """SQL for the relation ``records`` with one score per clinician."""
+    score = f"max({number('final_mips_score')})::VARCHAR::DOUBLE"
+    return f"SELECT npi, {score} AS final_mips_score FROM {records} GROUP BY npi"
+
+
+def merged(start: str, log: str, key: str, values: str) -> str:
+    """SQL for the rows of the statement ``start`` after the change log ``log``."""
+    return f"""
+    SELECT {key}, {values}, update_id
+    FROM (FROM ({start}) UNION ALL BY NAME SELECT DISTINCT * FROM {log} WHERE {VALID_CHANGE})
+    QUALIFY rank() OVER (PARTITION BY {key} ORDER BY changed_at DESC NULLS LAST, update_id DESC) = 1
+        AND change_type IS DISTINCT FROM 'delete'
+    """
+
+
 BILLING_LINES = "SELECT * RENAME (national_provider_identifier AS npi) FROM utilization_raw"
 
 CLEAN_PROVIDERS = clean_providers("providers_raw")
@@ -49,9 +66,14 @@ PROVIDERS_FROM_CSV = clean_providers(as_in_csv("providers_raw"))
 
 UTILIZATION_FROM_CSV = clean_utilization(as_in_csv(f"({BILLING_LINES})"))
 
-CLEAN_QUALITY = f"""
-SELECT npi, max({number("final_mips_score")})::VARCHAR::DOUBLE AS final_mips_score FROM quality_raw GROUP BY npi
-"""
+CLEAN_QUALITY = clean_quality("quality_raw")
+
+RESTATED_BILLING_LINES = merged(
+    BILLING_LINES,
+    "utilization_updates",
+    "npi, place_of_service, hcpcs_code",
+    "hcpcs_description, hcpcs_drug_indicator, number_of_services, number_of_medicare_beneficiaries",
+)
 
 BEST_QUALITY_RECORDS = f"""
 SELECT npi, score_source, score::VARCHAR::DOUBLE AS final_mips_score

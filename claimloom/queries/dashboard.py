@@ -90,6 +90,14 @@ def lookup_practice(spark: SparkSession, data_dir: str, practice: str = "0000004
     return _page(Inputs(spark, data_dir), practice=practice)
 
 
+def lookup_practice_by_name(spark: SparkSession, data_dir: str, search: str = "Health") -> DataFrame:
+    """The page of every group practice that has ``search`` in one of its names, in any case."""
+    inputs, practice = Inputs(spark, data_dir), ["group_practice_pac_id"]
+    named = inputs.directory.where(dashboard.name_contains("organization_legal_name", search))
+    directory = matching(inputs.directory, key_set(named, practice), practice)
+    return dashboard.named_practice_pages(_summary_at(inputs, directory, dashboard.SCOPES["practice"]), search)
+
+
 def geography_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Procedure, drug and clinician totals for the nation and each state, ZIP code and practice within it."""
     columns = [*dashboard.GEOGRAPHY["practice"], "hcpcs_drug_indicator"]
@@ -116,7 +124,10 @@ def _panel(
 
 
 def _page(inputs: Inputs, **place: str) -> DataFrame:
-    """Narrow both sources to the place before cleaning them, so that the work follows the size of the page."""
-    directory = dashboard.within(inputs.directory, **place)
+    return dashboard.panels(_summary_at(inputs, dashboard.within(inputs.directory, **place)))
+
+
+def _summary_at(inputs: Inputs, directory: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
+    """Narrow the billing lines to some directory rows before cleaning them, so that the work follows their number."""
     utilization = clean_utilization(matching(inputs.billing_lines, key_set(directory, ["npi"]), ["npi"]))
-    return dashboard.panels(materialize(summary_slice(clean_providers(directory), utilization, dashboard.PANEL_INPUTS)))
+    return materialize(summary_slice(clean_providers(directory), utilization, [*columns, *dashboard.PANEL_INPUTS]))

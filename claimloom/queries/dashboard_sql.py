@@ -64,15 +64,24 @@ LOOKUP_STATE = _page("state", "XA")
 LOOKUP_ZIP = _page("zip_code", "00417")
 LOOKUP_PRACTICE = _page("group_practice_pac_id", "0000004170")
 
+LOOKUP_PRACTICE_BY_NAME = f"""
+{_SUMMARY}
+FROM (SELECT group_practice_pac_id, max(private_practice_name) AS private_practice_name
+      FROM summary WHERE contains(lower(private_practice_name), 'health') GROUP BY ALL)
+JOIN ({_panels("group_practice_pac_id", "true")}) USING (group_practice_pac_id)
+"""
+
 _ALL_PAGES = " UNION ALL BY NAME ".join(
     f"SELECT '{scope}' AS scope, * FROM ({_panels(*definition)})" for scope, definition in _SCOPES.items()
 )
-DASHBOARD_REFRESH_JOB = f"""
-{_SUMMARY}
+# The extract of a relation called ``summary``.
+EXTRACT = f"""
 SELECT scope, state, zip_code, group_practice_pac_id, private_practice_name, panel, hcpcs_code, label, n, pct, rank
 FROM ({_ALL_PAGES})
 """
 
+DASHBOARD_REFRESH_JOB = _SUMMARY + EXTRACT
+
 GEOGRAPHY_ROLLUP = f"""
 {_SUMMARY}
 SELECT CASE grouping(state, zip_code, group_practice_pac_id)

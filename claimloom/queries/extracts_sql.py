@@ -26,15 +26,20 @@ files AS (
 """
 
 
-def _records(dataset: str) -> str:
+def _records(dataset: str, origin: str = "file_name") -> str:
     values = [f"nullif(fields[list_position(names, '{name}')], '') AS {name}" for name in REQUIRED_COLUMNS[dataset]]
     return f"""
     {_PARSED}
-    SELECT file_name, {", ".join(values)} FROM lines JOIN files USING (file_name)
+    SELECT {origin}, {", ".join(values)} FROM lines JOIN files USING (file_name)
     WHERE dataset = '{dataset}' AND status = 'ok' AND line_no > 1 AND fields IS NOT NULL AND line_text <> header
     """
 
 
+def usable_records(dataset: str) -> str:
+    """SQL for the dataset's records that have as many fields as their header, with file name and line number."""
+    return _records(dataset, "file_name, line_no") + "AND len(fields) = len(names)"
+
+
 NORMALIZE_EXTRACT_HEADERS = f"""
 {_PARSED}
 SELECT *, count(*) OVER (PARTITION BY file_name, column_name) > 1 AS collides

@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimloom.jobs import updates
 from claimloom.jobs.serving import store_as_star, store_by_state
-from claimloom.jobs.summarize import DATABASE_SCHEMA, DATABASE_TABLE, publish_summary
+from claimloom.jobs.summarize import DATABASE_SCHEMA, DATABASE_TABLE, publish_summary, sync_summary
 from claimloom.operators.expand import expand_rows
 from claimloom.plans import star, summary
+from claimloom.plans.changes import restate
 from claimloom.plans.feed import events_with_score
 from claimloom.queries.inputs import Inputs
-from claimloom.schemas import SUMMARY_KEY
+from claimloom.schemas import BILLING_LINE_KEY
 from claimloom.scratch import scratch_path
 from claimloom.sources.jdbc import DatabaseTable, embedded_database_url, read_jdbc
 from claimloom.sources.parquet import write_parquet
@@ -56,8 +58,7 @@ def summary_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
 def summary_with_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The procedure summary with each clinician's quality score."""
     inputs = Inputs(spark, data_dir)
-    scored = summary.attach_scores(inputs.providers, inputs.quality)
-    return summary.weighted_summary(scored, inputs.utilization, [*SUMMARY_KEY, "final_mips_score"])
+    return summary.scored_summary(inputs.providers, inputs.utilization, inputs.quality)
 
 
 def publish_summary_database(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,17 +66,30 @@ def publish_summary_database(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The database is the one in ``spark.claimloom.database.url``, or else a new embedded one.
     """
-    path = scratch_path(spark, "summary")
+    path, database = scratch_path(spark, "summary"), _database(spark)
     write_parquet(Inputs(spark, data_dir).integer_summary, path)
-    url = spark.conf.get(DATABASE_URL_SETTING, None) or embedded_database_url(spark)
-    database = DatabaseTable(url, DATABASE_SCHEMA, DATABASE_TABLE)
     publish_summary(spark, path, database)
     return read_jdbc(spark, database, split_by="npi")
 
 
+def sync_summary_database(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the summary, refresh it after the billing restatements, carry that into the live table and return it.
+
+    The database is chosen as for :func:`publish_summary_database`.
+    """
+    inputs, database = Inputs(spark, data_dir), _database(spark)
+    table = updates.start_summary(scratch_path(spark, "summary"), inputs.directory, inputs.billing_lines)
+    publish_summary(spark, table.path, database)
+    log = inputs.table("utilization_updates")
+    updates.refresh_summary(table, inputs.directory, restate(inputs.billing_lines, log, BILLING_LINE_KEY), log)
+    sync_summary(table, database)
+    return read_jdbc(spark, database, split_by="graduation_year")
+
+
 def summary_partitioned_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the summary for lookups by state, ZIP code and practice, and report what each ZIP code holds."""
-    stored = store_by_state(Inputs(spark, data_dir).summary, scratch_path(spark, "summary-by-state"))
+    unsorted = write_parquet(Inputs(spark, data_dir).summary, scratch_path(spark, "summary"))
+    stored = store_by_state(unsorted, scratch_path(spark, "summary-by-state"))
     return stored.groupBy("state", "zip_code").agg(
         F.count("*").alias("n_rows"),
         F.count_distinct("group_practice_pac_id").alias("n_practices"),
@@ -93,3 +107,8 @@ def sql_over_views(spark: SparkSession, data_dir: str, statement: str = CODE_USE
     """Run SQL over the raw directory ``prov`` and billing lines ``util``; by default, code use per care setting."""
     inputs = Inputs(spark, data_dir)
     return run_sql(spark, statement, prov=inputs.directory, util=inputs.billing_lines)
+
+
+def _database(spark: SparkSession) -> DatabaseTable:
+    url = spark.conf.get(DATABASE_URL_SETTING, None) or embedded_database_url(spark)
+    return DatabaseTable(url, DATABASE_SCHEMA, DATABASE_TABLE)

@@ -6,7 +6,9 @@ from claimloom.queries.cleaning_sql import (
     CLEAN_QUALITY,
     CLEAN_UTILIZATION,
     PROVIDERS_FROM_CSV,
+    RESTATED_BILLING_LINES,
     UTILIZATION_FROM_CSV,
+    clean_utilization,
     integer,
     number,
 )
@@ -50,6 +52,14 @@ def integer_summary(summary: str) -> str:
     """
 
 
+def scored_summary(summary: str, quality: str) -> str:
+    """SQL for a summary with the scores of a cleaned quality statement."""
+    return f"""
+    SELECT s.* EXCLUDE (number_procedures), final_mips_score, number_procedures
+    FROM ({summary}) s LEFT JOIN ({quality}) q ON s.npi = q.npi
+    """
+
+
 ATTACH_SERVICES = attach_services(CLEAN_PROVIDERS, CLEAN_UTILIZATION)
 
 EXPAND_SERVICES_SERIAL = f"""
@@ -63,15 +73,16 @@ SELECT event_id, npi, state, hcpcs_code, final_mips_score FROM service_feed LEFT
 
 SUMMARY_WEIGHTED = weighted_summary(ATTACH_SERVICES)
 
-SUMMARY_WITH_QUALITY = f"""
-SELECT s.* EXCLUDE (number_procedures), final_mips_score, number_procedures
-FROM ({SUMMARY_WEIGHTED}) s LEFT JOIN ({CLEAN_QUALITY}) q ON s.npi = q.npi
-"""
+SUMMARY_WITH_QUALITY = scored_summary(SUMMARY_WEIGHTED, CLEAN_QUALITY)
 
 JOINED_FROM_CSV = attach_services(PROVIDERS_FROM_CSV, UTILIZATION_FROM_CSV)
 
 INTEGER_SUMMARY = PUBLISH_SUMMARY_DATABASE = integer_summary(weighted_summary(JOINED_FROM_CSV))
 
+REBUILT_SUMMARY = SYNC_SUMMARY_DATABASE = weighted_summary(
+    attach_services(CLEAN_PROVIDERS, clean_utilization(f"({RESTATED_BILLING_LINES})"))
+)
+
 SUMMARY_PARTITIONED_BY_STATE = f"""
 SELECT nullif(state, '') AS state, zip_code,
        count(*) AS n_rows,

@@ -10,7 +10,7 @@ from claimloom.jobs import intake, serving, updates
 from claimloom.plans import star
 from claimloom.plans.changes import restate
 from claimloom.plans.dashboard import panels, within
-from claimloom.queries import changes_sql, dashboard_sql
+from claimloom.queries import changes_sql, dashboard_sql, summary_sql
 from claimloom.queries.inputs import Inputs
 from claimloom.schemas import BILLING_LINE_KEY, LOCATION_ATTRIBUTES, LOCATION_KEY
 from claimloom.scratch import materialize
@@ -132,5 +132,5 @@ def test_a_refreshed_summary_equals_a_rebuilt_one(spark, odd, odd_dir, summary,
     for has_changes in (True, False):
         changed = updates.refresh_summary(stored, odd.directory, restate(odd.billing_lines, log, BILLING_LINE_KEY), log)
         assert changed.isEmpty() != has_changes
-        assert_matches_sql(stored.read(), odd_dir, changes_sql.REBUILT_SUMMARY)
+        assert_matches_sql(stored.read(), odd_dir, summary_sql.REBUILT_SUMMARY)
     assert set(Path(tmp_path, "snapshot-0").iterdir()) == snapshot
