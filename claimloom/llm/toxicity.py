@@ -10,6 +10,7 @@ from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,7 @@ SIGNIFICANCE = 1e-3
 # The cost of a unit of weight, counted in clean texts that have the feature.
 SPARSITY = 0.2
 N_ITERATIONS = 400
+_PAIRS_AT_ONCE = 32
 
 
 @dataclass(frozen=True, eq=False)
@@ -156,16 +158,12 @@ def _swap_effects(
     batches: Iterator[pa.RecordBatch], cues: np.ndarray, identity_terms: Sequence[Sequence[str]]
 ) -> Iterator[pa.RecordBatch]:
     """Count the counterfactual pairs by the cues that the swap takes away and, complemented, that it brings."""
-    position_of = {cue: position for position, cue in enumerate(cues.tolist())}
-
-    def cues_in(sentence: str) -> set[int]:
-        return {position_of[cue] for cue in position_of.keys() & _features([sentence])[1].tolist()}
-
     for batch in batches:
         effects = Counter()
-        for text in batch["text"].to_pylist():
-            for pair in counterfactual_pairs(text, identity_terms):
-                before, after = map(cues_in, pair)
+        pairs = (pair for text in batch["text"].to_pylist() for pair in counterfactual_pairs(text, identity_terms))
+        while sentences := [sentence for pair in islice(pairs, _PAIRS_AT_ONCE) for sentence in pair]:
+            found = [set(own) for own in _cue_lists(pa.array(sentences), cues).to_pylist()]
+            for before, after in zip(found[::2], found[1::2]):
                 effects[tuple(sorted([*(before - after), *(~cue for cue in after - before)]))] += 1
         schema = pa.schema({"cues": pa.list_(pa.int32()), "n": pa.int64()})
         yield pa.record_batch([list(effects), list(effects.values())], schema=schema)

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 SYLLABLES = ["an", "ter", "qué", "lo", "schön", "is", "The", "ción", "ré", "ing", "ka", "mu"]
-ODD_TEXTS = [None, "", " ", "\n\n", "a", "two words", "\tTabs\x0band\x0cfeeds\r\n", "İ ß ﬁ 😀 漢字   é\x00 x"]
+ODD_TEXTS = [None, "", " ", "\n\n", "a", "two words", "\tTabs\x0band\x0cfeeds\r\n", "İ ß ﬁ 😀 漢字\u00a0\u2003 é\x00 x"]
 # Names that the operators use for columns of their own, and one that needs quoting.
 CLASHING = ["row", "doc_key", "block", "start", "cuts", "words", "found", "bucket", "fingerprint", "task", "a.`b`"]
 

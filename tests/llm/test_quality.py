@@ -28,7 +28,7 @@ def counts_of(text: str | None) -> tuple[int, ...]:
 
 def test_counts_equal_those_of_plain_python(spark):
     chance = random.Random(3)
-    pieces = ["a", "b", "é#", "😀", " ", " ", " ", "\n", "\r\n", "\t", "<|>", " "]
+    pieces = ["a", "b", "é#", "😀", " ", " ", " ", "\n", "\r\n", "\t", "<|>", "\u00a0"]
     texts = ["a b c x a b c\n \n \nq\nq", "a a a a", prose(60_000), "spam " * 50_000]
     rows = with_odd_rows([*texts, *("".join(chance.choices(pieces, k=120)) for _ in range(200))])
     result = text_statistics(corpus(spark, rows).repartition(4)).select("doc_id", *COUNTS)

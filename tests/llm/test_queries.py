@@ -61,7 +61,8 @@ def test_benchmark_contamination(spark, sample_dir, texts):
 def test_token_file_index(spark, sample_dir, texts):
     ids = [np.array([*library_ids(text), 0], "<u4") for text in texts.values()]
     starts = np.cumsum([0, *map(len, ids)]).tolist()
-    assert bag(queries.token_file_index(spark, sample_dir)) == bag(zip(texts, starts, map(len, ids), map(zlib.crc32, ids)))
+    expected = zip(texts, starts, map(len, ids), map(zlib.crc32, ids))
+    assert bag(queries.token_file_index(spark, sample_dir)) == bag(expected)
 
 
 def test_pseudonymized_texts(spark, sample_dir, texts):
@@ -85,7 +86,8 @@ def test_quality_verdicts(spark, sample_dir, texts):
 
 
 def test_toxicity_scores(spark, sample_dir):
-    predicted = dict(queries.toxicity_scores(spark, sample_dir).where("held_out").select("doc_id", "predicted").collect())
+    scored = queries.toxicity_scores(spark, sample_dir)
+    predicted = dict(scored.where("held_out").select("doc_id", "predicted").collect())
     outcomes = bag((toxic, predicted[doc_id]) for doc_id, toxic in held_out_labels(sample_dir, "toxic").items())
     assert outcomes[1, 1] >= outcomes[1, 0] and outcomes[0, 1] <= 0.02 * outcomes[0, 0]
 

@@ -17,6 +17,7 @@ FRAGMENTS = [
     *["token", "PassWord", "api_key", "APIKEY", "passwd", "secret", "=", ":", " ", '"', "'", "\n", "😀", "é", "abc"],
     *["AKIA", "MADEUP00", "0123456789ab", "ghp_" + "x" * 36, "Bearer ", "://user:madeup@host", "xoxb-" + "0" * 10],
 ]
+PATTERNS = [*(rule.pattern for rule in RULES), "ab+c?(de|f[gh])x{2}", "(abc)*de?f", "(a|bcd)ef"]
 
 
 def secrets_in(text: str | None, rules=RULES) -> list[tuple[str, int, int]]:
@@ -49,7 +50,7 @@ def test_spans_equal_those_of_a_full_scan(spark):
     assert not re.search("Python|Arrow|Pandas", physical_plan(result))
 
 
-@pytest.mark.parametrize("pattern", [*(rule.pattern for rule in RULES), "ab+c?(de|f[gh])x{2}", "(abc)*de?f", "(a|bcd)ef"])
+@pytest.mark.parametrize("pattern", PATTERNS)
 @settings(max_examples=25, deadline=None)
 @given(st.data())
 def test_every_match_satisfies_the_trigram_query(pattern, data):

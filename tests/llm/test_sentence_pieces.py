@@ -16,8 +16,10 @@ from claimloom.llm.viterbi import StreamingViterbi
 from tests.compare import bag, physical_plan
 from tests.llm.corpora import corpus, prose, table, with_odd_rows
 
-SCORES = {"▁": -3.1, "a": -2.3, "b": -2.9, "ab": -3.7, "ba": -4.3, "▁a": -4.01, "aba": -5.13, "bab": -6.7, "abbab": -7.07}
+SCORES = {"▁": -3.1, "a": -2.3, "b": -2.9, "ab": -3.7, "ba": -4.3, "▁a": -4.01}
+SCORES |= {"aba": -5.13, "bab": -6.7, "abbab": -7.07}
 PARTS = [" ", "  ", "the", "ing", "=", "====", "\n", "\r", "é", "漢", "😀", "▁", "<s>", "<0x41>", "1", "aaa"]
+TEXTS = st.lists(st.sampled_from(PARTS) | st.text(max_size=4), max_size=30).map("".join)
 
 
 @pytest.fixture(scope="module")
@@ -69,7 +71,7 @@ def test_a_unigram_model_gives_the_ids_of_the_library():
 
 
 @settings(max_examples=200, deadline=None)
-@given(st.lists(st.lists(st.sampled_from(PARTS) | st.text(max_size=4), max_size=30).map("".join), min_size=1, max_size=4))
+@given(st.lists(TEXTS, min_size=1, max_size=4))
 def test_a_byte_pair_model_gives_the_ids_and_texts_of_the_library(codecs, texts):
     ours, library = codecs
     ids = ours.encode(pa.array(texts))
@@ -81,7 +83,8 @@ def test_documents_survive_a_round_trip(spark, model_path, codecs):
     rows = with_odd_rows([prose(40), prose(50_000), "漢字" * 20_000, " " * 999])
     encoded = encode_pieces(corpus(spark, [*rows, (1, "a▁b")]), model_path)
     assert "Exchange" not in physical_plan(encoded) and physical_plan(encoded).count("ArrowEvalPython") == 1
-    assert all(row.ids == codecs[1].encode(row.text or "") and row.lossless != (row.doc_id == 1) for row in encoded.collect())
+    for row in encoded.collect():
+        assert row.ids == codecs[1].encode(row.text or "") and row.lossless == (row.doc_id != 1)
     decoded = decode_pieces(encoded, model_path).select("doc_id", "text")
     assert bag(decoded) == bag([*((doc_id, text or "") for doc_id, text in rows), (1, "a b")])
 

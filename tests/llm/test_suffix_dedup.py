@@ -38,7 +38,11 @@ def assert_exact(spark, rows: list[tuple], window: int, **options) -> None:
 
 
 @settings(max_examples=200, deadline=None)
-@given(st.lists(st.sampled_from([0, 1, 255]), min_size=20, max_size=150), st.integers(1, 20), st.sampled_from([1, 2**50]))
+@given(
+    values=st.lists(st.sampled_from([0, 1, 255]), min_size=20, max_size=150),
+    depth=st.integers(1, 20),
+    group=st.sampled_from([1, 2**50]),
+)
 def test_the_radix_sort_finds_exactly_the_later_equal_windows(values, depth, group):
     starts = np.arange(len(values) - depth + 1)
     windows = [values[start : start + depth] for start in starts]

@@ -20,7 +20,8 @@ from claimloom.llm.word_cache import IDS, WordCache
 from tests.compare import bag
 from tests.llm.corpora import corpus, prose, table, with_odd_rows
 
-PARTS = [" ", "  ", "\n", " ", " ", "　", "\x85", "\x1f", "'s", "'", "s", "the", "12", "é", "<|endoftext|>"]
+PARTS = [*" \n\u00a0\u2003\u3000\x85\x1f", "  ", "'s", "'", "s", "the", "12", "é", "<|endoftext|>"]
+TEXTS = st.lists(st.sampled_from(PARTS) | st.text(max_size=3), max_size=25).map("".join)
 
 
 @cache
@@ -45,7 +46,7 @@ def opened(code: bytes, reads: list[int] | None = None) -> direct_codes.DirectCo
 
 @pytest.mark.parametrize("name", [BYTE_PAIR_TOKENIZER, "word_bpe_49k.json"])
 @settings(max_examples=150, deadline=None)
-@given(st.lists(st.lists(st.sampled_from(PARTS) | st.text(max_size=3), max_size=25).map("".join), min_size=1, max_size=5))
+@given(st.lists(TEXTS, min_size=1, max_size=5))
 def test_ids_equal_those_of_whole_texts(name, texts):
     assert encoders(name)[0].encode(pa.array(texts)).to_pylist() == [library_ids(text, name) for text in texts]
 
@@ -79,7 +80,8 @@ def test_small_numbers_take_little_room_and_one_number_takes_few_bytes_to_read()
 
 def test_files_hold_all_documents_in_id_order_and_serve_any_position(spark, tmp_path, spread_out):
     rows = with_odd_rows([*(prose(n, seed=n) for n in range(1, 120)), prose(40_000)])
-    write_token_files(corpus(spark, rows[::-1]), str(tmp_path), tokenizer_file(BYTE_PAIR_TOKENIZER), 7, shard_tokens=500)
+    docs = corpus(spark, rows[::-1])
+    write_token_files(docs, str(tmp_path), tokenizer_file(BYTE_PAIR_TOKENIZER), end_id=7, shard_tokens=500)
     shards = list((tmp_path / "shards").iterdir())
     shutil.copy(shards[0], tmp_path / "shards" / "left-by-a-lost-executor.dac")
 
