@@ -40,7 +40,7 @@ def remove_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each SimHash group, that of least id. Null and empty texts are one group, as are repeated rows."""
+    """Keep the row of least id in each SimHash group. Null and empty texts are one group, as are repeated rows."""
     return drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS))
 
 
