@@ -11,6 +11,7 @@ from claimloom.sources.folders import is_complete
 
 # Spark's defaults, which the jobs rely on whatever the cluster has set.
 _WRITE_OPTIONS = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+_NO_STATISTICS = {"parquet.column.statistics.enabled": "false", "parquet.size.statistics.enabled": "false"}
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
@@ -31,9 +32,12 @@ def read_finished(spark: SparkSession, path: str) -> DataFrame:
     return read_parquet(spark, path)
 
 
-def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Replace the folder, earlier partitions included, with Snappy Parquet. Returns the stored rows."""
-    writer = df.write.options(**_WRITE_OPTIONS)
+def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = (), statistics: bool = True) -> DataFrame:
+    """Replace the folder, earlier partitions included, with Snappy Parquet. Returns the stored rows.
+
+    Rows in no order, which no reader could skip by their ``statistics``, are written faster without them.
+    """
+    writer = df.write.options(**_WRITE_OPTIONS, **({} if statistics else _NO_STATISTICS))
     writer.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None, compression="snappy")
     return read_parquet(df.sparkSession, path, df.schema)
 
