@@ -4,7 +4,7 @@ from functools import cache
 
 import pytest
 
-from claimloom.plans.dashboard import SCOPES
+from claimloom.plans.dashboard import PANELS, SCOPES
 from claimloom.queries import dashboard
 from claimloom.scratch import materialize
 from tests.compare import bag
@@ -98,8 +98,7 @@ def test_states_against_the_nation(result):
 
 @pytest.mark.parametrize("scope", SCOPES)
 def test_the_extract_agrees_with_the_twelve_single_panels(result, scope):
-    reports = {"procedure": "procedure_mix", "drug": "drug_mix", "specialty": "top_specialties", "school": "top_schools"}
-    for panel, report in reports.items():
+    for panel, report in zip(PANELS, ["procedure_mix", "drug_mix", "top_specialties", "top_schools"], strict=True):
         values = ["hcpcs_code", "label", "n", "pct"] if report.endswith("mix") else ["label", "n", "rank"]
         part = result("dashboard_refresh_job").where(f"scope = '{scope}' AND panel = '{panel}'")
         assert bag(part.select(*SCOPES[scope], *values)) == bag(result(f"{report}_{scope}")) != {}

@@ -26,7 +26,8 @@ def folder(tmp_path_factory) -> str:
         clinician("1", "1981", [("01", None)], line_1_street_address="2 B ST", secondary_specialty_1="EYES"),
         clinician("2", "1990", [("2F", None), ("01", None)], secondary_specialty_4="EYES", zip_code="004170002"),
         clinician("3", organization_legal_name="NORTH", number_of_group_practice_members="9"),
-        clinician(None, None, [("01", "MERCY")], organization_legal_name="North", number_of_group_practice_members="10"),
+        clinician(None, None, [("01", "MERCY")], organization_legal_name="North")
+        | {"number_of_group_practice_members": "10"},
     ]
     billing_lines = [
         ("1", "O", "J1", "shot", "Y", "0.5", None),
@@ -70,8 +71,8 @@ def test_an_outlier_lies_strictly_above_the_fence_among_ten_peers_or_more(spark,
     volumes = {"A": [1, 1, 2, 3, 3, 3, 3, 4, 10, 10.1], "B": [1] * 8 + [999]}
     lines = [(str(npi), "O", code, None, None, str(n), None) for code in volumes for npi, n in enumerate(volumes[code])]
     directory = [{"npi": str(npi), "primary_specialty": "EYES"} for npi in [*range(10), 0]]
-    found = reports.billing_outliers(spark, write_tables(tmp_path, {"providers_raw": directory, "utilization_raw": lines}))
-    assert bag(found) == bag([("9", "A", "EYES", 11, 10, 2, 4)])
+    folder = write_tables(tmp_path, {"providers_raw": directory, "utilization_raw": lines})
+    assert bag(reports.billing_outliers(spark, folder)) == bag([("9", "A", "EYES", 11, 10, 2, 4)])
 
 
 def test_a_contact_follows_from_one_to_thirty_days_later_and_counts_once(spark, tmp_path):
