@@ -109,22 +109,21 @@ def test_similar_clinicians_of_the_sample(spark, sample_dir):
     assert_complete_and_true(networks.similar_clinicians(spark, sample_dir), billed.fetchall(), 0.5, k=5, min_size=4)
 
 
-def test_bands_find_nine_peers_in_ten_and_report_them_exactly(spark, sample_dir, monkeypatch):
-    exact = networks.similar_clinicians(spark, sample_dir).count()
-    monkeypatch.setattr(similarity, "LARGEST_EXACT_WAVE", 256)
-    found = networks.similar_clinicians(spark, sample_dir).collect()
-    billed = duckdb_over(sample_dir).sql("SELECT national_provider_identifier, hcpcs_code FROM utilization_raw")
-    codes = grouped(billed.fetchall())
-    assert 0.9 * exact <= len(found) <= exact
-    for a, b, n_shared, jaccard in found:
-        assert n_shared == len(codes[a] & codes[b]) and jaccard == n_shared / len(codes[a] | codes[b]) >= 0.5
+def test_the_long_signatures_of_a_large_table_overlook_no_peer_either(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "NOMINAL_PEERS", 1)
+    draw = random.Random(5)
+    memberships = [(owner, item) for owner in range(200) for item in draw.sample(range(30), draw.randint(4, 20))]
+    found = similarity.similar_sets(table(spark, "a int, b int", memberships), "a", "b", 0.5, k=200)
+    assert max(similarity._recipes(range(4, 21), 200, 0.5)["length"].to_pylist()) >= 5
+    assert_complete_and_true(found, memberships, 0.5, k=200, min_size=1)
 
 
 def test_twice_the_sets_meet_far_less_than_four_times_as_often(spark):
     def n_meetings(n_sets: int) -> int:
-        draws = spark.range(n_sets).withColumn("draw", F.explode(F.sequence(F.lit(1), F.lit(10))))
-        popular_first = F.floor(300 * (F.pmod(F.xxhash64("id", "draw"), F.lit(10_000)) / 10_000) ** 2)
+        draws = spark.range(n_sets).withColumn("draw", F.explode(F.sequence(F.lit(0), F.col("id") % 20 + 4)))
+        popular_first = F.floor(900 * (F.pmod(F.xxhash64("id", "draw"), F.lit(10_000)) / 10_000) ** 2)
         sets = similarity._sorted_sets(draws.withColumn("item", popular_first), "id", "item", 4)
-        return similarity._meetings(sets, sets, n_sets, 0.5, 4, 0.95).where("owner <> peer").count()
+        recipes = similarity._recipes(range(4, 25), n_sets, 0.5)
+        return similarity._meetings(sets, sets, recipes).where("owner <> peer").count()
 
     assert n_meetings(20_000) < 2.7**2 * n_meetings(5_000)
