@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from claimloom.llm.batches import SLICE_BYTES, flat_bytes, offsets_of, prepare_workers, ranges, run_starts, runs, slices
 from claimloom.llm.corpus import stored, texts
+from claimloom.llm.hashing import mix
 from claimloom.llm.radix import has_company, repeated_suffixes
 from claimloom.llm.segments import Segments, unpack_places
 from claimloom.operators.joins import lookup
@@ -72,7 +73,9 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, hot_segments: int = HO
     def sort_bucket(packs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from _repeats_in_bucket(packs, window)
 
-    packs = pieces.mapInArrow(deal, "bucket long, places binary, texts binary")
+    # Which segments a task finds to be copies depends on their order, and a repeated task must deal them alike.
+    in_order = pieces.sortWithinPartitions("doc_id", "start", "text")
+    packs = in_order.mapInArrow(deal, "bucket long, places binary, texts binary")
     spans = stored(packs.groupBy("bucket").applyInArrow(sort_bucket, _SPANS), "repeated-spans")
     return _cut_out(lookup(rows, _maximal_runs(spans), ["doc_id"]))
 
@@ -138,27 +141,29 @@ def _gathered(parts: Iterable[Segments]) -> Iterator[Segments]:
 def _deal(
     batches: Iterator[pa.RecordBatch], window: int, levels: Sequence[_Level], n_buckets: int
 ) -> Iterator[pa.RecordBatch]:
-    """Compressed packs of segments, by bucket. Copies need no sorting, so they travel without their texts.
+    """Compressed packs of segments, by bucket.
 
-    Which segments a task finds to be copies depends on the order of its input, but their buckets do not. So buckets
-    that were read before and after a task is repeated still hold every segment once.
+    Copies need no sorting, so they travel without their texts, and by document, which spreads a much-copied passage.
     """
 
-    def by_bucket(segments: Segments) -> Iterator[tuple[int, Segments]]:
-        buckets = segments.anchors % n_buckets
+    def by_bucket(segments: Segments, hashes: np.ndarray) -> Iterator[tuple[int, Segments]]:
+        buckets = hashes % n_buckets
         order = buckets.argsort(kind="stable")
         return ((int(buckets[order[rows.start]]), segments.take(order[rows])) for rows in runs(buckets[order]))
 
     for held in _gathered(part for batch in batches for part in _segments(_as_segments(batch), window, levels)):
-        originals, copies = held.split_off_copies()
-        packs = [(bucket, part.packed_places(), part.packed_texts()) for bucket, part in by_bucket(originals)]
-        packs += [(bucket, part.packed_places(), None) for bucket, part in by_bucket(copies)]
+        firsts, copies = held.split_off_copies()
+        packs = [(to, part.packed_places(), part.packed_texts()) for to, part in by_bucket(firsts, firsts.anchors)]
+        packs += [(to, part.packed_places(), None) for to, part in by_bucket(copies, mix(copies.doc_ids.view("u8")))]
         yield pa.record_batch(list(zip(*packs)), schema=_PACKS)
 
 
 def _repeats_in_bucket(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     found, distinct = [], []
 
+    def as_batch(spans: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch(list(spans.T), ["doc_id", "start", "end"])
+
     def arriving() -> Iterator[Segments]:
         for batch in batches:
             for places, packed_texts in zip(batch["places"], batch["texts"]):
@@ -171,10 +176,11 @@ def _repeats_in_bucket(batches: Iterator[pa.RecordBatch], window: int) -> Iterat
     for held in _gathered(arriving()):
         segments, copies = Segments.concat([*distinct, held]).split_off_copies()
         distinct = [segments]
-        found.append(_joined(copies.doc_ids, copies.starts, copies.starts + copies.lengths()))
+        yield as_batch(_joined(copies.doc_ids, copies.starts, copies.starts + copies.lengths()))
     for segments in distinct:
         found.extend(_sorted_repeats(segments, window))
-    yield pa.record_batch(list(_joined(*np.concatenate(found).T).T), ["doc_id", "start", "end"])
+    if found:
+        yield as_batch(_joined(*np.concatenate(found).T))
 
 
 def _sorted_repeats(segments: Segments, window: int) -> Iterator[np.ndarray]:

@@ -4,12 +4,14 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from claimloom.llm import suffix_dedup
 from claimloom.llm.radix import repeated_suffixes
+from claimloom.llm.segments import unpack_places
 from claimloom.llm.suffix_dedup import remove_repeats
 from tests.compare import bag
 from tests.llm.corpora import corpus, prose, with_odd_rows
@@ -82,5 +84,12 @@ def test_a_phrase_in_every_document_does_not_gather_them_under_one_anchor(spark)
     assert largest_group(hot_segments=10**9) > 2_000 and largest_group(hot_segments=100) < 400
 
 
+def test_copies_of_one_text_are_dealt_to_all_buckets():
+    pieces = pa.record_batch({"doc_id": np.arange(8000) * 16, "start": [0] * 8000, "text": [bytes(range(100))] * 8000})
+    (packs,) = suffix_dedup._deal(iter([pieces]), 100, [suffix_dedup._Level(17)], n_buckets=16)
+    sizes = [len(unpack_places(places)) for places in packs["places"].to_pylist()]
+    assert sum(sizes) == 8_000 and max(sizes) < 600 and len(packs["texts"].drop_null()) == 1
+
+
 def test_an_empty_table_stays_empty(spark):
     assert_exact(spark, [], 100)
