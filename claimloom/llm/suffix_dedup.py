@@ -28,6 +28,7 @@ WINDOW = 100
 # Long texts are worked on in overlapping pieces of this many windows.
 PIECE_WINDOWS = 1 << 16
 BUCKET_TEXT_BYTES = 4 << 20
+TASK_TEXT_BYTES = 128 << 20
 # A task settles copies among the segments that it holds whenever they reach this size.
 HELD_BYTES = 24 << 20
 WINDOWS_PER_SORT = 1 << 18
@@ -38,7 +39,7 @@ SAMPLE_ONE_IN = 32
 MOST_HOT_ANCHORS = 1 << 20
 
 _SPANS = "doc_id long, start long, end long"
-_PACKS = pa.schema({"bucket": pa.int64(), "places": pa.binary(), "texts": pa.binary()})
+_PACKS = pa.schema({"bucket": pa.int32(), "places": pa.binary(), "texts": pa.binary()})
 
 
 class _Level(NamedTuple):
@@ -67,7 +68,8 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, hot_segments: int = HO
     rows = texts(docs).withColumn("text", F.col("text").cast("binary"))
     pieces = _pieces(rows, window)
     n_bytes = rows.agg(F.sum(F.length("text"))).first()[0] or 0
-    n_buckets = max(math.ceil(n_bytes / BUCKET_TEXT_BYTES), 4 * shuffle_partitions(docs.sparkSession))
+    n_tasks = max(math.ceil(n_bytes / TASK_TEXT_BYTES), shuffle_partitions(docs.sparkSession))
+    n_buckets = n_tasks * (n_bytes // (n_tasks * BUCKET_TEXT_BYTES) + 1)
     deal = partial(_deal, window=window, levels=_levels(pieces, window, hot_segments), n_buckets=n_buckets)
 
     def sort_bucket(packs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -75,7 +77,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, hot_segments: int = HO
 
     # Which segments a task finds to be copies depends on their order, and a repeated task must deal them alike.
     in_order = pieces.sortWithinPartitions("doc_id", "start", "text")
-    packs = in_order.mapInArrow(deal, "bucket long, places binary, texts binary")
+    packs = in_order.mapInArrow(deal, "bucket int, places binary, texts binary").repartitionById(n_tasks, "bucket")
     spans = stored(packs.groupBy("bucket").applyInArrow(sort_bucket, _SPANS), "repeated-spans")
     return _cut_out(lookup(rows, _maximal_runs(spans), ["doc_id"]))
 
