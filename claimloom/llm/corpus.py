@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from claimloom.functions.names import columns
 from claimloom.scratch import materialize, scratch_path
+from claimloom.session import session_settings
 from claimloom.sources.parquet import write_parquet
 
 
@@ -33,8 +34,12 @@ def keyed(docs: DataFrame) -> DataFrame:
 
 
 def stored(df: DataFrame, label: str) -> DataFrame:
-    """Compute ``df`` once into a new table in the shared folder. Unlike a checkpoint, it can be read by column."""
-    return write_parquet(df, scratch_path(df.sparkSession, label))
+    """Compute ``df`` once into a new table in the shared folder. Unlike a checkpoint, it can be read by column.
+
+    The shuffles that led to it are released at once, where Spark would wait for its next garbage collection.
+    """
+    with session_settings(df.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        return write_parquet(df, scratch_path(df.sparkSession, label))
 
 
 def held_out() -> Column:
