@@ -15,6 +15,10 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Spark hides passwords in plans and logs by itself, but not the database user.
     "spark.sql.redaction.options.regex": "(?i)url|user",
+    # A job has several hundred pieces of generated code; by default Spark keeps a hundred.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Noting the Python line behind every column expression slows down the building of wide plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
