@@ -14,14 +14,15 @@ from claimloom.llm.word_cache import IDS, WordCache
 _WORDS_PER_STRING = 128
 # Bytes that cannot begin a white-space character in UTF-8.
 _NEVER_SPACE = np.array([byte > 0x20 and byte not in (0xC2, 0xE1, 0xE2, 0xE3) for byte in range(256)])
+_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 
 
 class TextEncoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, never padded or truncated.
 
-    The name of a special token inside a text is ordinary text. A plain byte-level tokenizer always starts afresh at
-    a space that a visible character follows, so the library is asked only for the words that it has not seen yet.
-    Any other tokenizer gets the whole texts.
+    The name of a special token inside a text is ordinary text. A plain byte-level tokenizer always starts afresh
+    between words, so the library is asked only for those that it has not seen yet. Any other tokenizer gets the whole
+    texts.
     """
 
     def __init__(self, definition: str) -> None:
@@ -42,17 +43,26 @@ class TextEncoder:
     def _encode_words(self, words: pa.Array) -> pa.Array:
         """Encode many words as one string, and tell their ids apart again by the bytes that each token stands for."""
         data, offsets = flat_bytes(words)
-        joins_safely = _word_starts(data)[offsets[:-1]] & (np.diff(offsets) > 1)
+        joins_safely = _leading_spaces(data)[offsets[:-1]] & (np.diff(offsets) > 1)
         joins_safely[::_WORDS_PER_STRING] = False
         cuts, raw = [*offsets[:-1][~joins_safely].tolist(), len(data)], data.tobytes()
         ids = np.fromiter(chain.from_iterable(self._ask([raw[a:b].decode() for a, b in pairwise(cuts)])), np.int32)
         return pa.ListArray.from_arrays(offsets_of(self._token_bytes[ids]).searchsorted(offsets), ids)
 
 
-def _word_starts(data: np.ndarray) -> np.ndarray:
+def _leading_spaces(data: np.ndarray) -> np.ndarray:
+    """The spaces before a visible character. A token starts there, whatever came before."""
     return (data == ord(" ")) & _NEVER_SPACE[np.roll(data, -1)]
 
 
+def _word_starts(data: np.ndarray) -> np.ndarray:
+    """Leading spaces, the ends of runs of letters, and visible characters after a single line feed."""
+    letters, is_ascii = _LETTER[data], data < 0x80
+    visible = is_ascii & (data > ord(" "))
+    line_starts = np.roll(visible, 2) & np.roll(data == ord("\n"), 1) & visible
+    return _leading_spaces(data) | np.roll(letters, 1) & ~letters & is_ascii | line_starts
+
+
 def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
     splitting = json.loads(tokenizer.pre_tokenizer.__getstate__()) if tokenizer.pre_tokenizer else {}
     return (
