@@ -1,7 +1,7 @@
 """Encode documents as SentencePiece ids and decode them again."""
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import lru_cache, partial
 from itertools import pairwise
 from pathlib import Path
@@ -78,12 +78,17 @@ class PieceCodec:
 
         scores = {piece: processor.get_score(number) for piece, number in self._ids_of.items()}
         self._viterbi = StreamingViterbi(scores, merges=not _is_unigram(processor))
-        spans_words = any(SPACE_MARK in piece.lstrip(SPACE_MARK) for piece in scores)
-        self._cache = WordCache(partial(np.zeros_like, dtype=bool) if spans_words else _word_starts, self._encode_words)
+        self._cache = WordCache(partial(_word_starts, joinable=_joinable_bytes(scores)), self._encode_words)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of each non-null text."""
-        return self._cache.encode(pa.array(map(self._model.normalize, texts.to_pylist()), pa.string()))
+        """The ids of each non-null text. A run of unknown characters is one unknown id."""
+        ids = self._cache.encode(pa.array(map(self._model.normalize, texts.to_pylist()), pa.string()))
+        if self._byte_ids:
+            return ids
+        bounds, unknown = ids.offsets.to_numpy(), np.append(ids.values.to_numpy() == self._model.unk_id(), False)
+        goes_on = unknown & np.roll(unknown, 1)
+        goes_on[bounds] = False
+        return pa.ListArray.from_arrays(bounds - goes_on.cumsum()[bounds], ids.values.filter(~goes_on[:-1]))
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The text of each non-null list of ids, without the space that encoding puts in front."""
@@ -97,15 +102,15 @@ class PieceCodec:
         return pa.array(texts, pa.string())
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
-        ids, bounds, unknown = [], [0], self._model.unk_id()
+        ids, bounds = [], [0]
         for word in words.to_pylist():
             for piece in self._viterbi.segment(word):
                 if piece in self._ids_of:
                     ids.append(self._ids_of[piece])
                 elif self._byte_ids:
                     ids += [self._byte_ids[byte] for byte in piece.encode()]
-                elif len(ids) == bounds[-1] or ids[-1] != unknown:
-                    ids.append(unknown)
+                else:
+                    ids.append(self._model.unk_id())
             bounds.append(len(ids))
         return pa.ListArray.from_arrays(bounds, pa.array(ids, IDS.value_type))
 
@@ -129,8 +134,15 @@ def _is_unigram(processor: SentencePieceProcessor) -> bool:
     return True
 
 
-def _word_starts(data: np.ndarray) -> np.ndarray:
-    """The first of each run of space marks."""
-    mark = SPACE_MARK.encode()
-    starts = np.logical_and.reduce([np.roll(data, -place) == byte for place, byte in enumerate(mark)])
-    return starts & ~np.roll(starts, len(mark))
+def _joinable_bytes(pieces: Iterable[str]) -> np.ndarray:
+    """For every two bytes, as one 16-bit number, whether they are neighbors within a character or within a piece."""
+    joinable = np.zeros((256, 256), bool)
+    joinable[:, 0x80:0xC0] = True
+    for pair in {pair for piece in pieces for pair in pairwise(piece.encode())}:
+        joinable[pair] = True
+    return joinable.ravel()
+
+
+def _word_starts(data: np.ndarray, joinable: np.ndarray) -> np.ndarray:
+    """The boundaries that no piece spans. All paths converge there, so the text between two can be searched alone."""
+    return ~joinable[np.roll(data, 1).astype(np.uint16) << 8 | data]

@@ -65,7 +65,7 @@ def test_paths_that_never_meet_are_settled_at_the_end():
 
 
 def test_a_unigram_model_gives_the_ids_of_the_library():
-    texts = ["abbab a  baba", "xyz abxxb", "", "bab"]
+    texts = ["abbab a  baba", "xyz abxxb", "", "bab", "x", "漢字"]
     expected = SentencePieceProcessor(model_proto=unigram_model()).encode(texts)
     assert PieceCodec(unigram_model()).encode(pa.array(texts)).to_pylist() == expected
 
