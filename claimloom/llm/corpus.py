@@ -25,11 +25,9 @@ def keyed(docs: DataFrame) -> DataFrame:
     The key holds the id and a hash of the text. It is never null, and it is the same for two rows only if they
     repeat each other, even where ids are missing or used twice. Keys sort by id, with missing ids last.
     """
-    key = F.struct(
-        F.isnull("doc_id").alias("unnamed"),
-        F.col("doc_id").cast("bigint").alias("doc_id"),
-        F.xxhash64(whole_text()).alias("text_hash"),
-    )
+    # With the type that the key has once stored, a join needs no cast, which would cost the texts a second shuffle.
+    stored_type = "struct<unnamed: boolean, doc_id: bigint, text_hash: bigint>"
+    key = F.struct(F.isnull("doc_id"), "doc_id", F.xxhash64(whole_text())).cast(stored_type)
     return docs.select(key.alias("doc_key"), whole_text().alias("text"), F.struct(*columns(docs.columns)).alias("row"))
 
 

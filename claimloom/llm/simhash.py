@@ -54,10 +54,10 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, ra
     rows = keyed(docs)
     _, leaders = _leaders(rows, shingle_words, radius)
     winners = leaders.where(F.col("first") == F.col("leader")).select(F.col("leader").alias("doc_key"))
-    # Spark thins repeated rows before this shuffle, and the join then needs no other.
+    # Spark thins repeated rows before this shuffle. An inner join reuses it, whereas a semi-join would be moved ahead.
     copy_no = F.row_number().over(Window.partitionBy("doc_key").orderBy(F.xxhash64(F.col("row").cast("string"))))
     single = rows.drop("text").withColumn("copy_no", copy_no).where(F.col("copy_no") == 1)
-    return single.join(winners.hint("merge"), "doc_key", "semi").select("row.*")
+    return single.join(winners.hint("merge"), "doc_key").select("row.*")
 
 
 def _leaders(rows: DataFrame, shingle_words: int, radius: int) -> tuple[DataFrame, DataFrame]:

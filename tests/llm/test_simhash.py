@@ -10,7 +10,7 @@ from xxhash import xxh64_intdigest
 
 from claimloom.llm.hamming import hamming_components, shared_bit_masks, tile_pairs
 from claimloom.llm.simhash import drop_near_duplicates, near_duplicate_groups, simhash
-from tests.compare import bag
+from tests.compare import bag, physical_plan
 from tests.llm.corpora import ODD_TEXTS, corpus, prose, table, with_odd_rows
 
 
@@ -80,6 +80,7 @@ def test_groups_are_named_by_their_least_id_and_one_row_of_each_stays(spark):
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns and bag(kept.select("doc_id")) == bag(zip(set(name_of.values())))
     assert len(set(name_of.values())) < len(name_of)
+    assert "Exchange" not in physical_plan(kept).partition("Window ")[0]
 
 
 def test_an_empty_table_has_no_groups(spark):
