@@ -43,6 +43,8 @@ def map_texts(
         for batch in batches:
             for rows in slices(flat_bytes(batch)[1], slice_bytes):
                 yield compute(batch[rows])
+            # Workers outlive their tasks, and Arrow would keep the most memory that any of them needed.
+            pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(over_slices, result_type)(text)
 
