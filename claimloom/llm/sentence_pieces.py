@@ -1,8 +1,8 @@
 """Encode documents as SentencePiece ids and decode them again."""
 
-import uuid
 from collections.abc import Callable, Iterable
-from functools import lru_cache, partial
+from contextlib import AbstractContextManager
+from functools import partial
 from itertools import pairwise
 from pathlib import Path
 
@@ -17,6 +17,7 @@ from claimloom.llm.batches import BATCH_BYTES, flat_bytes, map_texts, prepare_wo
 from claimloom.llm.corpus import whole_text
 from claimloom.llm.viterbi import StreamingViterbi
 from claimloom.llm.word_cache import IDS, WordCache
+from claimloom.llm.worker_state import per_worker
 
 SPACE_MARK = "▁"
 
@@ -31,11 +32,12 @@ def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
     Every row is encoded alone and whole, whatever its length, id or repeats. Null and empty texts have no ids and are
     lossless. Other columns are kept, except that existing ``ids`` and ``lossless`` are overwritten.
     """
-    codec = _codec_loader(model_path)
+    shared_codec = _shared_codec(model_path)
 
     def encode(batch: pa.Array) -> pa.Array:
-        ids = codec().encode(batch)
-        return pa.StructArray.from_arrays([ids, pc.equal(codec().decode(ids), batch)], ["ids", "lossless"])
+        with shared_codec() as codec:
+            ids = codec.encode(batch)
+            return pa.StructArray.from_arrays([ids, pc.equal(codec.decode(ids), batch)], ["ids", "lossless"])
 
     encoded = map_texts(docs.sparkSession, whole_text(), encode, "ids array<int>, lossless boolean", BATCH_BYTES // 2)
     return docs.withColumn("ids", encoded).withColumns({"lossless": F.col("ids.lossless"), "ids": F.col("ids.ids")})
@@ -48,10 +50,11 @@ def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
     model's sign for unknown text, and bytes that are not UTF-8 give the replacement character.
     """
     prepare_workers(encoded.sparkSession)
-    codec = _codec_loader(model_path)
+    shared_codec = _shared_codec(model_path)
 
     def decode(ids: pa.Array) -> pa.Array:
-        return codec().decode(ids)
+        with shared_codec() as codec:
+            return codec.decode(ids)
 
     return encoded.withColumn("text", F.arrow_udf(decode, "string")(F.coalesce("ids", F.array())))
 
@@ -115,14 +118,9 @@ class PieceCodec:
         return pa.ListArray.from_arrays(bounds, pa.array(ids, IDS.value_type))
 
 
-def _codec_loader(model_path: str) -> Callable[[], PieceCodec]:
+def _shared_codec(model_path: str) -> Callable[[], AbstractContextManager[PieceCodec]]:
     """A worker builds its codec once, and the tasks of this one job share the words that it has seen."""
-    return partial(_worker_codec, Path(model_path).read_bytes(), uuid.uuid4())
-
-
-@lru_cache(maxsize=1)
-def _worker_codec(model: bytes, job: uuid.UUID) -> PieceCodec:
-    return PieceCodec(model)
+    return per_worker(partial(PieceCodec, Path(model_path).read_bytes()))
 
 
 def _is_unigram(processor: SentencePieceProcessor) -> bool:
