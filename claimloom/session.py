@@ -17,6 +17,10 @@ SETTINGS = {
     "spark.sql.redaction.options.regex": "(?i)url|user",
     # A job has several hundred pieces of generated code; by default Spark keeps a hundred.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Wide rows fuse into methods too long for the JVM to compile; beyond its limit Spark keeps the operators apart.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Grouping keys are text, which the extra hash table in front of an aggregation copies and hashes byte by byte.
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
     # Noting the Python line behind every column expression slows down the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
