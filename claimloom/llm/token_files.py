@@ -7,8 +7,8 @@ that a lost executor left behind is therefore never read, and the folder counts
 
 import os
 import uuid
-from collections.abc import Iterator
-from functools import lru_cache, partial
+from collections.abc import Callable, Iterator
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -20,6 +20,7 @@ from claimloom.llm.batches import BATCH_BYTES, flat_bytes, offsets_of, prepare_w
 from claimloom.llm.byte_pairs import TextEncoder
 from claimloom.llm.corpus import stored, texts
 from claimloom.llm.shards import open_shard, write_shard
+from claimloom.llm.worker_state import per_worker
 from claimloom.operators.joins import skew_join
 from claimloom.operators.ordered import OrderedGroups
 from claimloom.session import shuffle_partitions
@@ -48,10 +49,14 @@ def write_token_files(
     prepare_workers(docs.sparkSession)
     order = [F.asc_nulls_last("doc_id"), F.xxhash64("text")]
     ranged = texts(docs).repartitionByRange(*order).sortWithinPartitions(*order)
-    encoder = partial(_worker_encoder, Path(tokenizer_path).read_text(encoding="utf-8"), uuid.uuid4())
+    shared_encoder = per_worker(partial(_worker_encoder, Path(tokenizer_path).read_text(encoding="utf-8")))
+
+    def encode(batch: pa.Array) -> pa.ListArray:
+        with shared_encoder() as encoder:
+            return encoder.encode(batch)
 
     def write_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, shard in enumerate(_fill_shards(batches, encoder(), shard_tokens)):
+        for number, shard in enumerate(_fill_shards(batches, encode, shard_tokens)):
             name, ids = f"{uuid.uuid4().hex}.dac", shard["ids"]
             lengths = ids.value_lengths().to_numpy()
             ended = np.insert(ids.flatten().to_numpy().view(np.uint32), lengths.cumsum(), end_id)
@@ -111,12 +116,12 @@ def tokens_at(positions: DataFrame, folder: str) -> DataFrame:
 
 
 def _fill_shards(
-    batches: Iterator[pa.RecordBatch], encoder: TextEncoder, shard_tokens: int
+    batches: Iterator[pa.RecordBatch], encode: Callable[[pa.Array], pa.ListArray], shard_tokens: int
 ) -> Iterator[pa.RecordBatch]:
     held, n_tokens = [], 0
     for batch in batches:
         for rows in slices(flat_bytes(batch["text"])[1], min(BATCH_BYTES, 2 * shard_tokens)):
-            ids = encoder.encode(batch["text"][rows])
+            ids = encode(batch["text"][rows])
             held.append(batch[rows].drop_columns("text").append_column("ids", ids))
             n_tokens += len(ids.values) + len(ids)
             if n_tokens >= shard_tokens:
@@ -126,9 +131,7 @@ def _fill_shards(
         yield pa.concat_batches(held)
 
 
-@lru_cache(maxsize=1)
-def _worker_encoder(definition: str, job: uuid.UUID) -> TextEncoder:
-    """A worker builds its encoder once, and the tasks of one job share the words that it has seen."""
+def _worker_encoder(definition: str) -> TextEncoder:
     # Spark already runs one task per core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return TextEncoder(definition)
