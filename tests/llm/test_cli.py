@@ -33,7 +33,7 @@ def test_every_command_explains_itself(name, capsys):
 def test_a_scan_can_use_a_stored_index(run):
     run("index-trigrams {0}/docs", "index")
     found = run("find-secrets {0}/docs --index {0}/index", "found")
-    assert found["secrets"] == [{"kind": "assign", "start": 8, "end": 14}]
+    assert found["secrets"] == [{"kind": "assign", "start": 0, "end": 14}]
 
 
 def test_pseudonyms_need_a_key_of_ones_own(spark, run):

@@ -22,7 +22,7 @@ PATTERNS = [*(rule.pattern for rule in RULES), "ab+c?(de|f[gh])x{2}", "(abc)*de?
 
 def secrets_in(text: str | None, rules=RULES) -> list[tuple[str, int, int]]:
     found = [
-        (rule.kind, *match.span(rule.group))
+        (rule.kind, *match.span(0 if rule.whole_match else rule.group))
         for rule in rules
         for match in re.finditer(rule.pattern, text or "", re.ASCII)
         if len(match[rule.group]) >= rule.min_length
@@ -46,10 +46,16 @@ def test_spans_equal_those_of_a_full_scan(spark):
     rows = with_odd_rows([*texts, *("".join(chance.choices(FRAGMENTS, k=40)) for _ in range(300))])
     result = find_secrets(corpus(spark, rows))
     assert bag(scanned(result)) == bag((doc_id, *secrets_in(text)) for doc_id, text in rows)
-    assert secrets_in(texts[0]) == [("assign", 11, 51), ("hex", 11, 51)] and not secrets_in(texts[1])
+    assert secrets_in(texts[0]) == [("assign", 2, 51), ("hex", 11, 51)] and not secrets_in(texts[1])
     assert not re.search("Python|Arrow|Pandas", physical_plan(result))
 
 
+def test_an_assignment_spans_its_name_but_is_judged_by_its_value(spark):
+    docs = corpus(spark, [(1, "é PassWord = 'madeup'"), (2, "password = 'short'"), (3, "token:AKIA" + "MADEUP00" * 2)])
+    expected = [(1, ("assign", 2, 20)), (2,), (3, ("assign", 0, 26), ("access", 6, 26))]
+    assert sorted(scanned(find_secrets(docs))) == expected
+
+
 @pytest.mark.parametrize("pattern", PATTERNS)
 @settings(max_examples=25, deadline=None)
 @given(st.data())
