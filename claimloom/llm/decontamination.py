@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from claimloom.llm.batches import SLICE_BYTES, flat_bytes, prepare_workers, slices
 from claimloom.llm.containment import ContainmentIndex
-from claimloom.llm.corpus import stored, texts, whole_text
+from claimloom.llm.corpus import texts, whole_text
 from claimloom.operators.columns import union_by_name
 from claimloom.operators.joins import key_set, skew_join
 from claimloom.operators.ordered import OrderedGroups
+from claimloom.scratch import stored
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8

@@ -5,10 +5,10 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.llm.corpus import keyed, stored
+from claimloom.llm.corpus import keyed
 from claimloom.llm.expressions import let
 from claimloom.operators.joins import lookup, measured, skew_join
-from claimloom.scratch import materialize
+from claimloom.scratch import materialize, stored
 
 MIN_SITES = 10
 # Estimates within this many standard errors of the threshold are not trusted.

@@ -7,9 +7,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.llm.corpus import label_sample, stored
+from claimloom.llm.corpus import label_sample
 from claimloom.llm.decision_list import DecisionList, learn_decision_list
 from claimloom.llm.text_statistics import RATIOS, text_statistics
+from claimloom.scratch import stored
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50

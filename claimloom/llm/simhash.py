@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from claimloom.llm.batches import map_texts
-from claimloom.llm.corpus import keyed, stored
+from claimloom.llm.corpus import keyed
 from claimloom.llm.hamming import hamming_components
 from claimloom.operators.joins import lookup
-from claimloom.scratch import materialize
+from claimloom.scratch import materialize, stored
 
 SHINGLE_WORDS = 3
 RADIUS = 3

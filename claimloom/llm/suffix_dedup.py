@@ -17,11 +17,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.llm.batches import SLICE_BYTES, flat_bytes, offsets_of, prepare_workers, ranges, run_starts, runs, slices
-from claimloom.llm.corpus import stored, texts
+from claimloom.llm.corpus import texts
 from claimloom.llm.hashing import mix
 from claimloom.llm.radix import has_company, repeated_suffixes
 from claimloom.llm.segments import Segments, unpack_places
 from claimloom.operators.joins import lookup
+from claimloom.scratch import stored
 from claimloom.session import shuffle_partitions
 
 WINDOW = 100

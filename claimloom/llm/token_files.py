@@ -18,11 +18,12 @@ from pyspark.sql import functions as F
 
 from claimloom.llm.batches import BATCH_BYTES, flat_bytes, offsets_of, prepare_workers, runs, slices
 from claimloom.llm.byte_pairs import TextEncoder
-from claimloom.llm.corpus import stored, texts
+from claimloom.llm.corpus import texts
 from claimloom.llm.shards import open_shard, write_shard
 from claimloom.llm.worker_state import per_worker
 from claimloom.operators.joins import skew_join
 from claimloom.operators.ordered import OrderedGroups
+from claimloom.scratch import stored
 from claimloom.session import shuffle_partitions
 from claimloom.sources.parquet import read_finished
 

@@ -19,9 +19,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.llm.batches import SLICE_BYTES, flat_bytes, map_texts, prepare_workers, slices
-from claimloom.llm.corpus import label_sample, stored, texts, whole_text
+from claimloom.llm.corpus import label_sample, texts, whole_text
 from claimloom.llm.counterfactuals import IDENTITY_TERMS, counterfactual_pairs
 from claimloom.llm.hashing import Words
+from claimloom.scratch import stored
 
 THRESHOLD = 0.7
 MAX_EXAMPLES = 100_000

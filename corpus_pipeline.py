@@ -8,13 +8,13 @@ a lost executor costs no more than the stage that it was working on.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimloom.llm.corpus import stored
 from claimloom.llm.decontamination import drop_contaminated
 from claimloom.llm.line_dedup import remove_boilerplate
 from claimloom.llm.queries import SENTENCE_PIECE_MODEL, read_table, tokenizer_file, training_labels
 from claimloom.llm.sentence_pieces import encode_pieces
 from claimloom.llm.simhash import drop_near_duplicates
 from claimloom.llm.toxicity import drop_toxic, train_toxicity
+from claimloom.scratch import stored
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 

@@ -127,3 +127,20 @@ def test_twice_the_sets_meet_far_less_than_four_times_as_often(spark):
         return similarity._meetings(sets, sets, recipes).where("owner <> peer").count()
 
     assert n_meetings(20_000) < 2.7**2 * n_meetings(5_000)
+
+
+def test_signatures_are_joined_in_bounded_passes_that_overlook_no_peer(spark, monkeypatch):
+    joined, join = [], similarity.fan_out_join
+
+    def counted(ours, theirs, *arguments, **options):
+        joined.append(ours.count() + theirs.count())
+        return join(ours, theirs, *arguments, **options)
+
+    monkeypatch.setattr(similarity, "fan_out_join", counted)
+    monkeypatch.setattr(similarity, "SMALLEST_PASS", 1)
+    monkeypatch.setattr(similarity, "SIGNATURES_PER_ITEM", 2)
+    draw = random.Random(7)
+    memberships = [(owner, item) for owner in range(120) for item in draw.sample(range(30), draw.randint(4, 20))]
+    found = similarity.similar_sets(table(spark, "a int, b int", memberships), "a", "b", 0.5, k=120)
+    assert_complete_and_true(found, memberships, 0.5, k=120, min_size=1)
+    assert len(joined) > 2 and max(joined) < 0.6 * sum(joined)
