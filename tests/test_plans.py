@@ -5,12 +5,14 @@ import re
 import pytest
 
 from claimloom.plans.dashboard import dashboard_extract
-from claimloom.plans.summary import attach_scores
+from claimloom.plans.summary import attach_scores, count_events
 from claimloom.queries.catalog import named_queries
 from claimloom.queries.inputs import Inputs
+from claimloom.schemas import SUMMARY_KEY
 from claimloom.session import session_settings
 from claimloom.sources.parquet import write_parquet
-from tests.compare import physical_plan
+from tests.compare import bag, physical_plan
+from tests.made_up import table
 
 
 @pytest.fixture
@@ -81,3 +83,11 @@ def test_rankings_are_reduced_to_clinicians_before_they_are_repeated_per_page(sp
     plan = physical_plan(dashboard_extract(write_parquet(Inputs(spark, odd_dir).summary, str(tmp_path))))
     below_the_copies = plan.rpartition("Generate explode")[2]
     assert "HashAggregate" in below_the_copies and "hcpcs_code" not in below_the_copies
+
+
+def test_events_are_counted_without_shuffling_their_wide_columns_per_code(spark):
+    variants = [{"npi": "1", "city": "X"}, {"npi": "1", "state": "X"}, {"hcpcs_description": "Y"}, {"city": ""}, {}]
+    events = table(spark, SUMMARY_KEY, [*variants, *variants[:3], {"hcpcs_drug_indicator": "Y"}])
+    counts = count_events(events)
+    assert bag(counts) == bag((*event, n) for event, n in bag(events).items())
+    assert not re.search("Exchange hashpartitioning.*hcpcs_code.*medical_school_name", physical_plan(counts))
