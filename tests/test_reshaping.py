@@ -82,3 +82,11 @@ def test_rankings_break_ties_by_value(spark):
     assert bag(most_frequent(rows, ["key"], "value")) == bag([("a", "x"), (None, "z")])
     assert bag(top_k(rows, [F.desc("value")], 2)) == bag([(None, "z", 1), ("a", "y", 2)])
     assert bag(top_k(rows, [F.desc("value")], 1, ["key"])) == bag([(None, "z", 1), ("a", "y", 1), ("b", None, 1)])
+
+
+def test_of_rows_that_are_spread_already_only_heavy_ones_move(spark):
+    rows = spark.range(40, numPartitions=4).withColumn("weight", F.when(F.col("id") == 7, 800.5).otherwise(10.0))
+    copies = expand_rows(rows, "weight", serial="serial", chunk_size=10, already_spread=True).select("id", "serial")
+    assert [row for row in copies.collect() if row.id != 7] == [(i, n) for i in range(40) if i != 7 for n in range(10)]
+    assert bag(copies.where("id = 7")) == bag((7, n) for n in range(801))
+    assert largest_partition_share(copies) < 0.15
