@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimloom.sources.keyed_table import KeyedTable
-from tests.compare import bag
+from tests.compare import bag, physical_plan
 from tests.made_up import table
 
 
@@ -78,3 +78,12 @@ def test_a_table_can_be_opened_by_its_path_and_tells_what_changed(spark, tmp_pat
     assert bag(stored.changes(0, 1)) == bag([("a/b", 1), ("a/b", 4), ("d", 3)]) and stored.note() == {"read": 7}
     assert bag(stored.read(partitions=lambda key: key == "a/b")) == bag([("a/b", 4)])
     assert KeyedTable.at(spark, str(tmp_path / "absent")) is None
+
+
+def test_changes_can_be_compared_without_scattering_neighbors(spark, tmp_path):
+    stored = KeyedTable(spark, str(tmp_path), ["key"])
+    stored.create(table(spark, "key, place, code", [("a", None, "1"), ("a", None, "2"), ("b", "x", "1")]))
+    stored.upsert(table(spark, "key, place, code", [("a", None, "1"), ("a", "y", "2")]))
+    changes = stored.changes(0, 1, together=["key", "place"])
+    assert not any("code#" in line for line in physical_plan(changes).splitlines() if "hashpartitioning" in line)
+    assert bag(changes) == bag([("a", None, "2"), ("a", "y", "2")])
