@@ -91,3 +91,8 @@ def test_events_are_counted_without_shuffling_their_wide_columns_per_code(spark)
     counts = count_events(events)
     assert bag(counts) == bag((*event, n) for event, n in bag(events).items())
     assert not re.search("Exchange hashpartitioning.*hcpcs_code.*medical_school_name", physical_plan(counts))
+
+
+@pytest.mark.parametrize("name", ["summary_weighted", "summary_with_quality"])
+def test_equal_locations_are_merged_without_a_shuffle_of_their_own(plan_of, name):
+    assert not re.search("Exchange hashpartitioning.*medical_school_name", plan_of(name))
