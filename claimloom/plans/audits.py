@@ -142,7 +142,8 @@ def check_summary_key(summary: DataFrame) -> DataFrame:
     per_key = summary.groupBy(*SUMMARY_IDS).agg(
         F.count("*").alias("n_rows"),
         F.count_distinct(F.struct(*ADDRESS)).alias("n_addresses"),
-        F.count_distinct("hcpcs_description").alias("n_descriptions"),
+        # A second distinct count would triple the rows and shuffle them again. The set is at most the catalogue.
+        F.size(F.collect_set("hcpcs_description")).cast("bigint").alias("n_descriptions"),
         F.sum("number_procedures").alias("number_procedures"),
     )
     return per_key.where(F.col("n_rows") > 1)

@@ -96,3 +96,8 @@ def test_events_are_counted_without_shuffling_their_wide_columns_per_code(spark)
 @pytest.mark.parametrize("name", ["summary_weighted", "summary_with_quality"])
 def test_equal_locations_are_merged_without_a_shuffle_of_their_own(plan_of, name):
     assert not re.search("Exchange hashpartitioning.*medical_school_name", plan_of(name))
+
+
+def test_the_key_check_shares_the_one_shuffle_of_the_joined_rows(plan_of):
+    after_the_join = plan_of("summary_key_check").partition("SortMergeJoin")[0]
+    assert after_the_join.count("Exchange") == 1 and "Expand" not in after_the_join
