@@ -89,7 +89,9 @@ def orphan_services(directory: DataFrame, utilization: DataFrame) -> DataFrame:
     billers = utilization.groupBy("npi").agg(
         F.count("*").alias("n_codes"), total(F.ceil(services), where=services > 0).alias("lost_events")
     )
-    orphans = billers.join(directory.select("npi").distinct(), "npi", "anti")
+    # Spark would move an anti join in front of the sums, where it sorts every billing line.
+    known = directory.select("npi").distinct().withColumn("known", F.lit(True))
+    orphans = lookup(billers, known, ["npi"]).where(F.col("known").isNull())
     trimmed = directory.select(F.trim("npi").alias("trimmed")).distinct().withColumn("listed", F.lit(True))
     checked = lookup(orphans.withColumn("trimmed", F.trim("npi")), trimmed, ["trimmed"])
     return checked.select(*billers.columns, F.col("listed").isNotNull().alias("matches_when_trimmed"))

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from claimloom.jobs.intake import screen_billing_lines
 from claimloom.operators import keys, profile
 from claimloom.operators.columns import stack_labelled
+from claimloom.operators.grain import in_bounded_tasks
 from claimloom.plans import audits
+from claimloom.plans.cleaning import clean_utilization
 from claimloom.plans.summary import attach_services
 from claimloom.queries.inputs import Inputs
 from claimloom.schemas import BILLING_LINE_KEY, DOCUMENTED_DIRECTORY_KEY, LOCATION_KEY, SERVICE_COUNTS
@@ -119,7 +121,8 @@ def join_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def orphan_services(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clinicians whose services never reach the summary because the directory lacks them."""
     inputs = Inputs(spark, data_dir)
-    return audits.orphan_services(inputs.directory, inputs.utilization)
+    utilization = clean_utilization(in_bounded_tasks(inputs.billing_lines, ["npi", "hcpcs_code"]))
+    return audits.orphan_services(inputs.directory, utilization)
 
 
 def volume_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -101,3 +101,11 @@ def test_equal_locations_are_merged_without_a_shuffle_of_their_own(plan_of, name
 def test_the_key_check_shares_the_one_shuffle_of_the_joined_rows(plan_of):
     after_the_join = plan_of("summary_key_check").partition("SortMergeJoin")[0]
     assert after_the_join.count("Exchange") == 1 and "Expand" not in after_the_join
+
+
+def test_orphans_are_summed_in_tasks_whose_number_follows_the_lines(spark, odd_dir, plan_of, monkeypatch):
+    monkeypatch.setattr("claimloom.operators.grain.ROWS_PER_TASK", 1)
+    n_lines = Inputs(spark, odd_dir).billing_lines.count()
+    plan = plan_of("orphan_services")
+    assert re.search(rf"hashpartitioning\(npi#\d+, hcpcs_code#\d+, {n_lines}\)", plan)
+    assert "Aggregate" not in plan.rpartition("SortMergeJoin")[0]
