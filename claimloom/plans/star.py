@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from claimloom.functions.digests import content_key
 from claimloom.functions.numbers import total
 from claimloom.operators.columns import stack_labelled
-from claimloom.operators.joins import skew_join
+from claimloom.operators.joins import broadcast_if_small, size_in_bytes, skew_join
 from claimloom.schemas import CLINICIAN_COLUMNS, PRACTICE_COLUMNS, PROCEDURE_COLUMNS, SUMMARY_KEY
 
 # An identifier does not determine its attributes, so a dimension has a row per combination of them.
@@ -27,10 +27,13 @@ def split_summary(summary: DataFrame) -> dict[str, DataFrame]:
 
 
 def rejoin(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The wide summary, put together again from the tables of :func:`split_summary`."""
+    """The wide summary, put together again from the tables of :func:`split_summary`.
+
+    The widest columns, the clinicians', are added after the last shuffle: procedures are few enough to broadcast.
+    """
     rows = tables["fact"]
-    for name in DIMENSIONS:
-        rows = skew_join(rows, tables[name], [f"{name}_key"])
+    for name in ("practice", "clinician", "procedure"):
+        rows = skew_join(rows, broadcast_if_small(tables[name], size_in_bytes(tables[name])), [f"{name}_key"])
     return rows.select(*SUMMARY_KEY, "number_procedures")
 
 

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from claimloom.plans import star
 from claimloom.plans.dashboard import dashboard_extract
 from claimloom.plans.summary import attach_scores, count_events
 from claimloom.queries.catalog import named_queries
@@ -109,3 +110,8 @@ def test_orphans_are_summed_in_tasks_whose_number_follows_the_lines(spark, odd_d
     plan = plan_of("orphan_services")
     assert re.search(rf"hashpartitioning\(npi#\d+, hcpcs_code#\d+, {n_lines}\)", plan)
     assert "Aggregate" not in plan.rpartition("SortMergeJoin")[0]
+
+
+def test_rejoining_the_star_does_not_shuffle_facts_for_small_dimensions(spark, spread_out, odd_dir, tmp_path):
+    tables = star.split_summary(write_parquet(Inputs(spark, odd_dir).summary, str(tmp_path)))
+    assert physical_plan(star.rejoin(tables)).count("BroadcastHashJoin") == 3
