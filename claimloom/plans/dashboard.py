@@ -34,6 +34,8 @@ PANELS = ["procedure", "drug", *RANKED_PANELS]
 # What the four panels read, apart from the scope, the clinician and the count.
 PANEL_INPUTS = (*PROCEDURE_COLUMNS, *RANKED_PANELS.values())
 PANEL_COLUMNS = ("panel", "hcpcs_code", "label", "n", "pct", "rank")
+# What a procedure or drug mix has one row for.
+MIX_ITEM = ("hcpcs_code", "hcpcs_description")
 TOP_N = 10
 
 
@@ -78,7 +80,7 @@ def name_contains(name: str, search: str) -> Column:
 
 def panels(summary: DataFrame, per: Sequence[str] = (), k: int = TOP_N) -> DataFrame:
     """A dashboard page: the procedure, drug, specialty and school panels over all rows, or ``per`` group."""
-    return _panels(summary, summary, per, k)
+    return _panels(_mix(summary.withColumn("panel", service_kind()), [*per, "panel"]), summary, per, k)
 
 
 def named_practice_pages(summary: DataFrame, search: str, k: int = TOP_N) -> DataFrame:
@@ -98,17 +100,20 @@ def on_pages(summary: DataFrame) -> DataFrame:
 
 
 def dashboard_extract(summary: DataFrame, pages: DataFrame | None = None, k: int = TOP_N) -> DataFrame:
-    """The page of every state, ZIP code and practice, or only ``pages``: twelve reports from two scans.
+    """The page of every state, ZIP code and practice, or only ``pages``: twelve reports from three scans.
 
     The rankings need no codes, so their rows are reduced to one per clinician and place before each is repeated
-    for its three pages.
+    for its three pages. The mixes are shuffled with a number in place of each code and its long description.
     """
 
     def wanted(rows: DataFrame) -> DataFrame:
         return on_pages(rows) if pages is None else matching(on_pages(rows), pages, PAGE_KEY, nulls_match=True)
 
     clinicians = summary.select(*SCOPE_COLUMNS, "npi", *RANKED_PANELS.values()).distinct()
-    return _panels(wanted(summary), wanted(clinicians), PAGE_KEY, k)
+    catalogue = measured(summary.select(*MIX_ITEM).distinct().withColumn("item", F.monotonically_increasing_id()))
+    services = lookup(summary, catalogue, MIX_ITEM, nulls_match=True).withColumn("panel", service_kind())
+    mixes = lookup(_mix(wanted(services), [*PAGE_KEY, "panel"], ["item"]), catalogue, ["item"])
+    return _panels(mixes, wanted(clinicians), PAGE_KEY, k)
 
 
 def geography_rollup(summary: DataFrame) -> DataFrame:
@@ -143,8 +148,7 @@ def state_vs_national_mix(summary: DataFrame) -> DataFrame:
     return compared.withColumn("ratio", F.col("state_pct") / F.col("national_pct"))
 
 
-def _panels(services: DataFrame, clinicians: DataFrame, per: Sequence[str], k: int) -> DataFrame:
-    mixes = _mix(services.withColumn("panel", service_kind()), [*per, "panel"])
+def _panels(mixes: DataFrame, clinicians: DataFrame, per: Sequence[str], k: int) -> DataFrame:
     attributes = [F.col(name).alias(panel) for panel, name in RANKED_PANELS.items()]
     labels = clinicians.unpivot([*per, "npi"], attributes, "panel", "label")
     rankings = _most_common(labels, [*per, "panel"], "label", k)
@@ -170,8 +174,8 @@ def _share_of(group: Sequence[str]) -> Column:
     return percent(F.col("number_procedures"), F.sum("number_procedures").over(Window.partitionBy(*group)))
 
 
-def _mix(rows: DataFrame, group: Sequence[str]) -> DataFrame:
-    return _counted(rows, [*group, "hcpcs_code", "hcpcs_description"]).withColumn("pct", _share_of(group))
+def _mix(rows: DataFrame, group: Sequence[str], item: Sequence[str] = MIX_ITEM) -> DataFrame:
+    return _counted(rows, [*group, *item]).withColumn("pct", _share_of(group))
 
 
 def _most_common(rows: DataFrame, group: Sequence[str], label: str, k: int) -> DataFrame:

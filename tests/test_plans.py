@@ -115,3 +115,8 @@ def test_orphans_are_summed_in_tasks_whose_number_follows_the_lines(spark, odd_d
 def test_rejoining_the_star_does_not_shuffle_facts_for_small_dimensions(spark, spread_out, odd_dir, tmp_path):
     tables = star.split_summary(write_parquet(Inputs(spark, odd_dir).summary, str(tmp_path)))
     assert physical_plan(star.rejoin(tables)).count("BroadcastHashJoin") == 3
+
+
+def test_the_extract_shuffles_no_descriptions(spark, spread_out, odd_dir, tmp_path):
+    plan = physical_plan(dashboard_extract(write_parquet(Inputs(spark, odd_dir).summary, str(tmp_path))))
+    assert not re.search("Exchange hashpartitioning.*hcpcs_description|SortMergeJoin", plan)
