@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from claimloom.jobs import updates
 from claimloom.plans import star
 from claimloom.plans.dashboard import dashboard_extract
 from claimloom.plans.summary import attach_scores, count_events
@@ -120,3 +121,11 @@ def test_rejoining_the_star_does_not_shuffle_facts_for_small_dimensions(spark, s
 def test_the_extract_shuffles_no_descriptions(spark, spread_out, odd_dir, tmp_path):
     plan = physical_plan(dashboard_extract(write_parquet(Inputs(spark, odd_dir).summary, str(tmp_path))))
     assert not re.search("Exchange hashpartitioning.*hcpcs_description|SortMergeJoin", plan)
+
+
+def test_refreshed_rows_are_stored_only_in_their_table(spark, odd_dir, tmp_path):
+    inputs = Inputs(spark, odd_dir)
+    stored = updates.start_summary(str(tmp_path), inputs.directory, inputs.billing_lines)
+    changes = updates.refresh_summary(stored, inputs.directory, inputs.billing_lines, inputs.table("provider_updates"))
+    assert not re.search("ExistingRDD.*number_procedures|ExistingRDD.*hcpcs_code", physical_plan(changes))
+    assert changes.isEmpty() and not stored.written_rows(1).isEmpty()
