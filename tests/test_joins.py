@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimloom.operators.joins import broadcast_if_few, join_audit, lookup, matching, measured, skew_join, unmatched
-from claimloom.operators.salting import fan_out_join, salted_lookup
+from claimloom.operators.salting import fan_out_join, has_crowded_key, salted_lookup
 from claimloom.session import session_settings
 from tests.compare import bag, largest_partition_share, physical_plan
 from tests.made_up import table
@@ -64,6 +64,13 @@ def test_fan_out_join_equals_a_plain_join_but_is_balanced(spark, spread_out, fac
     assert largest_partition_share(ours) < 0.2 < 0.33 < largest_partition_share(plain)
 
 
+def test_a_key_is_crowded_by_its_rows_on_either_side(facts, values):
+    for left, right, crowded in ((facts, values, {0, None}), (values, facts, {0}), (values, values, set())):
+        is_crowded = has_crowded_key(left, right, ["key"])
+        assert {key for (key,) in bag(facts.where(is_crowded).select("key"))} == crowded
+        assert facts.where(is_crowded.isNull()).isEmpty()
+
+
 def test_salted_lookup_spreads_hot_and_null_keys(spread_out, facts, values):
     ours = salted_lookup(facts, values, ["key"], ["id"])
     assert bag(ours) == bag(facts.join(values, "key", "left").select(ours.columns))

@@ -28,6 +28,15 @@ def test_csv_keeps_all_text_but_reads_empty_as_null(spark, tmp_path):
     assert bag(read_back) == bag([*rows, (None, "x")])
 
 
+def test_compressed_csv_keeps_all_text_and_is_read_by_several_tasks(spark, tmp_path):
+    rows = [(text, "x") for text in AWKWARD_TEXT]
+    copies = table(spark, "a, b", rows).crossJoin(spark.range(6000)).drop("id")
+    write_csv(copies.coalesce(1), str(tmp_path), compressed=True)
+    read_back = read_csv(spark, str(tmp_path))
+    assert bag(read_back) == dict.fromkeys(rows, 6000)
+    assert len(list(tmp_path.glob("*.csv.gz"))) == read_back.rdd.getNumPartitions() == 2
+
+
 @pytest.mark.parametrize(
     "content, complaint", [("A,B\n", "lacks required"), ("NPI,npi\n1,2\n", "collide"), ("", "no header")]
 )
